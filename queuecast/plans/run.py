@@ -12,6 +12,7 @@ median for thin ones, as the full run does.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuecast.config import NATIVE_MODELS, ForecastConfig
-from queuecast.operators import calendar, cleaning, driver, evaluate, fitted, forecast, native_models, panel, prepare
+from queuecast.operators import calendar, cleaning, driver, evaluate, fitted, forecast, native_models, panel, prepare, reports
 from queuecast.sources import InputTables
 from queuecast.sources.calendar import parse_event_calendar
 from queuecast.storage import TableStore
@@ -156,13 +157,17 @@ class ForecastRun:
     def _split_parts(self):
         return evaluate.split_series(self.audit, self.split)
 
-    def _predictions(self, name: str, train: DataFrame, future: DataFrame, steps, segments: DataFrame | None = None):
-        """Predictions of every model of the run, and error rows of failed grouped fits."""
+    def _predictions(
+        self, name: str, train: DataFrame, future: DataFrame, steps, segments: DataFrame | None = None,
+        models: Sequence[str] | None = None,
+    ):
+        """Predictions of ``models`` (default: the run's), and error rows of failed grouped fits."""
+        models = tuple(models or self.models)
         parts = []
-        expr = [m for m in self.models if m in EXPRESSION_MODELS]
+        expr = [m for m in models if m in EXPRESSION_MODELS]
         if expr:
             parts.append(native_models.native_forecasts(train, steps, self.config).filter(F.col("model").isin(expr)))
-        grouped = [m for m in self.models if m not in EXPRESSION_MODELS]
+        grouped = [m for m in models if m not in EXPRESSION_MODELS]
         errors = None
         if grouped:
             tr, fu = train, future
@@ -225,23 +230,38 @@ class ForecastRun:
 
     # ---- forward forecast ------------------------------------------------------------
     @cached_property
-    def forward_models(self) -> DataFrame:
-        """Forecasts of the models each segment's forward forecast needs, on all cleaned days."""
-        train = self.clean.select("segment", "date", F.col("clean").alias("y"))
+    def forward_train(self) -> DataFrame:
+        return self.clean.select("segment", "date", F.col("clean").alias("y"))
+
+    @cached_property
+    def forward_days(self) -> DataFrame:
+        """``segment, step, date[, orders]``: the horizon days after each series' last day."""
         h = self.config.horizon
-        future = train.groupBy("segment").agg(F.max("date").alias("_o")).select(
+        future = self.forward_train.groupBy("segment").agg(F.max("date").alias("_o")).select(
             "segment", F.explode(F.sequence(F.lit(1), F.lit(h))).alias("step"), "_o"
         ).select("segment", "step", F.date_add("_o", F.col("step")).alias("date"))
         if self.orders_provided:
             future = future.join(F.broadcast(self.future_driver.select("date", "orders")), "date", "left")
+        return future
+
+    def forward_predictions(self, models: Sequence[str], segments: DataFrame | None = None) -> DataFrame:
+        """90-day forecasts of ``models`` refitted on every cleaned day (only ``segments`` if given)."""
+        preds, _ = self._predictions(
+            "forward_" + "_".join(models), self.forward_train, self.forward_days, self.config.horizon, segments,
+            models,
+        )
+        return preds
+
+    @cached_property
+    def forward_models(self) -> DataFrame:
+        """Forecasts of the models each segment's forward forecast needs, on all cleaned days."""
         needs = self.selection.select(
             "segment",
             F.explode(F.array_union(F.array("forecast_model"), F.coalesce("members", F.array().cast("array<string>")))).alias("model"),
         )
         grouped = [m for m in self.models if m not in EXPRESSION_MODELS]
         segs = needs.filter(F.col("model").isin(grouped)).select("segment").distinct() if grouped else None
-        preds, _ = self._predictions("forward_fits", train, future, h, segs)
-        return preds
+        return self.forward_predictions(self.models, segs)
 
     @cached_property
     def refit(self) -> DataFrame:
@@ -259,3 +279,58 @@ class ForecastRun:
     def forecast(self) -> DataFrame:
         out = forecast.apply_event_uplift(self.capped, self.bands, self.factors, self.config)
         return self.store.write(out, "forecast")
+
+    # ---- reports -----------------------------------------------------------------------
+    @cached_property
+    def accuracy_table(self) -> DataFrame:
+        return reports.accuracy_table(self.metrics, self.ensemble, self.selection, self.models)
+
+    @cached_property
+    def segment_summary(self) -> DataFrame:
+        return reports.segment_summary(self.panel, self.audit, self.selection, self.forecast)
+
+    @cached_property
+    def run_summary(self) -> DataFrame:
+        return reports.run_summary(self.panel, self.events, self.orders_provided, self.config.horizon)
+
+    @cached_property
+    def series_payload(self) -> DataFrame:
+        return reports.series_payload(
+            self.audit, self.split, self.backtest, self.ensemble_rows, self.forecast, self.accuracy_table
+        )
+
+    def publish(self, out_dir: str | None = None) -> DataFrame:
+        """Write the run's files and return the forecast read back from its per-series files.
+
+        Daily history is one table; the cleaning audit and the forecast are written one
+        folder per series (``segment=<code>``), so the segment comes back from the path.
+        Summaries are JSON lines, one per series. Every write replaces the previous run's files.
+        """
+        out = (out_dir or publish_dir(self.spark, self.inputs.path)).rstrip("/")
+        self.panel.write.mode("overwrite").parquet(f"{out}/daily_history")
+        per_series = [("cleaning", cleaning.rounded_audit(self.audit)), ("forecast", self.forecast)]
+        for name, df in per_series:
+            df.repartition("segment").write.mode("overwrite").partitionBy("segment").parquet(f"{out}/{name}")
+        self.segment_summary.write.mode("overwrite").json(f"{out}/segment_summary")
+        self.series_payload.write.mode("overwrite").json(f"{out}/series_payload")
+        self.run_summary.coalesce(1).write.mode("overwrite").json(f"{out}/run_summary")
+        return read_forecast_files(self.spark, f"{out}/forecast")
+
+
+FORECAST_FILE_SCHEMA = (
+    "date date, forecast double, lower_80 double, upper_80 double, event_factor double, segment string"
+)
+
+
+def publish_dir(spark: SparkSession, input_path: str) -> str:
+    """The folder a run over ``input_path`` publishes to, under the session's checkpoint folder."""
+    from queuecast.storage import storage_root
+
+    tag = re.sub(r"[^A-Za-z0-9._-]+", "_", input_path.strip("/"))
+    return f"{storage_root(spark)}/published/{tag}"
+
+
+def read_forecast_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast rows of every per-series file under ``folder``, the segment taken from each path."""
+    df = spark.read.schema(FORECAST_FILE_SCHEMA).parquet(folder)
+    return df.select("segment", "date", "forecast", "lower_80", "upper_80", "event_factor")
