@@ -123,6 +123,11 @@ def forecast_detail(forecast: DataFrame, ranks: DataFrame) -> DataFrame:
     return out.select("date", "segment", "segment_rank", "forecast", "lower_80", "upper_80")
 
 
+def _by_date(a, b):
+    """Comparator of structs by their ``date`` field (maps inside them have no ordering)."""
+    return F.when(a["date"] < b["date"], -1).when(a["date"] > b["date"], 1).otherwise(0)
+
+
 def series_payload(
     audit: DataFrame,
     split: DataFrame,
@@ -159,7 +164,7 @@ def series_payload(
         )
     )
     bt = test_days.groupBy("segment").agg(
-        F.array_sort(F.collect_list(F.struct("date", "actual", "predictions"))).alias("backtest")
+        F.array_sort(F.collect_list(F.struct("date", "actual", "predictions")), _by_date).alias("backtest")
     )
     fc = forecast.groupBy("segment").agg(
         F.array_sort(
