@@ -2,7 +2,7 @@
 
 Per segment in date order: log values, mask cleaning-window days and bridge them in
 log space, take a baseline (a centred 7-row median, or the robust STL fit of
-``queuecast.operators.stl`` for regular series), score each day with a robust z on the
+``queuecast.operators.kernels`` for regular series), score each day with a robust z on the
 log residual, and replace or cap the days that break the rules. All windows are
 partitioned by segment and share one sort.
 """
@@ -88,6 +88,24 @@ def clean_series_median(prepared: DataFrame, flags: DataFrame, config: ForecastC
     return score_and_clean(median_baseline(masked_log(prepared, flags), config), config)
 
 
+def clean_history(
+    prepared: DataFrame, flags: DataFrame, profile: DataFrame, config: ForecastConfig = ForecastConfig()
+) -> DataFrame:
+    """The run's cleaning: median baseline for thin series, robust weekly STL for the rest.
+
+    Thin series (``profile.thin_cleaning``) keep the rolling median; the others get
+    the STL expectation from one grouped fit per series. Scoring and caps are shared.
+    """
+    from queuecast.operators.fitted import stl_baseline
+
+    masked = masked_log(prepared, flags)
+    thin = profile.filter("thin_cleaning").select("segment")
+    thin_rows = median_baseline(masked.join(thin, "segment", "left_semi"), config)
+    regular = masked.join(thin, "segment", "left_anti")
+    stl_rows = regular.join(stl_baseline(regular, config), ["segment", "date"])
+    return score_and_clean(thin_rows.unionByName(stl_rows), config)
+
+
 def rounded_audit(audit: DataFrame) -> DataFrame:
     """The audit as published: raw, baseline and clean to whole numbers, z to 2 places, half to even."""
     return audit.select(

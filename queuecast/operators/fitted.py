@@ -34,7 +34,61 @@ def linreg_calendar(y, days, orders, fdays, forders):
     return kernels.least_squares(y, xt, xf)
 
 
-FORECASTERS: dict[str, Forecaster] = {"linreg_calendar": linreg_calendar}
+def _with_driver(fit, y, orders, forders):
+    """``fit(values, steps, train_slice)`` for the raw-or-log wrapper, passing the driver slices."""
+
+    def run(values, steps, sl):
+        if orders is None:
+            return fit(values, steps, None, None)
+        xt = orders[sl]
+        xf = forders if sl.stop == len(y) else orders[sl.stop:sl.stop + steps]
+        return fit(values, steps, xt, xf)
+
+    return run
+
+
+def holt_winters(y, days, orders, fdays, forders):
+    """Damped additive-trend, additive weekly-season smoothing, raw or log by inner validation."""
+    return kernels.auto_log(lambda v, h, sl: kernels.holt_winters(v, h), y, len(fdays))
+
+
+def sarimax(y, days, orders, fdays, forders):
+    """Seasonal ARIMA (0,1,1)(0,1,1)_7 with the orders regressor, raw or log by inner validation."""
+    fit = _with_driver(lambda v, h, xt, xf: kernels.sarima(v, h, xt, xf), y, orders, forders)
+    return kernels.auto_log(fit, y, len(fdays))
+
+
+def theta(y, days, orders, fdays, forders):
+    """Theta method with weekly seasonal adjustment, raw or log by inner validation."""
+    return kernels.auto_log(lambda v, h, sl: kernels.theta(v, h), y, len(fdays))
+
+
+def gbr_calendar(y, days, orders, fdays, forders):
+    """Boosted trees (200 trees, depth 3, rate 0.05) on the calendar features."""
+    t0 = int(days[0])
+    return kernels.gradient_boosting(
+        y, kernels.calendar_matrix(days, t0, orders), kernels.calendar_matrix(fdays, t0, forders)
+    )
+
+
+def prophet(y, days, orders, fdays, forders):
+    """Piecewise-linear trend, weekly Fourier season and the orders regressor.
+
+    A future day without a driver value takes the mean of the last 7 training values.
+    """
+    if orders is not None and forders is not None and np.isnan(forders).any():
+        forders = np.where(np.isnan(forders), np.nanmean(orders[-7:]), forders)
+    return kernels.prophet_style(y, days, fdays, orders, forders)
+
+
+FORECASTERS: dict[str, Forecaster] = {
+    "holt_winters": holt_winters,
+    "sarimax": sarimax,
+    "theta": theta,
+    "linreg_calendar": linreg_calendar,
+    "gbr_calendar": gbr_calendar,
+    "prophet": prophet,
+}
 
 
 def register(name: str, fn: Forecaster) -> None:
@@ -103,3 +157,29 @@ def grouped_fit(
     parts = config.fit_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     grouped = tr.unionByName(fu).repartition(parts, "segment").groupBy("segment")
     return grouped.applyInPandas(_fit_group(tuple(models), use_driver, config.min_train_days), FIT_SCHEMA)
+
+
+BASELINE_SCHEMA = "segment string, date date, baseline_log double"
+
+
+def _stl_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = pdf.sort_values("date")
+    y = pdf["masked"].to_numpy(float)
+    try:
+        base = kernels.stl_expectation(y)
+    except kernels.FitError:
+        base = pd.Series(y).rolling(7, center=True, min_periods=1).median().to_numpy()
+    return pd.DataFrame({"segment": pdf["segment"].to_numpy(), "date": pdf["date"].to_numpy(), "baseline_log": base})
+
+
+def stl_baseline(masked: DataFrame, config: ForecastConfig = ForecastConfig()) -> DataFrame:
+    """``segment, date, baseline_log``: trend + season of a robust weekly STL of each masked log series."""
+    spark = masked.sparkSession
+    ship_package(spark)
+    parts = config.fit_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        masked.select("segment", "date", "masked")
+        .repartition(parts, "segment")
+        .groupBy("segment")
+        .applyInPandas(_stl_group, BASELINE_SCHEMA)
+    )

@@ -114,9 +114,7 @@ class ForecastRun:
         if self.cleaning_mode == "median":
             audit = self.median_audit
         else:
-            from queuecast.operators import stl
-
-            audit = stl.clean_history(self.prepared, self.window_flags, self.profile, self.config)
+            audit = cleaning.clean_history(self.prepared, self.window_flags, self.profile, self.config)
         return self.store.write(audit, "cleaning_audit")
 
     @cached_property
