@@ -95,20 +95,20 @@ def segment_summary(panel: DataFrame, audit: DataFrame, selection: DataFrame, fo
 
 def run_summary(panel: DataFrame, events: DataFrame, orders_provided: bool, horizon: int) -> DataFrame:
     """One row describing the run: span, horizon, orders flag, events used and segment count."""
-    span = panel.agg(
+    rows = panel.select("segment", "date", F.lit(None).cast("struct<event_id:long,e:struct<start:date,end:date,name:string,impact_pct:double>>").alias("ev")).unionByName(
+        events.select(
+            F.lit(None).cast("string").alias("segment"), F.lit(None).cast("date").alias("date"),
+            F.struct("event_id", F.struct("start", "end", "name", "impact_pct").alias("e")).alias("ev"),
+        )
+    )
+    # One aggregate over the panel rows and the event rows together.
+    out = rows.agg(
         F.min("date").alias("history_start"),
         F.max("date").alias("history_end"),
         F.count_distinct("segment").cast("long").alias("segments"),
+        F.transform(F.array_sort(F.collect_list("ev")), lambda s: s["e"]).alias("events"),
     )
-    ev = events.agg(
-        F.transform(
-            F.array_sort(
-                F.collect_list(F.struct("event_id", F.struct("start", "end", "name", "impact_pct").alias("e")))
-            ),
-            lambda s: s["e"],
-        ).alias("events")
-    )
-    return span.crossJoin(ev).select(
+    return out.select(
         "history_start", "history_end",
         (F.datediff("history_end", "history_start") + 1).cast("long").alias("history_days"),
         F.lit(horizon).cast("int").alias("horizon_days"),

@@ -61,14 +61,16 @@ def input_status(spark: SparkSession, path: str) -> DataFrame:
     """Row counts of the editable inputs and the number of events still ahead."""
     run = _run(spark, path)
     tables = run.inputs
-    counts = (
-        tables.actual_entries.agg(F.count(F.lit(1)).alias("actuals_rows"))
-        .crossJoin(tables.order_log.agg(F.count(F.lit(1)).alias("orders_rows")))
-        .crossJoin(tables.event_calendar.agg(F.count(F.lit(1)).alias("event_rows")))
+    # One pass over the tagged rows of all three logs and the parsed calendar.
+    tagged = (
+        tables.actual_entries.select(F.lit("a").alias("k"))
+        .unionByName(tables.order_log.select(F.lit("o").alias("k")))
+        .unionByName(tables.event_calendar.select(F.lit("e").alias("k")))
+        .unionByName(run.events.filter(F.col("end") >= F.lit(run.end)).select(F.lit("u").alias("k")))
     )
-    upcoming = run.events.filter(F.col("end") >= F.lit(run.end)).agg(F.count(F.lit(1)).alias("upcoming_events"))
-    return counts.crossJoin(upcoming).select(
-        *[F.col(c).cast("long") for c in ("actuals_rows", "orders_rows", "event_rows", "upcoming_events")]
+    return tagged.agg(
+        *[F.count_if(F.col("k") == t).cast("long").alias(n) for t, n in
+          (("a", "actuals_rows"), ("o", "orders_rows"), ("e", "event_rows"), ("u", "upcoming_events"))]
     )
 
 

@@ -22,12 +22,13 @@ def normalize_entries(entries: DataFrame) -> DataFrame:
 def latest_entries(entries: DataFrame) -> DataFrame:
     """Per (date, segment) the value of the entry with the highest ``seq``; ``total`` is ignored.
 
-    A NULL value counts as 0. ``seq`` of the winning entry is kept so later merges can
+    A NULL (or NaN) value counts as 0. ``seq`` of the winning entry is kept so later merges can
     compare entries of different batches.
     """
     n = normalize_entries(entries).filter(F.col("segment") != TOTAL.upper())
+    value = F.when(F.isnan("contacts"), F.lit(0.0)).otherwise(F.coalesce("contacts", F.lit(0.0)))
     return n.groupBy("segment", "date").agg(
-        F.max_by(F.coalesce("contacts", F.lit(0.0)), "seq").alias("contacts"),
+        F.max_by(value, "seq").alias("contacts"),
         F.max("seq").alias("seq"),
     )
 
