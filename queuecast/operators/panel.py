@@ -26,11 +26,13 @@ def feed_rows(raw: DataFrame, channel_codes: Mapping[str, str] = DEFAULT_CHANNEL
     """
     seg = segment_code("channel", "country", channel_codes)
     day = day_from_text("call_date")
-    return raw.select(
+    rows = raw.select(
         seg.alias("segment"),
         day.alias("date"),
         F.coalesce(parse_decimal("contacts"), F.lit(0.0)).alias("count"),
-    ).filter(F.col("segment").isNotNull() & F.col("date").isNotNull())
+    )
+    # The date test comes first so that it sees every row, mapped or not.
+    return rows.filter(F.col("date").isNotNull()).filter(F.col("segment").isNotNull())
 
 
 def daily_volume(raw: DataFrame, channel_codes: Mapping[str, str] = DEFAULT_CHANNEL_CODES) -> DataFrame:
