@@ -20,9 +20,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space removed around raw text: space, tab, newline, carriage return, form feed, vertical tab.
+WHITESPACE = " \t\n\r\f\u000b"
+
+
 def strip_ws(c: Column | str) -> Column:
-    """Remove surrounding white space (tabs and newlines too, unlike ``trim``)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove surrounding white space (tabs and newlines too, unlike plain ``trim``)."""
+    return F.trim(_col(c), F.lit(WHITESPACE))
 
 
 def parse_decimal(c: Column | str) -> Column:
@@ -34,7 +38,10 @@ def parse_decimal(c: Column | str) -> Column:
 def day_from_text(c: Column | str, what: str = "call_date") -> Column:
     """The day in the first 10 characters (``YYYY-MM-DD``); the job fails on anything else."""
     text = _col(c)
-    day = F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
+    head = F.substring(text, 1, 10)
+    # Shape YYYY-MM-DD checked cheaply; the cast then validates digits and ranges.
+    shaped = (F.length(head) == 10) & (F.substring(head, 5, 1) == "-") & (F.substring(head, 8, 1) == "-")
+    day = F.when(shaped & head.rlike("^[0-9]"), head.try_cast("date"))
     return F.when(
         day.isNull(),
         F.raise_error(F.concat(F.lit(f"{what} does not start with a valid date: "), F.coalesce(text, F.lit("NULL")))),
