@@ -194,3 +194,29 @@ def series_payload(
             F.create_map().cast("map<string,struct<mae:double,rmse:double,wape_pct:double,mape_pct:double>>"),
         ).alias("metrics"),
     )
+
+
+def pivot_wide(series: DataFrame, ranks: DataFrame, value: str = "value", with_total: bool = True) -> DataFrame:
+    """Date x segment grid of ``value`` with columns in display order (total first).
+
+    For spreadsheet export: the column list is the segment list (collected from the
+    ranking, one row per segment), so this suits a bounded number of series.
+    """
+    order = [r["segment"] for r in ranks.orderBy("rank").select("segment").collect()]
+    if not with_total:
+        order = [s for s in order if s != TOTAL]
+    grid = series.groupBy("date").pivot("segment", order).agg(F.first(value))
+    return grid.select("date", *[F.col(f"`{s}`") for s in order]).orderBy("date")
+
+
+def actuals_template(forecast: DataFrame, ranks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A blank actuals sheet for the forecast days and its twin holding the forecast.
+
+    Both have a ``date`` text column and one column per segment (total excluded) in
+    display order. The blank sheet's cells are NULL; filled in and read back with
+    :func:`queuecast.sources.actuals.melt_wide_actuals`, it becomes keyed actuals.
+    """
+    twin = pivot_wide(forecast, ranks, "forecast", with_total=False)
+    twin = twin.withColumn("date", F.date_format("date", "yyyy-MM-dd"))
+    blank = twin.select("date", *[F.lit(None).cast("string").alias(c) for c in twin.columns[1:]])
+    return blank, twin

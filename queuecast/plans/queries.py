@@ -284,6 +284,18 @@ def forecast_detail(spark: SparkSession, path: str) -> DataFrame:
     return reports.forecast_detail(run.forecast, panel.rank_segments(run.panel))
 
 
+def pivot_wide(spark: SparkSession, path: str) -> DataFrame:
+    """The forecast as a date x segment grid in display order, for spreadsheets."""
+    run = _run(spark, path)
+    return reports.pivot_wide(run.forecast, panel.rank_segments(run.panel), "forecast")
+
+
+def actuals_template(spark: SparkSession, path: str) -> DataFrame:
+    """Blank actuals sheet over the forecast days, one column per segment."""
+    run = _run(spark, path)
+    return reports.actuals_template(run.forecast, panel.rank_segments(run.panel))[0]
+
+
 def accuracy_table(spark: SparkSession, path: str) -> DataFrame:
     """Per-series leaderboard of candidates by hold-out WAPE, winner marked."""
     return _run(spark, path).accuracy_table
@@ -330,5 +342,5 @@ __all__ = [
     "prediction_interval", "prepare_series", "rank_models", "rank_segments", "refit_selected",
     "run_summary", "seasonal_naive", "segment_codes", "segment_summary", "select_model",
     "series_payload", "series_profile", "snaive_drift", "topk_ensemble", "trim_launch",
-    "wape_matrix", "write_run_outputs",
+    "wape_matrix", "write_run_outputs", "pivot_wide", "actuals_template",
 ]

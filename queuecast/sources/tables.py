@@ -11,6 +11,18 @@ from pyspark.sql import functions as F
 FEED_COLUMNS = ("call_date", "channel", "country", "contacts")
 FEED_TABLES = ("voice_feed", "digital_feed")
 
+# Schemas of the editable logs. A log may be kept as Parquet or as CSV with a header
+# row; a missing or header-only log means no data, typed by these schemas.
+LOG_SCHEMAS = {
+    "actual_entries": "entry_id long, entry_date date, segment string, contacts double, orders double, "
+                      "keyed_at timestamp",
+    "order_log": "order_date date, orders double",
+    "event_calendar": "event_id long, name string, start_day string, end_day string, impact_pct string, "
+                      "added_at timestamp",
+    "cleaning_windows": "window_start date, window_end date, reason string",
+    "wide_actuals": "date string",
+}
+
 
 class InputTables:
     """The input tables in ``path``: ``<path>/<name>.parquet`` for each name."""
@@ -20,7 +32,19 @@ class InputTables:
         self.path = path.rstrip("/")
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/{name}.parquet")
+        """Table ``name``: ``<name>.parquet``, else ``<name>.csv``; an absent log is empty."""
+        from queuecast.streaming.store import exists
+
+        parquet, csv = f"{self.path}/{name}.parquet", f"{self.path}/{name}.csv"
+        if exists(self.spark, parquet):
+            return self.spark.read.parquet(parquet)
+        schema = LOG_SCHEMAS.get(name)
+        if exists(self.spark, csv):
+            reader = self.spark.read.option("header", True)
+            return reader.schema(schema).csv(csv) if schema else reader.csv(csv)
+        if schema is None:
+            raise FileNotFoundError(f"no table {name} in {self.path}")
+        return self.spark.createDataFrame([], schema)
 
     def feed(self, name: str) -> DataFrame:
         """One raw feed, its four contact columns read as text."""
