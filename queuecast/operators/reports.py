@@ -119,7 +119,7 @@ def run_summary(panel: DataFrame, events: DataFrame, orders_provided: bool, hori
 
 def forecast_detail(forecast: DataFrame, ranks: DataFrame) -> DataFrame:
     """Forecast rows with each segment's display rank (sort by date, then rank, to export)."""
-    out = forecast.join(F.broadcast(ranks.select("segment", F.col("rank").alias("segment_rank"))), "segment", "left")
+    out = forecast.join(ranks.select("segment", F.col("rank").alias("segment_rank")), "segment", "left")
     return out.select("date", "segment", "segment_rank", "forecast", "lower_80", "upper_80")
 
 

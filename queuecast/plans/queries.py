@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from queuecast.functions import header_segment_code
 from queuecast.operators import cleaning, driver, native_models, panel, reports
 from queuecast.plans.run import ForecastRun
 from queuecast.sources import InputTables, actuals, uploads
@@ -21,9 +22,19 @@ def _run(spark: SparkSession, path: str, **kw) -> ForecastRun:
     return ForecastRun(spark, path, **kw)
 
 
-def _known_segments(run: ForecastRun) -> set[str]:
-    """Segment codes of the panel (one row per segment reaches the driver)."""
-    return {r["segment"].upper() for r in run.panel.select("segment").distinct().collect()}
+def _known_codes(run: ForecastRun, headers: list[str]) -> set[str]:
+    """The header codes that name a panel segment or TOTAL.
+
+    Only the spreadsheet's headers (a few columns) are matched against the panel's
+    segments, with a semi-join; the segment list itself never reaches the driver.
+    """
+    codes = sorted({header_segment_code(h) for h in headers})
+    if not codes:
+        return set()
+    cand = run.spark.createDataFrame([(c,) for c in codes], "code string")
+    segments = run.panel.select(F.upper("segment").alias("code")).distinct()
+    hits = {r["code"] for r in cand.join(segments, "code", "left_semi").collect()}
+    return hits | ({"TOTAL"} & set(codes))
 
 
 # ---- raw feeds and the daily panel -------------------------------------------------
@@ -108,8 +119,8 @@ def extend_driver(spark: SparkSession, path: str) -> DataFrame:
 def melt_wide_actuals(spark: SparkSession, path: str) -> DataFrame:
     """The wide spreadsheet of actuals as long ``date, segment, contacts`` rows."""
     run = _run(spark, path)
-    known = _known_segments(run) | {"TOTAL"}
-    return actuals.melt_wide_actuals(run.inputs.wide_actuals, known)
+    wide = run.inputs.wide_actuals
+    return actuals.melt_wide_actuals(wide, _known_codes(run, wide.columns))
 
 
 def append_inputs(spark: SparkSession, path: str) -> DataFrame:
@@ -135,10 +146,10 @@ def delete_events(spark: SparkSession, path: str, names: tuple[str, ...] = DELET
 def import_upload(spark: SparkSession, path: str) -> DataFrame:
     """Classify the input tables, uploaded as files, and append each one's rows to its log."""
     run = _run(spark, path)
-    known = _known_segments(run) | {"TOTAL"}
     tables = {
         name: uploads.as_upload(run.inputs.table(name), renames) for name, renames in uploads.UPLOAD_HEADERS.items()
     }
+    known = _known_codes(run, [c for df in tables.values() for c in df.columns])
     report, imported = uploads.import_upload(tables, known)
     report = run.store.write(report, "upload_report")
     for row in report.collect():

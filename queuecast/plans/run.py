@@ -42,7 +42,11 @@ class ForecastRun:
         store: TableStore | None = None,
         inputs: InputTables | None = None,
         entries: DataFrame | None = None,
+        volume: DataFrame | None = None,
     ):
+        """``entries`` replaces the keyed-actuals table; ``volume`` replaces the daily feed
+        sums (``segment, date, volume``), e.g. a table a stream keeps up to date, so the
+        raw feeds are not scanned again."""
         self.spark = spark
         self.config = config
         self.models = tuple(models)
@@ -50,6 +54,7 @@ class ForecastRun:
         self.inputs = inputs or InputTables(spark, path)
         self.store = store or TableStore(spark)
         self._entries = entries
+        self._volume = volume
 
     # ---- panel -------------------------------------------------------------
     @cached_property
@@ -58,6 +63,8 @@ class ForecastRun:
 
     @cached_property
     def volume(self) -> DataFrame:
+        if self._volume is not None:
+            return self._volume
         return panel.daily_volume(self.inputs.feeds, self.config.channel_codes)
 
     @cached_property

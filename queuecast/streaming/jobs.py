@@ -105,8 +105,10 @@ class RollingRefresh:
     """Appends each micro-batch of keyed entries to a log and rewrites the forecast.
 
     The log keeps one folder per batch id, written with overwrite, so a replayed batch
-    replaces itself. After each batch the forecast is recomputed from the feeds and the
-    whole log (a new day moves every series' origin) and stored as a new version.
+    replaces itself. Newly landed feed files are first folded into the stored daily
+    volume by :func:`stream_daily_volume`, so no batch rescans the raw feeds. After each
+    batch the forecast is recomputed from the daily volume and the whole log (a new day
+    moves every series' origin) and stored as a new version.
     """
 
     def __init__(self, spark: SparkSession, path: str, job: str, run_options: dict):
@@ -116,6 +118,7 @@ class RollingRefresh:
         self.log = f"{self.base}/actuals_log"
         self.forecast = VersionedTable(spark, f"{self.base}/forecast", FORECAST_SCHEMA)
         self.run_options = run_options
+        self.volume = None
 
     def entries_through(self, batch_id: int) -> DataFrame:
         log = self.spark.read.schema(ENTRY_SCHEMA + ", batch long").parquet(self.log)
@@ -124,16 +127,20 @@ class RollingRefresh:
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         (batch.select(*[c.split(" ")[0] for c in ENTRY_SCHEMA.split(", ")])
          .write.mode("overwrite").parquet(f"{self.log}/batch={batch_id}"))
-        run = ForecastRun(self.spark, self.path, entries=self.entries_through(batch_id), **self.run_options)
+        run = ForecastRun(
+            self.spark, self.path, entries=self.entries_through(batch_id), volume=self.volume, **self.run_options
+        )
         self.forecast.write(run.forecast, batch_id + 1)
 
     def run(self, max_files: int | None = None) -> DataFrame:
+        self.volume = stream_daily_volume(self.spark, self.path, max_files)
         entries = read_stream(self.spark, self.path, "actual_entries", max_files)
         _run_stream(entries, self.on_batch, f"{self.base}/checkpoint")
         if self.forecast.latest() is None:
             # No entry has landed yet: the forecast of the feeds alone.
             empty = self.spark.createDataFrame([], ENTRY_SCHEMA)
-            self.forecast.write(ForecastRun(self.spark, self.path, entries=empty, **self.run_options).forecast, 0)
+            run = ForecastRun(self.spark, self.path, entries=empty, volume=self.volume, **self.run_options)
+            self.forecast.write(run.forecast, 0)
         return self.forecast.read()
 
 
