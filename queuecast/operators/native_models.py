@@ -158,3 +158,69 @@ def auto_log_drift(train: DataFrame, steps: int | DataFrame, config: ForecastCon
         F.when(use_log, F.col("yhat_log")).otherwise(F.col("yhat")).alias("yhat"),
         use_log.alias("use_log"),
     )
+
+
+# Relative size below which the 2 x 2 system of the regression counts as singular.
+SINGULAR = 1e-9
+
+
+def linreg_calendar(
+    train: DataFrame, future: DataFrame, use_driver: bool, config: ForecastConfig = ForecastConfig()
+) -> tuple[DataFrame, DataFrame]:
+    """Least squares on weekday indicators, trend and orders, as aggregates.
+
+    Demeaning ``y``, ``t`` and ``orders`` within each weekday removes the indicators
+    (Frisch-Waugh-Lovell), leaving a 2 x 2 system for the trend and driver slopes; a
+    future day's prediction is its weekday's mean plus the slopes times its distance
+    from that weekday's mean features. This equals the fitted value of the full
+    least-squares problem whenever the slopes are unique.
+
+    ``train`` is ``segment, date, y[, orders]`` and ``future`` is ``segment, date,
+    step[, orders]``. Returns ``(predictions, fallback)``: prediction rows for
+    well-posed series, and the segments whose slopes are not unique (or whose driver
+    has gaps), which need the minimum-norm solution of the full problem.
+    """
+    by_seg = Window.partitionBy("segment")
+    o = F.col("orders").cast("double") if use_driver else F.lit(0.0)
+    tr = train.select("segment", "date", "y", o.alias("o")).withColumn("t0", F.min("date").over(by_seg))
+    tr = tr.withColumn("wd", F.weekday("date")).withColumn("t", F.datediff("date", "t0") / F.lit(30.0))
+    means = tr.groupBy("segment", "wd").agg(
+        F.avg("y").alias("my"), F.avg("t").alias("mt"), F.avg("o").alias("mo")
+    )
+    c = tr.join(means, ["segment", "wd"])
+    dy, dt_, do = F.col("y") - F.col("my"), F.col("t") - F.col("mt"), F.col("o") - F.col("mo")
+    coef = c.groupBy("segment").agg(
+        F.first("t0").alias("t0"),
+        F.count(F.lit(1)).alias("n"),
+        F.count_distinct("wd").alias("weekdays"),
+        F.count_if(F.col("o").isNull()).alias("gaps"),
+        F.sum(dt_ * dt_).alias("stt"), F.sum(dt_ * do).alias("sto"), F.sum(do * do).alias("soo"),
+        F.sum(dt_ * dy).alias("sty"), F.sum(do * dy).alias("soy"),
+    )
+    det = F.col("stt") * F.col("soo") - F.col("sto") * F.col("sto")
+    if use_driver:
+        ok = (F.col("stt") > 0) & (F.col("soo") > 0) & (det > F.lit(SINGULAR) * F.col("stt") * F.col("soo"))
+        bt = (F.col("sty") * F.col("soo") - F.col("soy") * F.col("sto")) / det
+        bo = (F.col("soy") * F.col("stt") - F.col("sty") * F.col("sto")) / det
+    else:
+        ok = F.col("stt") > 0
+        bt = F.col("sty") / F.col("stt")
+        bo = F.lit(0.0)
+    fu = future.select("segment", "date", "step", o.alias("o"))
+    future_gaps = fu.groupBy("segment").agg(F.count_if(F.col("o").isNull()).alias("fgaps"))
+    coef = coef.join(future_gaps, "segment", "left")
+    fitted = coef.filter(F.col("n") >= config.min_train_days)
+    well = ok & (F.col("weekdays") == 7) & (F.col("gaps") == 0) & (F.coalesce("fgaps", F.lit(0)) == 0)
+    solved = fitted.filter(well).select("segment", "t0", bt.alias("bt"), bo.alias("bo"))
+    fallback = fitted.filter(~well).select("segment")
+    pred = (
+        fu.join(solved, "segment")
+        .withColumn("wd", F.weekday("date"))
+        .join(means, ["segment", "wd"])
+        .select(
+            "segment", F.lit("linreg_calendar").alias("model"), "date", F.col("step").cast("int"),
+            (F.col("my") + F.col("bt") * (F.datediff("date", "t0") / F.lit(30.0) - F.col("mt"))
+             + F.col("bo") * (F.col("o") - F.col("mo"))).alias("yhat"),
+        )
+    )
+    return pred, fallback

@@ -16,7 +16,7 @@ import re
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from queuecast.config import NATIVE_MODELS, ForecastConfig
@@ -158,9 +158,25 @@ class ForecastRun:
     def split(self) -> DataFrame:
         return evaluate.holdout_split(self.audit, self.config)
 
+    @cached_property
+    def holdout(self) -> DataFrame:
+        """``segment, date, y, is_test, step[, orders]``: cleaned values split for the back-test,
+        with the driver attached, written once; every fit input is a filtered read of it."""
+        df = self.clean.select("segment", "date", F.col("clean").alias("y")).join(self.split, ["segment", "date"])
+        step = F.row_number().over(Window.partitionBy("segment", "is_test").orderBy("date"))
+        df = df.withColumn("step", F.when(F.col("is_test"), step).cast("int")).drop("short")
+        if self.orders_provided:
+            df = df.join(self.aligned, ["segment", "date"], "left")
+        return self.store.write(df, "holdout")
+
     @cached_property
     def _split_parts(self):
-        return evaluate.split_series(self.audit, self.split)
+        h = self.holdout
+        extra = ["orders"] if self.orders_provided else []
+        train = h.filter(~F.col("is_test")).select("segment", "date", "y", *extra)
+        test = h.filter(F.col("is_test")).select("segment", "date", "step", F.col("y").alias("actual"), *extra)
+        steps = test.groupBy("segment").agg(F.count(F.lit(1)).cast("int").alias("steps"))
+        return train, test, steps
 
     def _predictions(
         self, name: str, train: DataFrame, future: DataFrame, steps, segments: DataFrame | None = None,
@@ -172,17 +188,27 @@ class ForecastRun:
         expr = [m for m in models if m in EXPRESSION_MODELS]
         if expr:
             parts.append(native_models.native_forecasts(train, steps, self.config).filter(F.col("model").isin(expr)))
-        grouped = [m for m in models if m not in EXPRESSION_MODELS]
-        errors = None
+        tr, fu = train, future
+        if segments is not None:
+            tr = tr.join(segments, "segment", "left_semi")
+            fu = fu.join(segments, "segment", "left_semi")
+        use_driver = self.orders_provided
+        grouped = [m for m in models if m not in EXPRESSION_MODELS and m != "linreg_calendar"]
+        fits = []
+        if "linreg_calendar" in models:
+            lr, fallback = native_models.linreg_calendar(tr, fu, use_driver, self.config)
+            parts.append(self.store.write(lr, f"{name}_linreg"))
+            fallback = self.store.write(fallback, f"{name}_linreg_fallback")
+            if not fallback.isEmpty():
+                fits.append(fitted.grouped_fit(
+                    tr.join(fallback, "segment", "left_semi"), fu.join(fallback, "segment", "left_semi"),
+                    ["linreg_calendar"], use_driver, self.config,
+                ))
         if grouped:
-            tr, fu = train, future
-            if segments is not None:
-                tr = tr.join(segments, "segment", "left_semi")
-                fu = fu.join(segments, "segment", "left_semi")
-            use_driver = self.orders_provided
-            if use_driver:
-                tr = tr.join(self.aligned, ["segment", "date"], "left")
-            fit = fitted.grouped_fit(tr, fu, grouped, use_driver, self.config)
+            fits.append(fitted.grouped_fit(tr, fu, grouped, use_driver, self.config))
+        errors = None
+        if fits:
+            fit = fits[0] if len(fits) == 1 else fits[0].unionByName(fits[1])
             fit = self.store.write(fit, name)
             parts.append(fit.filter(F.col("error").isNull()).drop("error"))
             errors = fit.filter(F.col("error").isNotNull()).select("segment", "model", "error")
@@ -194,11 +220,9 @@ class ForecastRun:
     @cached_property
     def _backtest(self):
         train, test, steps = self._split_parts
-        future = test.select("segment", "date", "step")
-        if self.orders_provided:
-            future = future.join(self.aligned, ["segment", "date"], "left")
+        future = test.drop("actual")
         preds, errors = self._predictions("backtest_fits", train, future, steps)
-        rows = self.store.write(evaluate.backtest_rows(preds, test), "backtest")
+        rows = self.store.write(evaluate.backtest_rows(preds, test.drop("orders")), "backtest")
         return rows, errors
 
     @cached_property
@@ -236,7 +260,11 @@ class ForecastRun:
     # ---- forward forecast ------------------------------------------------------------
     @cached_property
     def forward_train(self) -> DataFrame:
-        return self.clean.select("segment", "date", F.col("clean").alias("y"))
+        """All cleaned days as training rows, with the driver attached (written once)."""
+        train = self.clean.select("segment", "date", F.col("clean").alias("y"))
+        if not self.orders_provided:
+            return train
+        return self.store.write(train.join(self.aligned, ["segment", "date"], "left"), "forward_train")
 
     @cached_property
     def forward_days(self) -> DataFrame:

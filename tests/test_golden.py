@@ -213,3 +213,19 @@ def test_half_even_rounding(spark):
     got = [(r[0], r[1]) for r in df.select(round_half_even("x"), round_half_even("x", 2)).collect()]
     assert [g[0] for g in got] == [0.0, 2.0, 2.0, -0.0, 9634.0, 0.0]
     assert math.isclose(got[5][1], 0.12)
+
+
+def test_linreg_routes_degenerate_driver_to_exact_solver(spark):
+    days = [dt.date(2026, 1, 1) + dt.timedelta(days=i) for i in range(28)]
+    train = spark.createDataFrame(
+        [("flat", d, float(i % 7 + i), 5.0) for i, d in enumerate(days)]
+        + [("varied", d, float(i % 7 + i), float(i * i % 11)) for i, d in enumerate(days)],
+        "segment string, date date, y double, orders double",
+    )
+    fut = spark.createDataFrame(
+        [(s, days[-1] + dt.timedelta(days=h), h, 5.0 if s == "flat" else 3.0) for s in ("flat", "varied") for h in (1, 2)],
+        "segment string, date date, step int, orders double",
+    )
+    pred, fallback = native_models.linreg_calendar(train, fut, True)
+    assert [r["segment"] for r in fallback.collect()] == ["flat"]
+    assert {r["segment"] for r in pred.collect()} == {"varied"}
