@@ -42,9 +42,10 @@ def daily_driver(order_log: DataFrame, start: dt.date, end: dt.date) -> DataFram
 def align_driver(series: DataFrame, driver: DataFrame) -> DataFrame:
     """``segment, date, orders``: the driver on each series day, filled forward then backward per segment."""
     joined = series.select("segment", "date").join(F.broadcast(driver.select("date", "orders")), "date", "left")
-    w = Window.partitionBy("segment").orderBy("date")
-    fwd = F.last("orders", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    bwd = F.first("orders", ignorenulls=True).over(w.rowsBetween(0, Window.unboundedFollowing))
+    up = Window.partitionBy("segment").orderBy(F.col("date").asc()).rowsBetween(Window.unboundedPreceding, 0)
+    down = Window.partitionBy("segment").orderBy(F.col("date").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    fwd = F.last("orders", ignorenulls=True).over(up)
+    bwd = F.last("orders", ignorenulls=True).over(down)
     return joined.select("segment", "date", F.coalesce(F.col("orders"), fwd, bwd).alias("orders"))
 
 
@@ -64,23 +65,14 @@ def extend_driver(driver: DataFrame, origin: dt.date, config: ForecastConfig = F
         .groupBy("wd")
         .agg(F.avg("orders").alias("wd_mean"))
     )
-    last7 = (
-        hist.withColumn("_r", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(F.col("date").desc())))
-        .filter(F.col("_r") <= 7)
-        .agg(F.avg("orders").alias("last7"))
-        .withColumn("_k", F.lit(0))
-    )
+    # One number: the mean of the last 7 history days (the driver is one row a day).
+    last7 = hist.orderBy(F.col("date").desc()).limit(7).agg(F.avg("orders")).first()[0]
     future = span_days(spark, lo, hi).withColumn("wd", F.weekday("date"))
     known = driver.select("date", F.col("orders").alias("known"))
-    out = (
-        future.join(known, "date", "left")
-        .join(by_wd, "wd", "left")
-        .withColumn("_k", F.lit(0))
-        .join(F.broadcast(last7), "_k", "left")
-    )
+    out = future.join(known, "date", "left").join(F.broadcast(by_wd), "wd", "left")
     return out.select(
         "date",
-        F.coalesce("known", "wd_mean", "last7", F.lit(0.0)).alias("orders"),
+        F.coalesce("known", "wd_mean", F.lit(last7).cast("double"), F.lit(0.0)).alias("orders"),
         F.when(F.col("known").isNotNull(), F.lit("known")).otherwise(F.lit("projected")).alias("source"),
     )
 

@@ -28,15 +28,18 @@ def combine_selected(forecasts: DataFrame, selection: DataFrame) -> DataFrame:
     )
     chosen = (
         forecasts.join(wanted, ["segment", "model"], "left_semi")
-        .groupBy("segment", "date", "step")
-        .agg(F.avg(F.greatest(F.col("yhat"), F.lit(0.0))).alias("mean"))
+        .groupBy("segment", "step")
+        .agg(F.avg(F.greatest(F.col("yhat"), F.lit(0.0))).alias("chosen"), F.first("date").alias("c_date"))
     )
-    covered = chosen.select("segment").distinct()
-    fallback = forecasts.filter(F.col("model") == "seasonal_naive").join(covered, "segment", "left_anti").select(
-        "segment", "date", "step", F.greatest(F.col("yhat"), F.lit(0.0)).alias("mean")
+    naive = forecasts.filter(F.col("model") == "seasonal_naive").select(
+        "segment", "step", F.col("date").alias("n_date"), F.greatest(F.col("yhat"), F.lit(0.0)).alias("naive")
     )
-    return chosen.unionByName(fallback).select(
-        "segment", "date", F.col("step").cast("int"), F.greatest(F.col("mean"), F.lit(0.0)).alias("mean")
+    # Every fitted model covers every step, so a step without a chosen value means the
+    # chosen model (or every ensemble member) failed: fall back to seasonal naive.
+    both = chosen.join(naive, ["segment", "step"], "full_outer")
+    return both.select(
+        "segment", F.coalesce("c_date", "n_date").alias("date"), F.col("step").cast("int"),
+        F.greatest(F.coalesce("chosen", "naive"), F.lit(0.0)).alias("mean"),
     )
 
 

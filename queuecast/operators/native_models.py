@@ -164,21 +164,17 @@ def auto_log_drift(train: DataFrame, steps: int | DataFrame, config: ForecastCon
 SINGULAR = 1e-9
 
 
-def linreg_calendar(
+def linreg_coefficients(
     train: DataFrame, future: DataFrame, use_driver: bool, config: ForecastConfig = ForecastConfig()
-) -> tuple[DataFrame, DataFrame]:
-    """Least squares on weekday indicators, trend and orders, as aggregates.
+) -> DataFrame:
+    """One row per series of the calendar regression: slopes, weekday means and a well-posed flag.
 
     Demeaning ``y``, ``t`` and ``orders`` within each weekday removes the indicators
-    (Frisch-Waugh-Lovell), leaving a 2 x 2 system for the trend and driver slopes; a
-    future day's prediction is its weekday's mean plus the slopes times its distance
-    from that weekday's mean features. This equals the fitted value of the full
-    least-squares problem whenever the slopes are unique.
-
-    ``train`` is ``segment, date, y[, orders]`` and ``future`` is ``segment, date,
-    step[, orders]``. Returns ``(predictions, fallback)``: prediction rows for
-    well-posed series, and the segments whose slopes are not unique (or whose driver
-    has gaps), which need the minimum-norm solution of the full problem.
+    (Frisch-Waugh-Lovell), leaving a 2 x 2 system for the trend and driver slopes.
+    ``train`` is ``segment, date, y[, orders]``; ``future`` is ``segment, date, step[, orders]``
+    (only its driver gaps are read). Series with fewer than ``min_train_days`` days get
+    no row (a failed fit). ``well`` is false where the slopes are not unique or the
+    driver has gaps; those series need the minimum-norm solution of the full problem.
     """
     by_seg = Window.partitionBy("segment")
     o = F.col("orders").cast("double") if use_driver else F.lit(0.0)
@@ -197,6 +193,8 @@ def linreg_calendar(
         F.sum(dt_ * dt_).alias("stt"), F.sum(dt_ * do).alias("sto"), F.sum(do * do).alias("soo"),
         F.sum(dt_ * dy).alias("sty"), F.sum(do * dy).alias("soy"),
     )
+    # The seven weekday means of each series, in weekday order (Monday first).
+    by_wd = means.groupBy("segment").agg(F.array_sort(F.collect_list(F.struct("wd", "my", "mt", "mo"))).alias("m"))
     det = F.col("stt") * F.col("soo") - F.col("sto") * F.col("sto")
     if use_driver:
         ok = (F.col("stt") > 0) & (F.col("soo") > 0) & (det > F.lit(SINGULAR) * F.col("stt") * F.col("soo"))
@@ -206,21 +204,40 @@ def linreg_calendar(
         ok = F.col("stt") > 0
         bt = F.col("sty") / F.col("stt")
         bo = F.lit(0.0)
-    fu = future.select("segment", "date", "step", o.alias("o"))
-    future_gaps = fu.groupBy("segment").agg(F.count_if(F.col("o").isNull()).alias("fgaps"))
-    coef = coef.join(future_gaps, "segment", "left")
-    fitted = coef.filter(F.col("n") >= config.min_train_days)
+    fo = F.col("orders").cast("double") if use_driver else F.lit(0.0)
+    future_gaps = future.groupBy("segment").agg(F.count_if(fo.isNull()).alias("fgaps"))
+    out = coef.filter(F.col("n") >= config.min_train_days).join(by_wd, "segment").join(future_gaps, "segment", "left")
     well = ok & (F.col("weekdays") == 7) & (F.col("gaps") == 0) & (F.coalesce("fgaps", F.lit(0)) == 0)
-    solved = fitted.filter(well).select("segment", "t0", bt.alias("bt"), bo.alias("bo"))
-    fallback = fitted.filter(~well).select("segment")
-    pred = (
-        fu.join(solved, "segment")
-        .withColumn("wd", F.weekday("date"))
-        .join(means, ["segment", "wd"])
-        .select(
-            "segment", F.lit("linreg_calendar").alias("model"), "date", F.col("step").cast("int"),
-            (F.col("my") + F.col("bt") * (F.datediff("date", "t0") / F.lit(30.0) - F.col("mt"))
-             + F.col("bo") * (F.col("o") - F.col("mo"))).alias("yhat"),
-        )
+    return out.select(
+        "segment", "t0", F.when(well, bt).alias("bt"), F.when(well, bo).alias("bo"), well.alias("well"),
+        F.col("m.my").alias("my"), F.col("m.mt").alias("mt"), F.col("m.mo").alias("mo"),
+    )
+
+
+def linreg_predict(coef: DataFrame, future: DataFrame, use_driver: bool) -> DataFrame:
+    """Predictions of the well-posed series: weekday mean plus slopes times feature distances."""
+    fo = F.col("orders").cast("double") if use_driver else F.lit(0.0)
+    k = F.weekday("date") + 1
+    t = F.datediff("date", "t0") / F.lit(30.0)
+    yhat = (
+        F.element_at("my", k) + F.col("bt") * (t - F.element_at("mt", k))
+        + F.col("bo") * (fo - F.element_at("mo", k))
+    )
+    return future.join(coef.filter("well"), "segment").select(
+        "segment", F.lit("linreg_calendar").alias("model"), "date", F.col("step").cast("int"), yhat.alias("yhat")
     )
-    return pred, fallback
+
+
+def linreg_calendar(
+    train: DataFrame, future: DataFrame, use_driver: bool, config: ForecastConfig = ForecastConfig()
+) -> tuple[DataFrame, DataFrame]:
+    """Least squares on weekday indicators, trend and orders, as aggregates.
+
+    A future day's prediction is its weekday's mean plus the slopes times its distance
+    from that weekday's mean features, which equals the fitted value of the full
+    least-squares problem whenever the slopes are unique. Returns ``(predictions,
+    fallback)``: rows for well-posed series, and the segments that need the
+    minimum-norm solution of the full problem.
+    """
+    coef = linreg_coefficients(train, future, use_driver, config)
+    return linreg_predict(coef, future, use_driver), coef.filter(~F.col("well")).select("segment")

@@ -23,24 +23,25 @@ def _median_sql(arr: str) -> str:
 
 
 def _fold_fill_sql(reach_days: int) -> str:
-    """Fold over a date-ordered same-weekday array, filling NULLs in date order.
+    """Fill the NULLs of a date-ordered same-weekday array ``v`` (dates ``d``), in date order.
 
-    ``acc`` holds the values already visited (filled ones included); later values are
-    the originals. A gap takes the median of known values within ``reach_days``,
-    else of all known values of that weekday, else stays NULL.
+    The fold visits only the gap positions; ``acc`` starts as ``v`` and each visited gap
+    is replaced in place, so later gaps see earlier fills while gaps not yet visited are
+    still NULL (and so ignored). A gap takes the median of known values within
+    ``reach_days``, else of all known values of that weekday, else stays NULL.
     """
     span = reach_days // 7
     near = (
         "filter(transform(sequence(greatest(i - {k}, 1), least(i + {k}, n)), "
         "j -> IF(j = i OR abs(datediff(element_at(d, j), element_at(d, i))) > {r}, CAST(NULL AS DOUBLE), "
-        "IF(j < i, element_at(acc, j), element_at(v, j)))), x -> x IS NOT NULL)"
+        "element_at(acc, j))), x -> x IS NOT NULL)"
     ).format(k=span, r=reach_days)
-    everywhere = "filter(concat(acc, slice(v, i + 1, n)), x -> x IS NOT NULL)"
-    body = (
-        "concat(acc, array(CASE WHEN element_at(v, i) IS NOT NULL THEN element_at(v, i) "
-        f"ELSE coalesce({_median_sql(near)}, {_median_sql(everywhere)}) END))"
+    everywhere = "filter(acc, x -> x IS NOT NULL)"
+    fill = f"coalesce({_median_sql(near)}, {_median_sql(everywhere)})"
+    return (
+        "aggregate(filter(sequence(1, n), i -> element_at(v, i) IS NULL), v, "
+        f"(acc, i) -> transform(acc, (x, p) -> IF(p + 1 = i, {fill}, x)))"
     )
-    return f"aggregate(sequence(1, n), CAST(array() AS ARRAY<DOUBLE>), (acc, i) -> {body})"
 
 
 def weekday_median_fill(panel: DataFrame, reach_days: int = 21) -> DataFrame:
@@ -71,9 +72,12 @@ def weekday_median_fill(panel: DataFrame, reach_days: int = 21) -> DataFrame:
 def interpolate_linear(df: DataFrame, value: str = "value", key: str = "segment", order: str = "date") -> DataFrame:
     """Replace NULLs of ``value`` linearly between the nearest known days, flat beyond the ends."""
     known = F.when(F.col(value).isNotNull(), F.struct(F.col(order).alias("d"), F.col(value).alias("v")))
-    w = Window.partitionBy(key).orderBy(order)
-    prev = F.last(known, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    nxt = F.first(known, ignorenulls=True).over(w.rowsBetween(0, Window.unboundedFollowing))
+    # Both neighbours come from running frames (one per sort direction): a frame that
+    # runs to the end of the partition would be re-aggregated for every row.
+    fwd = Window.partitionBy(key).orderBy(F.col(order).asc()).rowsBetween(Window.unboundedPreceding, 0)
+    bwd = Window.partitionBy(key).orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, 0)
+    prev = F.last(known, ignorenulls=True).over(fwd)
+    nxt = F.last(known, ignorenulls=True).over(bwd)
     out = df.withColumn("_p", prev).withColumn("_n", nxt)
     span = F.datediff(F.col("_n.d"), F.col("_p.d"))
     interp = F.col("_p.v") + (F.col("_n.v") - F.col("_p.v")) * F.try_divide(

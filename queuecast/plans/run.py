@@ -196,9 +196,11 @@ class ForecastRun:
         grouped = [m for m in models if m not in EXPRESSION_MODELS and m != "linreg_calendar"]
         fits = []
         if "linreg_calendar" in models:
-            lr, fallback = native_models.linreg_calendar(tr, fu, use_driver, self.config)
-            parts.append(self.store.write(lr, f"{name}_linreg"))
-            fallback = self.store.write(fallback, f"{name}_linreg_fallback")
+            coef = self.store.write(
+                native_models.linreg_coefficients(tr, fu, use_driver, self.config), f"{name}_linreg"
+            )
+            parts.append(native_models.linreg_predict(coef, fu, use_driver))
+            fallback = coef.filter(~F.col("well")).select("segment")
             if not fallback.isEmpty():
                 fits.append(fitted.grouped_fit(
                     tr.join(fallback, "segment", "left_semi"), fu.join(fallback, "segment", "left_semi"),
