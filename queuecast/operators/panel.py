@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from queuecast.config import DEFAULT_CHANNEL_CODES, TOTAL
-from queuecast.functions import day_from_text, parse_decimal, segment_code
+from queuecast.functions import day_from_text, parse_decimal, segment_code, strip_ws
 from queuecast.sources.actuals import latest_entries
 
 
@@ -42,6 +42,20 @@ def daily_volume(raw: DataFrame, channel_codes: Mapping[str, str] = DEFAULT_CHAN
     )
 
 
+def queue_volume(raw: DataFrame) -> DataFrame:
+    """``segment, date, volume, rows`` keyed by queue name (trimmed) instead of segment code.
+
+    Every row with a queue counts, whatever its channel or market; the day must be valid.
+    """
+    rows = raw.select(
+        strip_ws("queue").alias("segment"),
+        day_from_text("call_date").alias("date"),
+        F.coalesce(parse_decimal("contacts"), F.lit(0.0)).alias("count"),
+    )
+    rows = rows.filter(F.col("date").isNotNull()).filter(F.col("segment").isNotNull() & (F.col("segment") != ""))
+    return rows.groupBy("segment", "date").agg(F.sum("count").alias("volume"), F.count(F.lit(1)).alias("rows"))
+
+
 def segment_codes(raw: DataFrame, channel_codes: Mapping[str, str] = DEFAULT_CHANNEL_CODES) -> DataFrame:
     """Every distinct raw (channel, country) pair, its segment code (or NULL) and its row count."""
     pairs = raw.groupBy("channel", "country").agg(F.count(F.lit(1)).alias("rows"))

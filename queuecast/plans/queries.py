@@ -14,6 +14,7 @@ from queuecast.functions import header_segment_code
 from queuecast.operators import cleaning, driver, native_models, panel, reports
 from queuecast.plans.run import ForecastRun
 from queuecast.sources import InputTables, actuals, uploads
+from queuecast.sources.tables import LOG_SCHEMAS
 from queuecast.sources.calendar import delete_events as remove_events
 from queuecast.sources.calendar import parse_event_calendar as parse_calendar
 
@@ -288,6 +289,17 @@ def forecast_native(spark: SparkSession, path: str) -> DataFrame:
     return _run(spark, path).forecast
 
 
+def queue_forecast(spark: SparkSession, path: str) -> DataFrame:
+    """The native 90-day forecast of every queue (one series per queue name, plus total).
+
+    Keyed actuals are keyed by segment, not queue, so this run uses the feeds alone.
+    """
+    inputs = InputTables(spark, path)
+    no_entries = spark.createDataFrame([], LOG_SCHEMAS["actual_entries"])
+    run = ForecastRun(spark, path, inputs=inputs, entries=no_entries, volume=panel.queue_volume(inputs.queue_feeds))
+    return run.forecast
+
+
 # ---- reports -------------------------------------------------------------------------
 def forecast_detail(spark: SparkSession, path: str) -> DataFrame:
     """Forecast rows with each series' display rank."""
@@ -354,4 +366,5 @@ __all__ = [
     "run_summary", "seasonal_naive", "segment_codes", "segment_summary", "select_model",
     "series_payload", "series_profile", "snaive_drift", "topk_ensemble", "trim_launch",
     "wape_matrix", "write_run_outputs", "pivot_wide", "actuals_template",
+    "queue_forecast",
 ]

@@ -56,6 +56,13 @@ class InputTables:
         voice, digital = (self.feed(n) for n in FEED_TABLES)
         return voice.unionByName(digital)
 
+    @cached_property
+    def queue_feeds(self) -> DataFrame:
+        """Both feeds as ``call_date, queue, contacts`` text, for queue-level series."""
+        cols = ("call_date", "queue", "contacts")
+        voice, digital = (self.table(n).select(*[F.col(c).cast("string").alias(c) for c in cols]) for n in FEED_TABLES)
+        return voice.unionByName(digital)
+
     @cached_property
     def actual_entries(self) -> DataFrame:
         return self.table("actual_entries")

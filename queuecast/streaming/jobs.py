@@ -16,6 +16,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from queuecast import __version__
 from queuecast.operators import panel as panel_ops
 from queuecast.plans.run import ForecastRun
 from queuecast.sources.tables import FEED_COLUMNS, FEED_TABLES, InputTables
@@ -31,7 +32,8 @@ ENTRY_SCHEMA = "entry_id long, entry_date date, segment string, contacts double,
 def job_dir(spark: SparkSession, job: str, input_path: str) -> str:
     """The folder of a streaming job over ``input_path``: its checkpoint and its tables."""
     tag = re.sub(r"[^A-Za-z0-9._-]+", "_", input_path.strip("/"))
-    return f"{storage_root(spark)}/streams/{job}/{tag}"
+    # Tied to the code version, so a resumed stream never serves results of older logic.
+    return f"{storage_root(spark)}/streams/{job}-v{__version__}/{tag}"
 
 
 def read_stream(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:

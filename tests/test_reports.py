@@ -105,3 +105,12 @@ def _is_number(v) -> bool:
         return str(v).strip().lower() not in ("nan", "inf", "-inf", "infinity")
     except ValueError:
         return False
+
+
+def test_queue_forecast_covers_every_queue(spark, folder):
+    got = q.queue_forecast(spark, folder).toPandas()
+    feeds = pd.concat(pd.read_parquet(os.path.join(folder, f"{t}.parquet"), columns=["queue"]) for t in ("voice_feed", "digital_feed"))
+    queues = {str(v).strip() for v in feeds["queue"] if v is not None and str(v).strip()}
+    assert set(got["segment"]) == queues | {"total"}
+    assert (got.groupby("segment").size() == 90).all()
+    assert (got["lower_80"] <= got["forecast"]).all()
