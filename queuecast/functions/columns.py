@@ -85,10 +85,15 @@ def header_segment_code(header: str) -> str:
 
 
 def round_half_even(c: Column | str, digits: int = 0) -> Column:
-    """Round half to even at ``digits`` places, as NumPy does (``rint`` of the scaled value)."""
+    """Round half to even at ``digits`` places, as NumPy does (``rint`` of the scaled value).
+
+    The scaled value is first snapped to 6 decimals, so a value that is a tie up to
+    summation-order noise (0.5000000000000001) rounds as the exact tie would.
+    """
     scale = 10.0**digits
-    x = _col(c)
-    return F.rint(x * F.lit(scale)) / F.lit(scale) if digits else F.rint(x)
+    x = _col(c) * F.lit(scale) if digits else _col(c)
+    snapped = F.round(x, 6)
+    return F.rint(snapped) / F.lit(scale) if digits else F.rint(snapped)
 
 
 def weekday_of(c: Column | str) -> Column:
