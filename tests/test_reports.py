@@ -114,3 +114,25 @@ def test_queue_forecast_covers_every_queue(spark, folder):
     assert set(got["segment"]) == queues | {"total"}
     assert (got.groupby("segment").size() == 90).all()
     assert (got["lower_80"] <= got["forecast"]).all()
+
+
+def test_forecast_does_not_depend_on_partitioning(spark, folder):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        a = q.forecast_native(spark, folder).toPandas()
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        b = q.forecast_native(spark, folder).toPandas()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert_same_rows(a, b, rel=0, abs_tol=0)
+
+
+def test_segment_results_do_not_depend_on_other_segments(spark, folder):
+    from queuecast.operators import prepare
+
+    full = q.prepare_series(spark, folder).filter(F.col("segment") != "total").toPandas()
+    one = full["segment"].iloc[0]
+    panel = q.build_daily_panel(spark, folder).filter(F.col("segment") == one)
+    alone = prepare.prepare_series(panel).toPandas()
+    assert_same_rows(alone, full[full["segment"] == one])
