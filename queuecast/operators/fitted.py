@@ -48,8 +48,11 @@ def _with_driver(fit, y, orders, forders):
 
 
 def holt_winters(y, days, orders, fdays, forders):
-    """Damped additive-trend, additive weekly-season smoothing, raw or log by inner validation."""
-    return kernels.auto_log(lambda v, h, sl: kernels.holt_winters(v, h), y, len(fdays))
+    """Damped additive-trend, additive weekly-season smoothing, raw or log by inner validation.
+
+    The inner validation fits use the parameter grid alone; the final fit is refined.
+    """
+    return kernels.auto_log(lambda v, h, sl: kernels.holt_winters(v, h, refine=sl.stop == len(y)), y, len(fdays))
 
 
 def sarimax(y, days, orders, fdays, forders):

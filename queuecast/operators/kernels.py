@@ -161,8 +161,11 @@ def _hw_sse(y: np.ndarray, params: np.ndarray, m: int) -> tuple[np.ndarray, tupl
     return sse, (lvl, tr, seas)
 
 
-def holt_winters(y: np.ndarray, steps: int, m: int = SEASON) -> np.ndarray:
-    """Damped additive trend, additive season; smoothing parameters by least squares on a grid."""
+def holt_winters(y: np.ndarray, steps: int, m: int = SEASON, refine: bool = True) -> np.ndarray:
+    """Damped additive trend, additive season; smoothing parameters by least squares on a grid.
+
+    With ``refine`` the best grid point is refined locally (three halving rounds).
+    """
     y = np.asarray(y, float)
     if len(y) < 2 * m + 2:
         raise FitError(f"needs at least {2 * m + 2} days, has {len(y)}")
@@ -177,7 +180,7 @@ def holt_winters(y: np.ndarray, steps: int, m: int = SEASON) -> np.ndarray:
     steps_ = np.array([0.05, 0.02, 0.05, 0.02])
     offsets = np.array(np.meshgrid(*[[-1, 0, 1]] * 4, indexing="ij")).reshape(4, -1).T
     lo, hi = np.array([0.01, 0.0, 0.0, 0.8]), np.array([0.99, 0.99, 0.99, 0.995])
-    for _ in range(3):
+    for _ in range(3 if refine else 0):
         cand = np.clip(best + offsets * steps_, lo, hi)
         cand[:, 1] = np.minimum(cand[:, 1], cand[:, 0])
         sse, _ = _hw_sse(y, cand, m)
@@ -231,10 +234,15 @@ def sarima(y: np.ndarray, steps: int, x: np.ndarray | None = None, x_future: np.
     xd = _diff(np.asarray(x, float), m) if use_x else None
 
     def score(th, sth):
-        ew = _ma_residuals(w, th, sth, m)
         if not use_x:
+            ew = _ma_residuals(w, th, sth, m)
             return (ew**2).sum(axis=1), np.zeros(len(th)), ew
-        ex = _ma_residuals(np.tile(xd, (len(th), 1)), th, sth, m)
+        # Series and regressor go through the same MA filter: one stacked pass.
+        k = len(th)
+        both = _ma_residuals(
+            np.vstack([np.tile(w, (k, 1)), np.tile(xd, (k, 1))]), np.tile(th, 2), np.tile(sth, 2), m
+        )
+        ew, ex = both[:k], both[k:]
         beta = (ew * ex).sum(axis=1) / np.maximum((ex * ex).sum(axis=1), 1e-12)
         e = ew - beta[:, None] * ex
         return (e**2).sum(axis=1), beta, e
@@ -326,41 +334,39 @@ def theta(y: np.ndarray, steps: int, m: int = SEASON) -> np.ndarray:
 
 
 # ---- gradient-boosted trees -----------------------------------------------------------
-def _best_split(xs_sorted: list, rows: np.ndarray, r: np.ndarray):
-    """Best exact split of ``rows`` over all features by squared-error reduction."""
-    best = (0.0, None, None)
+def _best_split(order: np.ndarray, xt: np.ndarray, rows: np.ndarray, r: np.ndarray):
+    """Best exact split of ``rows`` over all features at once, by squared-error reduction.
+
+    ``order`` holds each feature's row order by value (features x rows); restricted to
+    the node's rows every feature keeps the same number of entries, so the search is
+    one pass over a features x rows matrix.
+    """
     sub = np.zeros(len(r), bool)
     sub[rows] = True
-    for f, order in enumerate(xs_sorted):
-        o = order[0][sub[order[0]]]
-        if len(o) < 2:
-            continue
-        v = order[1][o]
-        rr = r[o]
-        cs = np.cumsum(rr)
-        tot = cs[-1]
-        nl = np.arange(1, len(o))
-        nr = len(o) - nl
-        gain = (cs[:-1] ** 2) / nl + ((tot - cs[:-1]) ** 2) / nr - tot**2 / len(o)
-        valid = v[1:] > v[:-1]
-        if not valid.any():
-            continue
-        gain = np.where(valid, gain, -np.inf)
-        j = int(np.argmax(gain))
-        if gain[j] > best[0] + 1e-12:
-            best = (gain[j], f, (v[j] + v[j + 1]) / 2.0)
-    return best
-
-
-def _grow(x: np.ndarray, xs_sorted: list, r: np.ndarray, rows: np.ndarray, depth: int) -> tuple:
+    k = len(rows)
+    o = order[sub[order]].reshape(order.shape[0], k)
+    v = np.take_along_axis(xt, o, axis=1)
+    cs = np.cumsum(r[o], axis=1)
+    tot = cs[:, -1:]
+    nl = np.arange(1, k)
+    gain = cs[:, :-1] ** 2 / nl + (tot - cs[:, :-1]) ** 2 / (k - nl) - tot**2 / k
+    gain = np.where(v[:, 1:] > v[:, :-1], gain, -np.inf)
+    flat = int(np.argmax(gain))
+    f, j = divmod(flat, k - 1)
+    if not np.isfinite(gain[f, j]) or gain[f, j] <= 1e-12:
+        return 0.0, None, None
+    return gain[f, j], f, (v[f, j] + v[f, j + 1]) / 2.0
+
+
+def _grow(x: np.ndarray, order: np.ndarray, xt: np.ndarray, r: np.ndarray, rows: np.ndarray, depth: int) -> tuple:
     if depth == 0 or len(rows) < 2:
         return ("leaf", r[rows].mean())
-    gain, f, thr = _best_split(xs_sorted, rows, r)
+    gain, f, thr = _best_split(order, xt, rows, r)
     if f is None:
         return ("leaf", r[rows].mean())
     left = rows[x[rows, f] <= thr]
     right = rows[x[rows, f] > thr]
-    return ("node", f, thr, _grow(x, xs_sorted, r, left, depth - 1), _grow(x, xs_sorted, r, right, depth - 1))
+    return ("node", f, thr, _grow(x, order, xt, r, left, depth - 1), _grow(x, order, xt, r, right, depth - 1))
 
 
 def _predict_tree(tree: tuple, x: np.ndarray) -> np.ndarray:
@@ -380,16 +386,14 @@ def gradient_boosting(y: np.ndarray, x: np.ndarray, x_future: np.ndarray, trees:
     y = np.asarray(y, float)
     if len(y) < 2:
         raise FitError("needs at least 2 days")
-    xs_sorted = []
-    for f in range(x.shape[1]):
-        order = np.argsort(x[:, f], kind="stable")
-        xs_sorted.append((order, x[:, f]))
+    xt = np.ascontiguousarray(x.T)
+    order = np.argsort(xt, axis=1, kind="stable")
     f0 = y.mean()
     pred = np.full(len(y), f0)
     fut = np.full(len(x_future), f0)
     rows = np.arange(len(y))
     for _ in range(trees):
-        tree = _grow(x, xs_sorted, y - pred, rows, depth)
+        tree = _grow(x, order, xt, y - pred, rows, depth)
         pred += rate * _predict_tree(tree, x)
         fut += rate * _predict_tree(tree, x_future)
     return fut
