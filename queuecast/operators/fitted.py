@@ -108,12 +108,16 @@ def _fit_group(models: Sequence[str], use_driver: bool, min_days: int):
         days = (pd.to_datetime(tr["date"]).values.astype("datetime64[D]").astype(np.int64))
         fdays = (pd.to_datetime(fu["date"]).values.astype("datetime64[D]").astype(np.int64))
         y = tr["y"].to_numpy(float)
+        names = models
+        if "want" in pdf.columns:
+            wanted = set(pdf["want"].iloc[0])
+            names = [m for m in models if m in wanted]
         orders = tr["orders"].to_numpy(float) if use_driver else None
         forders = fu["orders"].to_numpy(float) if use_driver else None
         if use_driver and (np.isnan(orders).any() or np.isnan(forders).any()):
             orders = forders = None
         out = []
-        for name in models:
+        for name in names:
             err = None
             yhat = None
             try:
@@ -132,6 +136,12 @@ def _fit_group(models: Sequence[str], use_driver: bool, min_days: int):
             else:
                 out.append(pd.DataFrame({"segment": [seg], "model": [name], "date": [None], "step": [None],
                                          "yhat": [None], "error": [err]}))
+        if not out:
+            return pd.DataFrame({
+                "segment": pd.Series([], dtype=object), "model": pd.Series([], dtype=object),
+                "date": pd.Series([], dtype=object), "step": pd.Series([], dtype="Int32"),
+                "yhat": pd.Series([], dtype=float), "error": pd.Series([], dtype=object),
+            })
         res = pd.concat(out, ignore_index=True)
         res["step"] = res["step"].astype("Int32")
         return res
@@ -145,10 +155,12 @@ def grouped_fit(
     models: Sequence[str],
     use_driver: bool,
     config: ForecastConfig = ForecastConfig(),
+    wants: DataFrame | None = None,
 ) -> DataFrame:
     """Fit ``models`` per segment: ``train`` is ``segment, date, y[, orders]``, ``future`` is
     ``segment, date, step[, orders]``. Returns prediction rows, plus one row with ``error``
-    set (and NULL prediction) per failed model.
+    set (and NULL prediction) per failed model. ``wants`` (``segment, models``) limits each
+    segment to the models it lists, so a refit runs only what a series selected.
     """
     orders = F.col("orders").cast("double") if use_driver else F.lit(None).cast("double")
     tr = train.select("segment", "date", F.col("y").cast("double"), orders.alias("orders"),
@@ -158,7 +170,10 @@ def grouped_fit(
     spark = train.sparkSession
     ship_package(spark)
     parts = config.fit_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    grouped = tr.unionByName(fu).repartition(parts, "segment").groupBy("segment")
+    rows = tr.unionByName(fu)
+    if wants is not None:
+        rows = rows.join(wants.select("segment", F.col("models").alias("want")), "segment")
+    grouped = rows.repartition(parts, "segment").groupBy("segment")
     return grouped.applyInPandas(_fit_group(tuple(models), use_driver, config.min_train_days), FIT_SCHEMA)
 
 

@@ -180,9 +180,11 @@ class ForecastRun:
 
     def _predictions(
         self, name: str, train: DataFrame, future: DataFrame, steps, segments: DataFrame | None = None,
-        models: Sequence[str] | None = None,
+        models: Sequence[str] | None = None, wants: DataFrame | None = None,
     ):
-        """Predictions of ``models`` (default: the run's), and error rows of failed grouped fits."""
+        """Predictions of ``models`` (default: the run's), and error rows of failed grouped fits.
+
+        ``wants`` (``segment, models``) limits the grouped fits of each segment."""
         models = tuple(models or self.models)
         parts = []
         expr = [m for m in models if m in EXPRESSION_MODELS]
@@ -207,7 +209,7 @@ class ForecastRun:
                     ["linreg_calendar"], use_driver, self.config,
                 ))
         if grouped:
-            fits.append(fitted.grouped_fit(tr, fu, grouped, use_driver, self.config))
+            fits.append(fitted.grouped_fit(tr, fu, grouped, use_driver, self.config, wants))
         errors = None
         if fits:
             fit = fits[0] if len(fits) == 1 else fits[0].unionByName(fits[1])
@@ -279,11 +281,14 @@ class ForecastRun:
             future = future.join(F.broadcast(self.future_driver.select("date", "orders")), "date", "left")
         return future
 
-    def forward_predictions(self, models: Sequence[str], segments: DataFrame | None = None) -> DataFrame:
-        """90-day forecasts of ``models`` refitted on every cleaned day (only ``segments`` if given)."""
+    def forward_predictions(
+        self, models: Sequence[str], segments: DataFrame | None = None, wants: DataFrame | None = None
+    ) -> DataFrame:
+        """90-day forecasts of ``models`` refitted on every cleaned day (only ``segments`` if given,
+        and only the models ``wants`` lists for a segment, if given)."""
         preds, _ = self._predictions(
             "forward_" + "_".join(models), self.forward_train, self.forward_days, self.config.horizon, segments,
-            models,
+            models, wants,
         )
         return preds
 
@@ -295,8 +300,12 @@ class ForecastRun:
             F.explode(F.array_union(F.array("forecast_model"), F.coalesce("members", F.array().cast("array<string>")))).alias("model"),
         )
         grouped = [m for m in self.models if m not in EXPRESSION_MODELS]
-        segs = needs.filter(F.col("model").isin(grouped)).select("segment").distinct() if grouped else None
-        return self.forward_predictions(self.models, segs)
+        if not grouped:
+            return self.forward_predictions(self.models)
+        # Only the winner or the ensemble members of a series are refitted.
+        fits = needs.filter(F.col("model").isin(grouped))
+        wants = self.store.write(fits.groupBy("segment").agg(F.collect_set("model").alias("models")), "forward_wants")
+        return self.forward_predictions(self.models, wants.select("segment"), wants)
 
     @cached_property
     def refit(self) -> DataFrame:
