@@ -136,3 +136,19 @@ def test_segment_results_do_not_depend_on_other_segments(spark, folder):
     panel = q.build_daily_panel(spark, folder).filter(F.col("segment") == one)
     alone = prepare.prepare_series(panel).toPandas()
     assert_same_rows(alone, full[full["segment"] == one])
+
+
+def test_full_run_scores_ten_candidates_and_forecasts_every_series(spark, folder):
+    from queuecast.plans import fitted_jobs
+
+    run = fitted_jobs.full_run(spark, folder)
+    table = run.accuracy_table.toPandas()
+    per_segment = table.groupby("segment")["model"].apply(set)
+    nine = {"seasonal_naive", "snaive_drift", "moving_avg_dow", "holt_winters", "sarimax", "theta",
+            "linreg_calendar", "gbr_calendar", "prophet"}
+    assert all(nine <= models for models in per_segment)
+    assert (table.groupby("segment")["is_winner"].sum() == 1).all()
+    f = run.forecast.toPandas()
+    assert (f.groupby("segment").size() == 90).all()
+    assert set(f["segment"]) == set(run.panel.select("segment").distinct().toPandas()["segment"])
+    assert (f["lower_80"] <= f["forecast"]).all()
