@@ -15,6 +15,21 @@ from pyspark.sql import functions as F
 from queuecast.config import ForecastConfig
 
 
+# Day tables (one row per calendar day) are broadcast only up to this many rows, a
+# century of days; beyond it the planner joins them like any other table.
+MAX_BROADCAST_DAYS = 36_600
+
+
+def day_table(df: DataFrame, days: int) -> DataFrame:
+    """``df`` marked for broadcast when its row bound ``days`` is within ``MAX_BROADCAST_DAYS``."""
+    return F.broadcast(df) if days <= MAX_BROADCAST_DAYS else df
+
+
+def span_length(start: dt.date, end: dt.date) -> int:
+    """Number of days in ``[start, end]``."""
+    return (end - start).days + 1
+
+
 def span_days(spark, start: dt.date, end: dt.date) -> DataFrame:
     """One row per day of ``[start, end]``."""
     return spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("date"))

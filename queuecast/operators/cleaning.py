@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from queuecast.config import ForecastConfig
 from queuecast.functions import round_half_even
+from queuecast.operators.calendar import day_table
 from queuecast.operators.prepare import interpolate_linear
 
 AUDIT_COLUMNS = (
@@ -21,9 +22,14 @@ AUDIT_COLUMNS = (
 )
 
 
-def masked_log(prepared: DataFrame, flags: DataFrame) -> DataFrame:
-    """Adds ``in_window``, ``log = ln(max(y, 1))`` and ``masked``: log with window days bridged linearly."""
-    df = prepared.join(F.broadcast(flags.select("date", "in_window")), "date", "left").withColumn(
+def masked_log(prepared: DataFrame, flags: DataFrame, span: int | None = None) -> DataFrame:
+    """Adds ``in_window``, ``log = ln(max(y, 1))`` and ``masked``: log with window days bridged linearly.
+
+    ``flags`` has one row per history day; ``span`` (its day count, if known) lets it be broadcast.
+    """
+    day_flags = flags.select("date", "in_window")
+    day_flags = day_table(day_flags, span) if span is not None else day_flags
+    df = prepared.join(day_flags, "date", "left").withColumn(
         "in_window", F.coalesce("in_window", F.lit(False))
     )
     df = df.withColumn("log", F.log(F.greatest(F.col("value"), F.lit(1.0))))
@@ -83,13 +89,16 @@ def score_and_clean(with_baseline: DataFrame, config: ForecastConfig = ForecastC
     )
 
 
-def clean_series_median(prepared: DataFrame, flags: DataFrame, config: ForecastConfig = ForecastConfig()) -> DataFrame:
+def clean_series_median(
+    prepared: DataFrame, flags: DataFrame, config: ForecastConfig = ForecastConfig(), span: int | None = None
+) -> DataFrame:
     """Cleaning of every prepared series against the centred 7-row median baseline (unrounded audit)."""
-    return score_and_clean(median_baseline(masked_log(prepared, flags), config), config)
+    return score_and_clean(median_baseline(masked_log(prepared, flags, span), config), config)
 
 
 def clean_history(
-    prepared: DataFrame, flags: DataFrame, profile: DataFrame, config: ForecastConfig = ForecastConfig()
+    prepared: DataFrame, flags: DataFrame, profile: DataFrame, config: ForecastConfig = ForecastConfig(),
+    span: int | None = None,
 ) -> DataFrame:
     """The run's cleaning: median baseline for thin series, robust weekly STL for the rest.
 
@@ -98,7 +107,7 @@ def clean_history(
     """
     from queuecast.operators.fitted import stl_baseline
 
-    masked = masked_log(prepared, flags)
+    masked = masked_log(prepared, flags, span)
     thin = profile.filter("thin_cleaning").select("segment")
     thin_rows = median_baseline(masked.join(thin, "segment", "left_semi"), config)
     regular = masked.join(thin, "segment", "left_anti")

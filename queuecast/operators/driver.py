@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from queuecast.config import ForecastConfig
-from queuecast.operators.calendar import span_days
+from queuecast.operators.calendar import day_table, span_days
 from queuecast.operators.prepare import interpolate_linear
 
 
@@ -39,9 +39,22 @@ def daily_driver(order_log: DataFrame, start: dt.date, end: dt.date) -> DataFram
     return interpolate_linear(cal.withColumn("_k", F.lit(0)), "orders", key="_k").select("date", "orders", "filled")
 
 
-def align_driver(series: DataFrame, driver: DataFrame) -> DataFrame:
-    """``segment, date, orders``: the driver on each series day, filled forward then backward per segment."""
-    joined = series.select("segment", "date").join(F.broadcast(driver.select("date", "orders")), "date", "left")
+def driver_span(order_log: DataFrame, start: dt.date, end: dt.date) -> int:
+    """Days the daily driver spans: the order days and ``[start, end]`` together."""
+    b = order_log.agg(F.min(F.col("order_date").cast("date")).alias("a"), F.max(F.col("order_date").cast("date")).alias("b")).first()
+    lo = min(b["a"], start) if b["a"] else start
+    hi = max(b["b"], end) if b["b"] else end
+    return (hi - lo).days + 1
+
+
+def align_driver(series: DataFrame, driver: DataFrame, days: int | None = None) -> DataFrame:
+    """``segment, date, orders``: the driver on each series day, filled forward then backward per segment.
+
+    ``days`` bounds the driver's rows (one a day); within the broadcast bound it is broadcast.
+    """
+    table = driver.select("date", "orders")
+    table = day_table(table, days) if days is not None else table
+    joined = series.select("segment", "date").join(table, "date", "left")
     up = Window.partitionBy("segment").orderBy(F.col("date").asc()).rowsBetween(Window.unboundedPreceding, 0)
     down = Window.partitionBy("segment").orderBy(F.col("date").desc()).rowsBetween(Window.unboundedPreceding, 0)
     fwd = F.last("orders", ignorenulls=True).over(up)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from queuecast.config import DEFAULT_CHANNEL_CODES, TOTAL
+from queuecast.operators.calendar import day_table, span_length
 from queuecast.functions import day_from_text, parse_decimal, segment_code, strip_ws
 from queuecast.sources.actuals import latest_entries
 
@@ -106,7 +107,7 @@ def densify(observed: DataFrame, start, end) -> DataFrame:
     """Every segment on every day of ``[start, end]``: its value, else 0 on observed days, else NULL.
 
     The grid is generated per segment with ``sequence`` (no cross join); the observed-day
-    flags are broadcast, their size bounded by the number of days in the span.
+    flags are broadcast when the span's day count is within the broadcast bound.
     """
     segments = observed.select("segment").distinct()
     grid = segments.select(
@@ -114,7 +115,7 @@ def densify(observed: DataFrame, start, end) -> DataFrame:
     )
     days = observed_days(observed)
     joined = grid.join(observed.select("segment", "date", "value"), ["segment", "date"], "left").join(
-        F.broadcast(days), "date", "left"
+        day_table(days, span_length(start, end)), "date", "left"
     )
     return joined.select(
         "segment",

@@ -111,9 +111,13 @@ class ForecastRun:
         return calendar.flag_cleaning_windows(self.inputs.cleaning_windows, self.start, self.end, self.config)
 
     # ---- cleaning --------------------------------------------------------------
+    @cached_property
+    def span_length(self) -> int:
+        return calendar.span_length(self.start, self.end)
+
     @cached_property
     def median_audit(self) -> DataFrame:
-        return cleaning.clean_series_median(self.prepared, self.window_flags, self.config)
+        return cleaning.clean_series_median(self.prepared, self.window_flags, self.config, self.span_length)
 
     @cached_property
     def audit(self) -> DataFrame:
@@ -121,7 +125,9 @@ class ForecastRun:
         if self.cleaning_mode == "median":
             audit = self.median_audit
         else:
-            audit = cleaning.clean_history(self.prepared, self.window_flags, self.profile, self.config)
+            audit = cleaning.clean_history(
+                self.prepared, self.window_flags, self.profile, self.config, self.span_length
+            )
         return self.store.write(audit, "cleaning_audit")
 
     @cached_property
@@ -139,7 +145,8 @@ class ForecastRun:
 
     @cached_property
     def aligned(self) -> DataFrame:
-        return driver.align_driver(self.prepared, self.driver)
+        days = driver.driver_span(self.inputs.order_log, self.start, self.end)
+        return driver.align_driver(self.prepared, self.driver, days)
 
     @cached_property
     def future_driver(self) -> DataFrame:

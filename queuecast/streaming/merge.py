@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from queuecast.config import TOTAL
 from queuecast.operators import panel as panel_ops
+from queuecast.operators.calendar import day_table
 from queuecast.sources.actuals import latest_entries
 from queuecast.streaming.store import VersionedTable
 
@@ -112,7 +113,9 @@ def touched_update(prev_panel: DataFrame, obs: DataFrame, changed: DataFrame) ->
     observed_days = values.select("date").distinct().withColumn("observed", F.lit(True))
 
     def fill(grid: DataFrame) -> DataFrame:
-        g = grid.join(values, ["segment", "date"], "left").join(F.broadcast(observed_days), "date", "left")
+        g = grid.join(values, ["segment", "date"], "left").join(
+            day_table(observed_days, (end - start).days + 1), "date", "left"
+        )
         return g.select(
             "segment", "date", F.coalesce("value", F.when(F.col("observed"), F.lit(0.0))).alias("value")
         )
