@@ -331,6 +331,10 @@ class ForecastRun:
         out = forecast.apply_event_uplift(self.capped, self.bands, self.factors, self.config)
         return self.store.write(out, "forecast")
 
+    def close(self) -> None:
+        """Remove the stage tables this run wrote (its own folder only), after the last read."""
+        self.store.remove()
+
     # ---- reports -----------------------------------------------------------------------
     @cached_property
     def accuracy_table(self) -> DataFrame:

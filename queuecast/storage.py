@@ -36,6 +36,8 @@ class TableStore:
         self.spark = spark
         root = base.rstrip("/") if base else storage_root(spark)
         self.base = f"{root}/queuecast-run-{uuid.uuid4().hex[:12]}" if base is None else root
+        # Only a folder this store made itself may be removed by it.
+        self.owned = base is None
 
     def path(self, name: str) -> str:
         return f"{self.base}/{name}"
@@ -53,3 +55,17 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
+
+    def remove(self) -> None:
+        """Delete this run's own folder (never a folder given by the caller).
+
+        Call it once nothing reads the run's tables any more: DataFrames returned by
+        the run read these files lazily.
+        """
+        if not self.owned:
+            return
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.base)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(path):
+            fs.delete(path, True)

@@ -152,3 +152,18 @@ def test_full_run_scores_ten_candidates_and_forecasts_every_series(spark, folder
     assert (f.groupby("segment").size() == 90).all()
     assert set(f["segment"]) == set(run.panel.select("segment").distinct().toPandas()["segment"])
     assert (f["lower_80"] <= f["forecast"]).all()
+
+
+def test_close_removes_only_the_runs_own_folder(spark, folder):
+    run = ForecastRun(spark, folder)
+    run.panel.count()
+    base = run.store.base
+    local = base[len("file:"):] if base.startswith("file:") else base
+    assert os.path.isdir(local)
+    run.close()
+    assert not os.path.exists(local)
+    kept = tempfile.mkdtemp(prefix="given-")
+    from queuecast.storage import TableStore
+
+    TableStore(spark, kept).remove()
+    assert os.path.isdir(kept)
