@@ -56,3 +56,17 @@ def test_merge_job_equals_batch_panel(spark, folder):
 def test_rolling_refresh_native_equals_batch_forecast(spark, folder):
     got = jobs.rolling_refresh_native(spark, folder).toPandas()
     assert_same_rows(got, q.forecast_native(spark, folder).toPandas())
+
+
+def test_rolling_refresh_is_idempotent_under_replayed_batches(spark, folder):
+    refresh = jobs.RollingRefresh(spark, folder, f"refresh-replay-{tempfile.mkdtemp(prefix='r').split('/')[-1]}", {})
+    refresh.volume = jobs.stream_daily_volume(spark, folder)
+    entries = InputTables(spark, folder).actual_entries
+    # Two batches as they land: entries keyed up to the median keying time, then the rest.
+    cut = entries.agg(F.expr("percentile(unix_timestamp(keyed_at), 0.5)")).first()[0]
+    early = entries.filter(F.unix_timestamp("keyed_at") <= cut)
+    late = entries.filter(F.unix_timestamp("keyed_at") > cut)
+    refresh.on_batch(early, 0)
+    refresh.on_batch(early, 0)  # the same micro-batch delivered again
+    refresh.on_batch(late, 1)
+    assert_same_rows(refresh.forecast.read().toPandas(), q.forecast_native(spark, folder).toPandas())
