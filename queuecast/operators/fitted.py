@@ -56,8 +56,13 @@ def holt_winters(y, days, orders, fdays, forders):
 
 
 def sarimax(y, days, orders, fdays, forders):
-    """Seasonal ARIMA (0,1,1)(0,1,1)_7 with the orders regressor, raw or log by inner validation."""
-    fit = _with_driver(lambda v, h, xt, xf: kernels.sarima(v, h, xt, xf), y, orders, forders)
+    """Seasonal ARIMA (0,1,1)(0,1,1)_7 with the orders regressor, raw or log by inner validation.
+
+    The inner validation fits use the parameter grid alone; the final fit is refined.
+    """
+    fit = _with_driver(
+        lambda v, h, xt, xf: kernels.sarima(v, h, xt, xf, refine=len(v) == len(y)), y, orders, forders
+    )
     return kernels.auto_log(fit, y, len(fdays))
 
 

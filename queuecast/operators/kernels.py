@@ -219,11 +219,11 @@ def _ma_residuals(w: np.ndarray, th: np.ndarray, sth: np.ndarray, m: int) -> np.
 
 
 def sarima(y: np.ndarray, steps: int, x: np.ndarray | None = None, x_future: np.ndarray | None = None,
-           m: int = SEASON) -> np.ndarray:
+           m: int = SEASON, refine: bool = True) -> np.ndarray:
     """ARIMA (0,1,1)(0,1,1)_m with an optional regressor, by conditional sum of squares.
 
     The regressor coefficient is solved in closed form for each MA pair; the MA pair is
-    searched on a grid kept inside the invertible region, then refined.
+    searched on a grid kept inside the invertible region, then (with ``refine``) refined.
     """
     y = np.asarray(y, float)
     n = len(y)
@@ -252,7 +252,7 @@ def sarima(y: np.ndarray, steps: int, x: np.ndarray | None = None, x_future: np.
     sse, _, _ = score(th, sth)
     i = np.argmin(sse)
     bt, bs, step = th[i], sth[i], 0.1
-    for _ in range(4):
+    for _ in range(4 if refine else 0):
         off = np.array([-step, 0.0, step])
         ct, cs = (a.ravel() for a in np.meshgrid(bt + off, bs + off, indexing="ij"))
         ct, cs = np.clip(ct, -0.99, 0.99), np.clip(cs, -0.99, 0.99)
