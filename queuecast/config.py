@@ -23,20 +23,6 @@ ALL_MODELS = (
 )
 ENSEMBLE = "ensemble"
 
-# Display labels of the models, as shown in reports.
-MODEL_LABELS = {
-    "seasonal_naive": "Seasonal Naive",
-    "snaive_drift": "Seasonal Naive + Drift",
-    "moving_avg_dow": "Moving Avg (by weekday)",
-    "holt_winters": "Holt-Winters (ETS)",
-    "sarimax": "SARIMA",
-    "theta": "Theta",
-    "linreg_calendar": "Linear Regression",
-    "gbr_calendar": "Gradient Boosting",
-    "prophet": "Prophet",
-    "ensemble": "Ensemble",
-}
-
 TOTAL = "total"
 
 
