@@ -167,3 +167,10 @@ def test_close_removes_only_the_runs_own_folder(spark, folder):
 
     TableStore(spark, kept).remove()
     assert os.path.isdir(kept)
+
+
+def test_pivot_wide_columns_follow_display_order(spark, folder):
+    grid = q.pivot_wide(spark, folder)
+    ranks = q.rank_segments(spark, folder).orderBy("rank").toPandas()["segment"].tolist()
+    assert grid.columns == ["date"] + ranks
+    assert grid.count() == 90
