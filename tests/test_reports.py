@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -174,3 +175,24 @@ def test_pivot_wide_columns_follow_display_order(spark, folder):
     ranks = q.rank_segments(spark, folder).orderBy("rank").toPandas()["segment"].tolist()
     assert grid.columns == ["date"] + ranks
     assert grid.count() == 90
+
+
+def test_segment_summary_matches_its_parts(spark, folder, run):
+    got = run.segment_summary.toPandas().set_index("segment")
+    panel = run.panel.toPandas()
+    audit = run.audit.toPandas()
+    fc = run.forecast.toPandas()
+    sel = run.selection.toPandas().set_index("segment")
+
+    def half_even(v, d=0):
+        return float(np.round(np.round(v * 10**d, 6)) / 10**d)
+
+    for seg, row in got.iterrows():
+        assert row["avg_daily_history"] == half_even(panel[panel["segment"] == seg]["value"].dropna().mean(), 1)
+        a = audit[audit["segment"] == seg]
+        assert row["outliers_normalized"] == int(a["stat_outlier"].sum())
+        assert row["april_days_capped"] == int(a["april_capped"].sum())
+        assert row["forecast_mean_daily"] == half_even(fc[fc["segment"] == seg]["forecast"].mean())
+        assert row["test_winner"] == sel.loc[seg, "test_winner"]
+        assert row["forecast_model"] == sel.loc[seg, "forecast_model"]
+        assert list(row["ensemble_members"]) == list(sel.loc[seg, "members"])
