@@ -196,3 +196,17 @@ def test_segment_summary_matches_its_parts(spark, folder, run):
         assert row["test_winner"] == sel.loc[seg, "test_winner"]
         assert row["forecast_model"] == sel.loc[seg, "forecast_model"]
         assert list(row["ensemble_members"]) == list(sel.loc[seg, "members"])
+
+
+def test_run_summary_and_forecast_detail(spark, folder, run):
+    s = q.run_summary(spark, folder).first()
+    panel = run.panel.toPandas()
+    assert (s["history_start"], s["history_end"]) == (panel["date"].min(), panel["date"].max())
+    assert s["history_days"] == (s["history_end"] - s["history_start"]).days + 1
+    assert s["segments"] == panel["segment"].nunique() and s["horizon_days"] == 90
+    events = q.parse_event_calendar(spark, folder).orderBy("event_id").toPandas()
+    assert [e["name"] for e in s["events"]] == events["name"].tolist()
+    detail = q.forecast_detail(spark, folder).toPandas()
+    ranks = q.rank_segments(spark, folder).toPandas().set_index("segment")["rank"]
+    assert (detail["segment_rank"] == detail["segment"].map(ranks)).all()
+    assert len(detail) == run.forecast.count()
