@@ -210,3 +210,18 @@ def test_run_summary_and_forecast_detail(spark, folder, run):
     ranks = q.rank_segments(spark, folder).toPandas().set_index("segment")["rank"]
     assert (detail["segment_rank"] == detail["segment"].map(ranks)).all()
     assert len(detail) == run.forecast.count()
+
+
+def test_wape_matrix_definition(run):
+    t = run.accuracy_table.toPandas()
+    m = reports.wape_matrix(run.accuracy_table).toPandas().set_index(["segment", "model"])
+    for seg, g in t.groupby("segment"):
+        w = g.set_index("model")["wape_pct"]
+        lo, hi = w.min(), w.max()
+        for model, v in w.items():
+            row = m.loc[(seg, model)]
+            if pd.isna(v):
+                assert pd.isna(row["heat"]) and not row["is_min"]
+            else:
+                assert row["is_min"] == (v == lo)
+                assert row["heat"] == pytest.approx(0.0 if hi == lo else (v - lo) / (hi - lo))
