@@ -225,3 +225,17 @@ def test_wape_matrix_definition(run):
             else:
                 assert row["is_min"] == (v == lo)
                 assert row["heat"] == pytest.approx(0.0 if hi == lo else (v - lo) / (hi - lo))
+
+
+def test_model_wins_and_positions_definition(run):
+    order = list(run.models) + ["ensemble"]
+    sel = run.selection.toPandas()
+    counts = sel[sel["segment"] != "total"]["test_winner"].value_counts()
+    want = sorted(((m, int(counts.get(m, 0))) for m in order), key=lambda p: (-p[1], order.index(p[0])))
+    got = reports.model_wins(run.selection, run.models).toPandas().sort_values("position")
+    assert list(zip(got["model"], got["wins"])) == want
+    t = run.accuracy_table.toPandas()
+    for _, g in t.groupby("segment"):
+        exp = sorted(g.itertuples(), key=lambda r: (pd.isna(r.wape_pct), r.wape_pct if not pd.isna(r.wape_pct) else 0,
+                                                    order.index(r.model)))
+        assert [r.model for r in exp] == g.sort_values("position")["model"].tolist()
