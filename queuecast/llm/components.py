@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from queuecast.storage import TableStore
 
+LEADERS = 16  # nodes of a bucket that all its others are compared with
+
 
 def _with_least(edges: DataFrame) -> DataFrame:
     """Each edge (u, v) with the least neighbour of u. Joined, not windowed: a hub's rows may be split."""
@@ -59,37 +61,42 @@ def connected_components(edges: DataFrame, store: TableStore, name: str) -> Data
 
 
 def components_in_buckets(
-    members: DataFrame, similar: Callable[[DataFrame], DataFrame], store: TableStore, name: str
+    members: DataFrame,
+    traits: DataFrame,
+    alike: Callable[[Column, Column], Column],
+    store: TableStore,
+    name: str,
+    verify: Callable[[DataFrame], DataFrame] = lambda pairs: pairs,
 ) -> DataFrame:
     """Components of nodes that share a bucket and are similar: (node, component), linked nodes only.
 
-    ``members`` has (bucket, node). ``similar`` gets distinct pairs (a, b) with a < b and
-    returns those that hold. Comparing all pairs of a bucket would cost the square of a
-    large group, so each node is first compared with its bucket's least node. Pairs that
-    then still lie in different components are compared too: no link between two
-    components is lost, and a bucket that is one component already costs nothing more.
+    ``members`` has (bucket, node) and ``traits`` has (node, trait). Nodes link if ``alike``
+    holds for their traits and ``verify`` keeps the pair (a, b), a < b, which may repeat.
+    Comparing all pairs of a bucket would cost the square of a large group, so each node is
+    first compared with up to LEADERS others of its bucket. Only pairs that then still lie in different
+    components are compared too: no link between two components is lost, and a bucket that is
+    one component already costs nothing more.
     """
     spread = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-    shared = store.write(
-        members.join(spread.where("low < high"), "bucket").select("bucket", "node", "low"), f"{name}_shared"
-    )
-    to_least = shared.where("node <> low").select(F.col("low").alias("a"), F.col("node").alias("b")).distinct()
-    links = store.write(similar(to_least), f"{name}_links")
+    shared = members.join(spread.where("low < high").select("bucket"), "bucket").join(traits, "node")
+    shared = store.write(shared, f"{name}_shared")
+    leaders = shared.groupBy("bucket", F.pmod("node", F.lit(LEADERS))).agg(F.min(F.struct("node", "trait")).alias("leader"))
+    led = shared.join(leaders.select("bucket", "leader"), "bucket").where(
+        (F.col("node") != F.col("leader.node")) & alike(F.col("trait"), F.col("leader.trait")))
+    led = led.select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b"))
+    links = store.write(verify(led), f"{name}_links")
     first = connected_components(links, store, f"{name}_first")
 
-    labelled = shared.join(first, "node", "left").select(
-        "bucket", "node", F.coalesce("component", "node").alias("component")
-    )
+    labelled = shared.join(first, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    rest = store.write(
-        labelled.join(mixed.where("low < high").select("bucket"), "bucket").distinct(), f"{name}_rest"
-    )
-    left, right = rest.alias("l"), rest.alias("r")
-    across = (
-        left.join(right, (F.col("l.bucket") == F.col("r.bucket")) & (F.col("l.component") < F.col("r.component")))
-        .select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b"))
+    rest = store.write(labelled.join(mixed.where("low < high").select("bucket"), "bucket"), f"{name}_rest")
+    l, r = rest.alias("l"), rest.alias("r")
+    across = l.join(r, (F.col("l.bucket") == F.col("r.bucket")) & (F.col("l.component") < F.col("r.component"))
+                    & alike(F.col("l.trait"), F.col("r.trait")))
+    more = store.write(
+        verify(across.select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b"))),
+        f"{name}_more",
     )
-    more = store.write(similar(across), f"{name}_more")
     if more.isEmpty():
         return first
-    return connected_components(links.select("a", "b").union(more.select("a", "b")), store, f"{name}_last")
+    return connected_components(links.union(more), store, f"{name}_last")

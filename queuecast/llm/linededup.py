@@ -1,9 +1,10 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
 A line is the set of its character shingles: SHINGLE characters from each word start. Its
-MinHash signature is the SKETCH smallest shingle hashes, and every pair of them is a band, so
-lines with a Jaccard similarity of 0.8 share a band 97 times in 100. Lines that share a band
-are compared exactly. Components of similar lines keep their first line.
+MinHash signature is the SKETCH smallest shingle hashes, and every pair of the first BANDED is
+a band, so lines with a Jaccard similarity of 0.8 share a band 97 times in 100. Lines that share
+a band and most of their signatures are compared exactly. Components of similar lines keep
+their first line.
 """
 
 from itertools import combinations
@@ -16,7 +17,9 @@ from queuecast.storage import TableStore
 
 SIMILARITY = 0.8
 SHINGLE = 12
-SKETCH = 4
+SKETCH = 16
+BANDED = 4
+ALIKE = 0.56  # share of the signature that lines must have in common; at similarity 0.8 99 in 100 pairs do
 SMALL = 300_000  # rows of two longs that may be broadcast once they have been counted
 #: Shingles start at the line's start and after any character but a-z; word starts, and most characters of other scripts.
 _SHINGLES = rf"(?<![a-z])(?=(\S.{{0,{SHINGLE - 1}}}))"
@@ -32,10 +35,16 @@ def shingle_hashes(line: Column) -> Column:
     return F.array_distinct(F.transform(shingles, lambda s: F.xxhash64(s)))
 
 
+def signature(line: Column) -> Column:
+    """The smallest 32-bit hashes of a normalised line's shingles."""
+    shingles = F.regexp_extract_all(line, F.lit(_SHINGLES), F.lit(1))
+    return F.slice(F.array_sort(F.array_distinct(F.transform(shingles, lambda s: F.hash(s)))), 1, SKETCH)
+
+
 def _bands(sketch: Column) -> Column:
     """A key for each pair of the smallest hashes; a line with one shingle has one key."""
-    pairs = [F.when(F.size(sketch) > j, F.xxhash64(sketch[i], sketch[j])) for i, j in combinations(range(SKETCH), 2)]
-    return F.array_compact(F.array(F.when(F.size(sketch) == 1, sketch[0]), *pairs))
+    pairs = [F.when(F.size(sketch) > j, F.xxhash64(sketch[i], sketch[j])) for i, j in combinations(range(BANDED), 2)]
+    return F.array_compact(F.array(F.when(F.size(sketch) == 1, F.xxhash64(sketch[0])), *pairs))
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -54,7 +63,7 @@ def _checked_broadcast(df: DataFrame) -> DataFrame:
 def similar_lines(docs: DataFrame, store: TableStore, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
     """Every different line with its first place and count, and (node, component) of the similar ones."""
     lines = _lines(docs, id_col, text_col)
-    sketched = lines.withColumn("sketch", F.slice(F.array_sort(shingle_hashes(F.col("line"))), 1, SKETCH))
+    sketched = lines.withColumn("sketch", signature(F.col("line")))
     distinct = store.write(
         sketched.groupBy("node").agg(
             F.min(F.struct("id", "version", "pos")).alias("first"), F.count("*").alias("n"),
@@ -78,7 +87,12 @@ def similar_lines(docs: DataFrame, store: TableStore, id_col: str, text_col: str
         return both.where(shared >= SIMILARITY * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
     compared: list[DataFrame] = []
-    return distinct, components_in_buckets(members, similar, store, "lines")
+    traits = distinct.select("node", F.col("sketch").alias("trait"))
+    return distinct, components_in_buckets(members, traits, _alike, store, "lines", similar)
+
+
+def _alike(x: Column, y: Column) -> Column:
+    return F.size(F.array_intersect(x, y)) >= ALIKE * F.greatest(F.size(x), F.size(y))
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

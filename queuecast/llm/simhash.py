@@ -136,8 +136,10 @@ def simhash_groups(
         F.xxhash64(F.lit(i), F.col("node").bitwiseAND(F.lit(_signed(mask & ~off)))) for i, (mask, off) in enumerate(keys)
     ])
     members = nodes.select(F.explode(buckets).alias("bucket"), "node")
-    close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    linked = components_in_buckets(members, lambda pairs: pairs.where(close), store, "simhash")
+    linked = components_in_buckets(
+        members, nodes.select("node", F.col("node").alias("trait")),
+        lambda x, y: F.bit_count(x.bitwiseXOR(y)) <= max_bits, store, "simhash",
+    )
     named = nodes.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = named.groupBy("component").agg(F.min("least").alias("component_id"))
     named = store.write(named.join(names, "component").select("node", "component_id"), "named")
