@@ -12,8 +12,8 @@ from queuecast.config import DEFAULT_CHANNEL_CODES
 # A decimal number: optional sign, digits with an optional point and fraction (or a
 # fraction alone), optional exponent. Thousands separators and words do not match.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T].*)?$"
-US_DAY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?$"
+US_DAY_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 
 
 def _col(c: Column | str) -> Column:
@@ -41,7 +41,7 @@ def day_from_text(c: Column | str, what: str = "call_date") -> Column:
     head = F.substring(text, 1, 10)
     # Shape YYYY-MM-DD checked cheaply; the cast then validates digits and ranges.
     shaped = (F.length(head) == 10) & (F.substring(head, 5, 1) == "-") & (F.substring(head, 8, 1) == "-")
-    day = F.when(shaped & head.rlike("^[0-9]"), head.try_cast("date"))
+    day = F.when(shaped & head.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), head.try_cast("date"))
     return F.when(
         day.isNull(),
         F.raise_error(F.concat(F.lit(f"{what} does not start with a valid date: "), F.coalesce(text, F.lit("NULL")))),
@@ -50,10 +50,10 @@ def day_from_text(c: Column | str, what: str = "call_date") -> Column:
 
 def event_day(c: Column | str) -> Column:
     """An ISO day, optionally followed by a time after a space or ``T``, or ``MM/DD/YYYY``; else NULL."""
-    t = strip_ws(c)
+    t = _col(c)
     return (
         F.when(t.rlike(ISO_DAY_PATTERN), F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
-        .when(t.rlike(US_DAY_PATTERN), F.try_to_date(t, "M/d/yyyy"))
+        .when(t.rlike(US_DAY_PATTERN), F.try_to_date(t, "MM/dd/yyyy"))
     )
 
 

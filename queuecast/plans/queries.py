@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuecast.functions import header_segment_code
+from queuecast.config import ForecastConfig
 from queuecast.operators import cleaning, driver, native_models, panel, reports
 from queuecast.plans.run import ForecastRun
 from queuecast.sources import InputTables, actuals, uploads
@@ -189,12 +190,15 @@ def clean_history_thin(spark: SparkSession, path: str) -> DataFrame:
 
 
 # ---- native models and the back-test -------------------------------------------------
+#: Weekday means and the regression also serve series shorter than a week; only a back-test needs one.
+ANY_LENGTH = ForecastConfig(min_train_days=1)
+
+
 def _forward(run: ForecastRun, model: str) -> DataFrame:
     train = run.clean.select("segment", "date", F.col("clean").alias("y"))
     fn = {
         "seasonal_naive": native_models.seasonal_naive,
         "snaive_drift": native_models.snaive_drift,
-        "moving_avg_dow": native_models.moving_avg_dow,
     }[model]
     return fn(train, run.config.horizon, run.config)
 
@@ -211,12 +215,14 @@ def snaive_drift(spark: SparkSession, path: str) -> DataFrame:
 
 def moving_avg_dow(spark: SparkSession, path: str) -> DataFrame:
     """90-day forecast from the mean of the last four same-weekday values."""
-    return _forward(_run(spark, path), "moving_avg_dow")
+    run = _run(spark, path)
+    train = run.clean.select("segment", "date", F.col("clean").alias("y"))
+    return native_models.moving_avg_dow(train, run.config.horizon, ANY_LENGTH)
 
 
 def linreg_calendar(spark: SparkSession, path: str) -> DataFrame:
     """90-day least-squares forecast on weekday, trend and orders features."""
-    run = _run(spark, path)
+    run = ForecastRun(spark, path, ANY_LENGTH)
     return run.forward_predictions(("linreg_calendar",))
 
 

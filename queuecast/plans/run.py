@@ -361,7 +361,8 @@ class ForecastRun:
         folder per series (``segment=<code>``), so the segment comes back from the path.
         Summaries are JSON lines, one per series. Every write replaces the previous run's files.
         """
-        out = (out_dir or publish_dir(self.spark, self.inputs.path)).rstrip("/")
+        kind = "-".join((self.cleaning_mode, *self.models))
+        out = (out_dir or publish_dir(self.spark, self.inputs.path, kind)).rstrip("/")
         self.panel.write.mode("overwrite").parquet(f"{out}/daily_history")
         per_series = [("cleaning", cleaning.rounded_audit(self.audit)), ("forecast", self.forecast)]
         for name, df in per_series:
@@ -377,12 +378,12 @@ FORECAST_FILE_SCHEMA = (
 )
 
 
-def publish_dir(spark: SparkSession, input_path: str) -> str:
-    """The folder a run over ``input_path`` publishes to, under the session's checkpoint folder."""
+def publish_dir(spark: SparkSession, input_path: str, kind: str) -> str:
+    """Where runs of one kind (cleaning and models) over ``input_path`` publish, under the checkpoint folder."""
     from queuecast.storage import storage_root
 
     tag = re.sub(r"[^A-Za-z0-9._-]+", "_", input_path.strip("/"))
-    return f"{storage_root(spark)}/published/{tag}"
+    return f"{storage_root(spark)}/published/{tag}/{kind}"
 
 
 def read_forecast_files(spark: SparkSession, folder: str) -> DataFrame:
