@@ -91,26 +91,27 @@ def stream_daily_volume(spark: SparkSession, path: str, max_files: int | None =
 def merge_actuals_into_panel(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """The stored panel of the feeds, with keyed actuals merged in as they arrive.
 
-    Version 0 is the panel of the feeds alone; every micro-batch of entries is merged
-    as its own version, so the final panel equals the batch panel with all entries.
+    Every run first takes in the feeds' present sums, then merges each micro-batch of entries
+    as a version of its own, so the final panel equals the batch panel with all entries. An
+    entry merged again after a failure changes nothing.
     """
     base = job_dir(spark, "panel_merge", path)
     store = PanelStore(spark, f"{base}/store")
-    store.initialize(panel_ops.daily_volume(InputTables(spark, path).feeds))
+    store.update_feeds(panel_ops.daily_volume(InputTables(spark, path).feeds))
     entries = read_stream(spark, path, "actual_entries", max_files)
-    _run_stream(entries, lambda df, bid: store.merge(df, bid + 1), f"{base}/checkpoint")
+    _run_stream(entries, lambda df, _: store.merge(df, store.next_version()), f"{base}/checkpoint")
     return store.read_panel()
 
 
 # ---- rolling refresh ------------------------------------------------------------------
 class RollingRefresh:
-    """Appends each micro-batch of keyed entries to a log and rewrites the forecast.
+    """Takes in new feed files and keyed entries, then rewrites the forecast.
 
-    The log keeps one folder per batch id, written with overwrite, so a replayed batch
-    replaces itself. Newly landed feed files are first folded into the stored daily
-    volume by :func:`stream_daily_volume`, so no batch rescans the raw feeds. After each
-    batch the forecast is recomputed from the daily volume and the whole log (a new day
-    moves every series' origin) and stored as a new version.
+    The log keeps one folder per micro-batch, written with overwrite, so a replayed batch
+    replaces itself. New feed files are folded into the stored daily volume by
+    :func:`stream_daily_volume`, so the raw feeds are not scanned again. The forecast is made
+    once at the end of a run, from everything that has landed: a new day moves every series'
+    origin, so a forecast per micro-batch would only be thrown away.
     """
 
     def __init__(self, spark: SparkSession, path: str, job: str, run_options: dict):
@@ -120,29 +121,22 @@ class RollingRefresh:
         self.log = f"{self.base}/actuals_log"
         self.forecast = VersionedTable(spark, f"{self.base}/forecast", FORECAST_SCHEMA)
         self.run_options = run_options
-        self.volume = None
 
-    def entries_through(self, batch_id: int) -> DataFrame:
-        log = self.spark.read.schema(ENTRY_SCHEMA + ", batch long").parquet(self.log)
-        return log.filter(F.col("batch") <= batch_id).drop("batch")
+    def append(self, batch: DataFrame, batch_id: int) -> None:
+        columns = [c.split(" ")[0] for c in ENTRY_SCHEMA.split(", ")]
+        batch.select(*columns).write.mode("overwrite").parquet(f"{self.log}/batch={batch_id}")
 
-    def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        (batch.select(*[c.split(" ")[0] for c in ENTRY_SCHEMA.split(", ")])
-         .write.mode("overwrite").parquet(f"{self.log}/batch={batch_id}"))
-        run = ForecastRun(
-            self.spark, self.path, entries=self.entries_through(batch_id), volume=self.volume, **self.run_options
-        )
-        self.forecast.write(run.forecast, batch_id + 1)
+    def entries(self) -> DataFrame:
+        if not is_dir(self.spark, self.log):
+            return self.spark.createDataFrame([], ENTRY_SCHEMA)
+        return self.spark.read.schema(ENTRY_SCHEMA + ", batch long").parquet(self.log).drop("batch")
 
     def run(self, max_files: int | None = None) -> DataFrame:
-        self.volume = stream_daily_volume(self.spark, self.path, max_files)
-        entries = read_stream(self.spark, self.path, "actual_entries", max_files)
-        _run_stream(entries, self.on_batch, f"{self.base}/checkpoint")
-        if self.forecast.latest() is None:
-            # No entry has landed yet: the forecast of the feeds alone.
-            empty = self.spark.createDataFrame([], ENTRY_SCHEMA)
-            run = ForecastRun(self.spark, self.path, entries=empty, volume=self.volume, **self.run_options)
-            self.forecast.write(run.forecast, 0)
+        volume = stream_daily_volume(self.spark, self.path, max_files)
+        _run_stream(read_stream(self.spark, self.path, "actual_entries", max_files), self.append, f"{self.base}/checkpoint")
+        run = ForecastRun(self.spark, self.path, entries=self.entries(), volume=volume, **self.run_options)
+        self.forecast.write(run.forecast, max([-1, *self.forecast.versions()]) + 1)
+        run.store.remove()
         return self.forecast.read()
 
 

@@ -39,16 +39,19 @@ class PanelStore:
         cands = [v for v in both if below is None or v < below]
         return max(cands) if cands else None
 
-    def initialize(self, feed_volume: DataFrame) -> None:
-        """Version 0: the panel of the feeds alone (no keyed actuals)."""
-        if self.latest() is not None:
-            return
-        obs = feed_volume.select(
-            "segment", "date", F.col("volume").alias("feed_value"),
-            F.lit(None).cast("double").alias("entry_value"), F.lit(None).cast("long").alias("entry_seq"),
-        )
-        obs = self.observed.write(obs, 0)
-        self.panel.write(dense_panel(obs), 0)
+    def next_version(self) -> int:
+        """One above every version written, complete or not."""
+        return max([-1, *self.observed.versions(), *self.panel.versions()]) + 1
+
+    def update_feeds(self, feed_volume: DataFrame) -> None:
+        """A new version with the feeds' present sums; keyed actuals that were merged stay."""
+        version, keyed = self.next_version(), self.latest()
+        feeds = feed_volume.select("segment", "date", F.col("volume").alias("feed_value"))
+        entries = self.observed.read(keyed).where("entry_seq IS NOT NULL").drop("feed_value") if keyed is not None else (
+            self.observed.spark.createDataFrame([], OBSERVED_SCHEMA).drop("feed_value"))
+        obs = feeds.join(entries, ["segment", "date"], "full_outer").select(
+            "segment", "date", "feed_value", "entry_value", "entry_seq")
+        self.panel.write(dense_panel(self.observed.write(obs, version)), version)
 
     def read_panel(self) -> DataFrame:
         return self.panel.read(self.latest())
@@ -57,7 +60,7 @@ class PanelStore:
         """Merge a batch of entries as ``version`` (built from the newest version below it)."""
         prev = self.latest(below=version)
         if prev is None:
-            raise RuntimeError("the panel store has not been initialized")
+            raise RuntimeError("the panel store has no feeds yet")
         prev_obs = self.observed.read(prev)
         prev_panel = self.panel.read(prev)
         upd = latest_entries(entries).select(

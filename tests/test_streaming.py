@@ -37,13 +37,15 @@ def test_panel_merge_in_any_batch_order_with_replays(spark, folder):
     rng = np.random.default_rng(7)
     parts = np.array_split(np.array(ids)[rng.permutation(len(ids))], 3)
     store = PanelStore(spark, tempfile.mkdtemp(prefix="panel-store-"))
-    store.initialize(panel_ops.daily_volume(InputTables(spark, folder).feeds))
+    feeds = InputTables(spark, folder).feeds
+    store.update_feeds(panel_ops.daily_volume(feeds.filter("call_date < '2026-03'")))  # later files are still to come
     batches = [entries.filter(F.col("entry_id").isin([int(i) for i in p])) for p in parts]
     store.merge(batches[2], 1)
     store.merge(batches[0], 2)
     store.merge(batches[0], 2)  # a replayed batch rewrites its own version
-    store.merge(batches[1], 3)
-    store.merge(batches[2], 4)  # the same entries again change nothing
+    store.update_feeds(panel_ops.daily_volume(feeds))
+    store.merge(batches[1], store.next_version())
+    store.merge(batches[2], store.next_version())  # the same entries again change nothing
     want = q.build_daily_panel(spark, folder).toPandas()
     assert_same_rows(store.read_panel().toPandas(), want)
 
@@ -60,13 +62,10 @@ def test_rolling_refresh_native_equals_batch_forecast(spark, folder):
 
 def test_rolling_refresh_is_idempotent_under_replayed_batches(spark, folder):
     refresh = jobs.RollingRefresh(spark, folder, f"refresh-replay-{tempfile.mkdtemp(prefix='r').split('/')[-1]}", {})
-    refresh.volume = jobs.stream_daily_volume(spark, folder)
     entries = InputTables(spark, folder).actual_entries
-    # Two batches as they land: entries keyed up to the median keying time, then the rest.
-    cut = entries.agg(F.expr("percentile(unix_timestamp(keyed_at), 0.5)")).first()[0]
-    early = entries.filter(F.unix_timestamp("keyed_at") <= cut)
-    late = entries.filter(F.unix_timestamp("keyed_at") > cut)
-    refresh.on_batch(early, 0)
-    refresh.on_batch(early, 0)  # the same micro-batch delivered again
-    refresh.on_batch(late, 1)
-    assert_same_rows(refresh.forecast.read().toPandas(), q.forecast_native(spark, folder).toPandas())
+    half = F.pmod("entry_id", F.lit(2)) == 0
+    refresh.append(entries.filter(half), 0)
+    refresh.append(entries.filter(half), 0)  # the same micro-batch delivered again
+    refresh.append(entries.filter(~half), 1)
+    kept = [r.entry_id for r in refresh.entries().collect()]
+    assert sorted(kept) == sorted(r.entry_id for r in entries.collect())
