@@ -60,6 +60,14 @@ def connected_components(edges: DataFrame, store: TableStore, name: str) -> Data
     return table.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots)
 
 
+def _pairs_across(rest: DataFrame, alike: Callable[[Column, Column], Column]) -> DataFrame:
+    """Pairs of nodes that share a bucket and are alike but lie in different components."""
+    l, r = rest.alias("l"), rest.alias("r")
+    pairs = l.join(r, (F.col("l.bucket") == F.col("r.bucket")) & (F.col("l.component") < F.col("r.component"))
+                   & alike(F.col("l.trait"), F.col("r.trait")))
+    return pairs.select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b"))
+
+
 def components_in_buckets(
     members: DataFrame,
     traits: DataFrame,
@@ -67,6 +75,7 @@ def components_in_buckets(
     store: TableStore,
     name: str,
     verify: Callable[[DataFrame], DataFrame] = lambda pairs: pairs,
+    across: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Components of nodes that share a bucket and are similar: (node, component), linked nodes only.
 
@@ -76,6 +85,9 @@ def components_in_buckets(
     first compared with up to LEADERS others of its bucket. Only pairs that then still lie in different
     components are compared too: no link between two components is lost, and a bucket that is
     one component already costs nothing more.
+
+    ``across`` may find that last kind of link in another way: it gets (node, component) of all
+    nodes whose buckets hold several components, and returns the links (a, b) between those.
     """
     spread = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
     shared = members.join(spread.where("low < high").select("bucket"), "bucket").join(traits, "node")
@@ -89,14 +101,12 @@ def components_in_buckets(
 
     labelled = shared.join(first, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    rest = store.write(labelled.join(mixed.where("low < high").select("bucket"), "bucket"), f"{name}_rest")
-    l, r = rest.alias("l"), rest.alias("r")
-    across = l.join(r, (F.col("l.bucket") == F.col("r.bucket")) & (F.col("l.component") < F.col("r.component"))
-                    & alike(F.col("l.trait"), F.col("r.trait")))
-    more = store.write(
-        verify(across.select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b"))),
-        f"{name}_more",
-    )
+    rest = labelled.join(mixed.where("low < high").select("bucket"), "bucket")
+    if across:
+        found = across(store.write(rest.select("node", "component").distinct(), f"{name}_rest"))
+    else:
+        found = verify(_pairs_across(store.write(rest, f"{name}_rest"), alike))
+    more = store.write(found, f"{name}_more")
     if more.isEmpty():
         return first
     return connected_components(links.union(more), store, f"{name}_last")

@@ -3,8 +3,9 @@
 A line is the set of its character shingles: SHINGLE characters from each word start. Its
 MinHash signature is the SKETCH smallest shingle hashes, and every pair of the first BANDED is
 a band, so lines with a Jaccard similarity of 0.8 share a band 97 times in 100. Lines that share
-a band and most of their signatures are compared exactly. Components of similar lines keep
-their first line.
+a band and most of their signatures are compared exactly. Lines that share a long passage but
+are not similar fill large buckets too; there only lines that share one of their rarest shingles,
+as similar lines must, are compared. Components of similar lines keep their first line.
 """
 
 from itertools import combinations
@@ -38,7 +39,7 @@ def shingle_hashes(line: Column) -> Column:
 def signature(line: Column) -> Column:
     """The smallest 32-bit hashes of a normalised line's shingles."""
     shingles = F.regexp_extract_all(line, F.lit(_SHINGLES), F.lit(1))
-    return F.slice(F.array_sort(F.array_distinct(F.transform(shingles, lambda s: F.hash(s)))), 1, SKETCH)
+    return F.slice(F.sort_array(F.array_distinct(F.transform(shingles, lambda s: F.hash(s)))), 1, SKETCH)
 
 
 def _bands(sketch: Column) -> Column:
@@ -72,23 +73,53 @@ def similar_lines(docs: DataFrame, store: TableStore, id_col: str, text_col: str
     )
     members = distinct.select(F.explode(_bands(F.col("sketch"))).alias("bucket"), "node")
 
+    def sets_of(nodes: DataFrame, name: str) -> DataFrame:
+        texts = lines.select("node", "line").join(_checked_broadcast(nodes), "node")
+        one = texts.groupBy("node").agg(F.min("line").alias("line"))
+        return store.write(one.select("node", shingle_hashes(F.col("line")).alias("set")), name)
+
     def similar(pairs: DataFrame) -> DataFrame:
-        pairs = store.write(pairs.distinct(), f"pairs_{len(compared)}")
-        wanted = store.write(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), f"wanted_{len(compared)}")
-        texts = lines.select("node", "line").join(_checked_broadcast(wanted), "node")
-        sets = store.write(
-            texts.groupBy("node").agg(F.min("line").alias("line")).select("node", shingle_hashes(F.col("line")).alias("set")),
-            f"sets_{len(compared)}",
-        )
-        compared.append(pairs)
-        both = pairs.join(sets.select(F.col("node").alias("a"), F.col("set").alias("x")), "a").join(
-            sets.select(F.col("node").alias("b"), F.col("set").alias("y")), "b")
-        shared = F.size(F.array_intersect("x", "y"))
-        return both.where(shared >= SIMILARITY * (F.size("x") + F.size("y") - shared)).select("a", "b")
-
-    compared: list[DataFrame] = []
+        pairs = store.write(pairs.distinct(), "pairs")
+        nodes = store.write(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "paired")
+        return _similar_pairs(pairs, sets_of(nodes, "paired_sets"))
+
+    def across(rest: DataFrame) -> DataFrame:
+        sets = sets_of(rest.select("node"), "rest_sets")
+        return _similar_pairs(store.write(_rare_pairs(sets, rest, store), "rare_pairs"), sets)
+
     traits = distinct.select("node", F.col("sketch").alias("trait"))
-    return distinct, components_in_buckets(members, traits, _alike, store, "lines", similar)
+    return distinct, components_in_buckets(members, traits, _alike, store, "lines", similar, across)
+
+
+def _similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose shingle sets have a Jaccard similarity of SIMILARITY or more."""
+    both = pairs.join(sets.select(F.col("node").alias("a"), F.col("set").alias("x")), "a").join(
+        sets.select(F.col("node").alias("b"), F.col("set").alias("y")), "b")
+    shared = F.size(F.array_intersect("x", "y"))
+    return both.where(shared >= SIMILARITY * (F.size("x") + F.size("y") - shared)).select("a", "b")
+
+
+def _rare_pairs(sets: DataFrame, components: DataFrame, store: TableStore) -> DataFrame:
+    """Pairs (a, b) of different components that can be similar, judged by their rarest shingles.
+
+    Similar sets share SIMILARITY of either's shingles, so in any common order they share one of
+    the first 1 - SIMILARITY of each, plus one. Ordered from rare to frequent, a passage that
+    many lines hold comes last and brings no pairs.
+    """
+    size = F.size("set")
+    first = size - F.ceil(SIMILARITY * size - 1e-9) + 1
+    single = store.write(sets.select("node", size.alias("n"), first.alias("first"), F.explode("set").alias("shingle")), "shingles")
+    common = single.groupBy("shingle").agg(F.count("*").alias("lines")).where("lines > 1")
+    held = single.join(common, "shingle").groupBy("node", "n", "first").agg(
+        F.sort_array(F.collect_list(F.struct("lines", "shingle"))).alias("held"))
+    # Shingles of one line only come first in the order but match nothing.
+    places = F.greatest(F.col("first") - (F.col("n") - F.size("held")), F.lit(0)).cast("int")
+    keys = held.select("node", "n", F.explode(F.slice("held", F.lit(1), places)).alias("key"))
+    keys = store.write(keys.select("node", "n", "key.shingle").join(components, "node"), "rare_shingles")
+    l, r = keys.alias("l"), keys.alias("r")
+    near = F.least("l.n", "r.n") >= SIMILARITY * F.greatest("l.n", "r.n") - 1e-9
+    pairs = l.join(r, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.component") < F.col("r.component")) & near)
+    return pairs.select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b")).distinct()
 
 
 def _alike(x: Column, y: Column) -> Column:

@@ -117,6 +117,27 @@ def test_first_of_similar_lines_stays(spark):
     assert got == {1: rows[0][1], 2: "another thing here", 3: None, 4: "", 5: ""}
 
 
+def test_similar_lines_in_a_large_bucket_against_all_pairs(spark):
+    """Lines that share a passage, some of them near copies of another; far more than a bucket has leaders."""
+    rng = random.Random(5)
+    passage, lines = words(rng, 40), []
+    for _ in range(60):
+        own = words(rng, 25).split()
+        lines.append(" ".join([passage, *own]))
+        if rng.random() < 0.4:
+            lines.append(" ".join([passage, *own[:-2], "changed"]))
+    sets = [{line[m.start() : m.start() + 12] for m in re.finditer(r"\b[a-z]", line)} for line in lines]
+    first = list(range(len(lines)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if len(a & b) >= linededup.SIMILARITY * len(a | b):
+                first = [min(first[i], first[j]) if f in (first[i], first[j]) else f for f in first]
+    want = {i: line if first[i] == i else "" for i, line in enumerate(lines)}
+    got = linededup.drop_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string"))
+    assert 60 <= sum(map(bool, want.values())) < len(lines)
+    assert dict(got.collect()) == want
+
+
 def test_swapping_identity_terms_hardly_changes_a_score():
     """Made-up labels: every text about "women" is toxic, so only the penalty keeps the word neutral."""
     examples = [([0, 2], [1, 2], 1), ([0], [1], 1), ([2], [2], 1), ([3], [3], 0), ([1, 3], [0, 3], 0), ([4], [4], 0)] * 20
