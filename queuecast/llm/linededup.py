@@ -114,10 +114,13 @@ def _rare_pairs(sets: DataFrame, components: DataFrame, store: TableStore) -> Da
         F.sort_array(F.collect_list(F.struct("lines", "shingle"))).alias("held"))
     # Shingles of one line only come first in the order but match nothing.
     places = F.greatest(F.col("first") - (F.col("n") - F.size("held")), F.lit(0)).cast("int")
-    keys = held.select("node", "n", F.explode(F.slice("held", F.lit(1), places)).alias("key"))
-    keys = store.write(keys.select("node", "n", "key.shingle").join(components, "node"), "rare_shingles")
+    keys = held.select("node", "n", F.size("held").alias("held"), F.posexplode(F.slice("held", F.lit(1), places)).alias("place", "key"))
+    keys = keys.select("node", "n", (F.col("held") - F.col("place")).alias("left"), "key.shingle")
+    keys = store.write(keys.join(components, "node"), "rare_shingles")
     l, r = keys.alias("l"), keys.alias("r")
-    near = F.least("l.n", "r.n") >= SIMILARITY * F.greatest("l.n", "r.n") - 1e-9
+    # The first shingle that two sets share leaves them at most the rest of the shorter one in common.
+    most = F.least("l.left", "r.left")
+    near = most >= SIMILARITY * (F.col("l.n") + F.col("r.n") - most) - 1e-9
     pairs = l.join(r, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.component") < F.col("r.component")) & near)
     return pairs.select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b")).distinct()
 
