@@ -39,6 +39,11 @@ def _known_codes(run: ForecastRun, headers: list[str]) -> set[str]:
     return hits | ({"TOTAL"} & set(codes))
 
 
+def melt_known(run: ForecastRun, wide: DataFrame) -> DataFrame:
+    """Long actual rows of a wide sheet, for the columns that name a segment of ``run``."""
+    return actuals.melt_wide_actuals(wide, _known_codes(run, wide.columns))
+
+
 # ---- raw feeds and the daily panel -------------------------------------------------
 def segment_codes(spark: SparkSession, path: str) -> DataFrame:
     """Every distinct raw (channel, country) spelling of both feeds and the segment it maps to."""
@@ -121,8 +126,7 @@ def extend_driver(spark: SparkSession, path: str) -> DataFrame:
 def melt_wide_actuals(spark: SparkSession, path: str) -> DataFrame:
     """The wide spreadsheet of actuals as long ``date, segment, contacts`` rows."""
     run = _run(spark, path)
-    wide = run.inputs.wide_actuals
-    return actuals.melt_wide_actuals(wide, _known_codes(run, wide.columns))
+    return melt_known(run, run.inputs.wide_actuals)
 
 
 def append_inputs(spark: SparkSession, path: str) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from queuecast.sources.workbooks import scan_exports
+
 # The only feed columns the pipeline reads; the scan prunes every other column.
 FEED_COLUMNS = ("call_date", "channel", "country", "contacts")
 FEED_TABLES = ("voice_feed", "digital_feed")
@@ -25,16 +28,26 @@ LOG_SCHEMAS = {
 
 
 class InputTables:
-    """The input tables in ``path``: ``<path>/<name>.parquet`` for each name."""
+    """The input tables in ``path``: ``<path>/<name>.parquet`` for each name.
+
+    ``tables`` replaces some of them by name, for example with stored logs. With ``exports``,
+    a folder of spreadsheet contact exports, the contact history comes from there.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(
+        self, spark: SparkSession, path: str, tables: Mapping[str, DataFrame] | None = None, exports: str | None = None
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.tables = tables or {}
+        self.exports = exports
 
     def table(self, name: str) -> DataFrame:
         """Table ``name``: ``<name>.parquet``, else ``<name>.csv``; an absent log is empty."""
         from queuecast.streaming.store import exists
 
+        if name in self.tables:
+            return self.tables[name]
         parquet, csv = f"{self.path}/{name}.parquet", f"{self.path}/{name}.csv"
         if exists(self.spark, parquet):
             return self.spark.read.parquet(parquet)
@@ -53,6 +66,8 @@ class InputTables:
     @cached_property
     def feeds(self) -> DataFrame:
         """Bag union of both raw feeds; repeats and late rows all kept."""
+        if self.exports:
+            return scan_exports(self.spark, self.exports)
         voice, digital = (self.feed(n) for n in FEED_TABLES)
         return voice.unionByName(digital)
 

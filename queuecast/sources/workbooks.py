@@ -2,10 +2,9 @@
 
 The files are listed and read by Spark (``binaryFile``), and each task parses its own
 workbooks with the standard library (a workbook is a zip of XML parts), emitting the
-named columns of the named sheets as text rows. Only those sheets are decompressed and
-only those columns are kept, so the scan prunes as a columnar reader would. One
-workbook is parsed by one task; workbooks are independent, so the scan spreads over as
-many tasks as there are files.
+named columns of the named sheets as text rows. Only those sheets are decompressed, only
+those columns are kept, and rows leave the task in batches. One workbook is parsed by one
+task; workbooks are independent, so the scan spreads over as many tasks as there are files.
 """
 
 from __future__ import annotations
@@ -13,11 +12,14 @@ from __future__ import annotations
 import io
 import re
 import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from datetime import datetime, timedelta
+from itertools import batched
 from xml.etree import ElementTree
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from queuecast.runtime import ship_package
 
@@ -27,6 +29,15 @@ _NS = {
     "rel": "http://schemas.openxmlformats.org/package/2006/relationships",
 }
 _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
+#: Number formats that every workbook knows without listing them, and that show a date or a time.
+_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
+#: Parts of a number format that are shown as they are, and colours or conditions in brackets.
+_LITERALS = re.compile(r'"[^"]*"|\\.|_.|\[[^\]]*\]')
+ROWS = 10_000  # rows of a sheet that a task holds at a time
+
+#: The sheets and columns of a contact export.
+EXPORT_SHEETS = ("Voice Export", "Email_Chat Export")
+EXPORT_COLUMNS = ("Call_Date", "Channel", "Country", "Contacts")
 
 
 def _column_index(letters: str) -> int:
@@ -55,44 +66,84 @@ def _sheet_parts(zf: zipfile.ZipFile) -> dict[str, str]:
     return out
 
 
-def _cell_text(c: ElementTree.Element, shared: list[str]) -> str | None:
-    kind = c.get("t")
-    if kind == "inlineStr":
-        return "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
-    v = c.find("m:v", _NS)
-    if v is None or v.text is None:
-        return None
-    if kind == "s":
-        return shared[int(v.text)]
-    return v.text
-
-
-def read_sheet(data: bytes, sheet: str, columns: Sequence[str]) -> list[tuple] | None:
-    """Rows of ``columns`` (text) from ``sheet`` of one workbook; None if the sheet is absent.
-
-    The first row holds the headers; a header missing from the sheet gives NULLs.
+def _date_styles(zf: zipfile.ZipFile) -> set[str]:
+    """The cell styles, by number, that show a date."""
+    if "xl/styles.xml" not in zf.namelist():
+        return set()
+    root = ElementTree.fromstring(zf.read("xl/styles.xml"))
+    dates = set(_DATE_FORMATS)
+    for f in root.findall("m:numFmts/m:numFmt", _NS):
+        if re.search("[ymdhs]", _LITERALS.sub("", f.get("formatCode", "")), re.IGNORECASE):
+            dates.add(int(f.get("numFmtId")))
+    styles = root.findall("m:cellXfs/m:xf", _NS)
+    return {str(i) for i, style in enumerate(styles) if int(style.get("numFmtId", 0)) in dates}
+
+
+def _day_text(days: float, since_1904: bool) -> str:
+    """A serial day number as ``YYYY-MM-DD``, with the time if it has one."""
+    # Day 60 of the 1900 system is a 29 February that never was.
+    start = datetime(1904, 1, 1) if since_1904 else datetime(1899, 12, 30 if days >= 60 else 31)
+    at = start + timedelta(seconds=round(days * 86400))
+    return at.date().isoformat() if at.time() == datetime.min.time() else at.isoformat(" ")
+
+
+def _cell_reader(zf: zipfile.ZipFile) -> Callable[[ElementTree.Element], str | None]:
+    """A function from a cell of this workbook to its text."""
+    shared, date_styles = _shared_strings(zf), _date_styles(zf)
+    settings = ElementTree.fromstring(zf.read("xl/workbook.xml")).find("m:workbookPr", _NS)
+    since_1904 = settings is not None and settings.get("date1904") in ("1", "true")
+
+    def text(c: ElementTree.Element) -> str | None:
+        kind = c.get("t", "n")
+        if kind == "inlineStr":
+            return "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
+        value = c.findtext("m:v", None, _NS)
+        if not value:
+            return None
+        if kind == "s":
+            return shared[int(value)]
+        if kind == "n" and c.get("s") in date_styles:
+            return _day_text(float(value), since_1904)
+        return value
+
+    return text
+
+
+def _sheet_rows(part: io.BufferedIOBase, text: Callable[[ElementTree.Element], str | None]) -> Iterator[dict[int, str | None]]:
+    """Column number -> text for each row of a sheet. A cell without a reference follows the one before it."""
+    row_tag, data_tag = (f"{{{_NS['m']}}}{tag}" for tag in ("row", "sheetData"))
+    data = None
+    for event, element in ElementTree.iterparse(part, ("start", "end")):
+        if event == "start" and element.tag == data_tag:
+            data = element
+        elif event == "end" and element.tag == row_tag:
+            cells, at = {}, -1
+            for c in element.findall("m:c", _NS):
+                reference = _CELL_REF.match(c.get("r", ""))
+                at = _column_index(reference.group(1)) if reference else at + 1
+                cells[at] = text(c)
+            yield cells
+            data.clear()
+
+
+def read_workbook(data: bytes, sheets: Sequence[str], columns: Sequence[str]) -> Iterator[tuple[str, tuple]]:
+    """``(sheet, values of columns)`` for the rows of ``sheets``, or of the first sheet if none is named.
+
+    The first row of a sheet holds the headers; a header that is missing gives NULLs. Dates
+    become ``YYYY-MM-DD`` text. Fails if the workbook holds none of ``sheets``.
     """
     with zipfile.ZipFile(io.BytesIO(data)) as zf:
-        parts = _sheet_parts(zf)
-        if sheet not in parts:
-            return None
-        shared = _shared_strings(zf)
-        root = ElementTree.fromstring(zf.read(parts[sheet]))
-    rows = []
-    header: dict[int, str] | None = None
-    for r in root.iter(f"{{{_NS['m']}}}row"):
-        cells = {}
-        for c in r.findall("m:c", _NS):
-            m = _CELL_REF.match(c.get("r", ""))
-            if m:
-                cells[_column_index(m.group(1))] = _cell_text(c, shared)
-        if header is None:
-            header = {i: (v or "").strip() for i, v in cells.items()}
-            where = {name: i for i, name in header.items()}
-            picks = [where.get(col) for col in columns]
-            continue
-        rows.append(tuple(cells.get(i) if i is not None else None for i in picks))
-    return rows
+        parts, text = _sheet_parts(zf), _cell_reader(zf)
+        found = [s for s in sheets or list(parts)[:1] if s in parts]
+        if not found:
+            raise ValueError(f"none of the sheets {list(sheets)}")
+        for sheet in found:
+            with zf.open(parts[sheet]) as part:
+                rows = _sheet_rows(part, text)
+                where = {(name or "").strip(): i for i, name in next(rows, {}).items()}
+                picks = [where.get(c) for c in columns]
+                for cells in rows:
+                    yield sheet, tuple(cells.get(i) for i in picks)
 
 
 def scan_workbooks(
@@ -100,8 +151,9 @@ def scan_workbooks(
 ) -> DataFrame:
     """Rows ``file, sheet, <columns>`` from the named sheets of every workbook under ``path``.
 
-    A workbook holding none of ``sheets`` fails the job: a raw export must carry at
-    least one of them. Sheets that are absent from a workbook that has another are skipped.
+    Without ``sheets`` the first sheet of each workbook is read. A workbook holding none of
+    ``sheets`` fails the job: a raw export must carry at least one of them. Sheets that are
+    absent from a workbook that has another are skipped.
     """
     sheets, columns = list(sheets), list(columns)
     schema = "file string, sheet string, " + ", ".join(f"`{c}` string" for c in columns)
@@ -109,19 +161,19 @@ def scan_workbooks(
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for file, content in zip(pdf["path"], pdf["content"]):
-                found = False
-                for sheet in sheets:
-                    rows = read_sheet(bytes(content), sheet, columns)
-                    if rows is None:
-                        continue
-                    found = True
-                    out = pd.DataFrame(rows, columns=columns, dtype=object)
-                    out.insert(0, "sheet", sheet)
-                    out.insert(0, "file", file)
-                    yield out
-                if not found:
-                    raise ValueError(f"{file} holds none of the sheets {sheets}")
+                try:
+                    for rows in batched(read_workbook(bytes(content), sheets, columns), ROWS):
+                        yield pd.DataFrame([(file, sheet, *values) for sheet, values in rows],
+                                           columns=["file", "sheet", *columns], dtype=object)
+                except ValueError as e:
+                    raise ValueError(f"{file} cannot be read: {e}") from e
 
     ship_package(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
     return files.select("path", "content").mapInPandas(parse, schema)
+
+
+def scan_exports(spark: SparkSession, path: str) -> DataFrame:
+    """The raw feed rows of every contact export under ``path``, all columns as text."""
+    rows = scan_workbooks(spark, path, EXPORT_SHEETS, EXPORT_COLUMNS)
+    return rows.select(*[F.col(c).alias(c.lower()) for c in EXPORT_COLUMNS])
