@@ -15,6 +15,7 @@ from queuecast.config import ForecastConfig
 from queuecast.operators import cleaning, driver, native_models, panel, reports
 from queuecast.plans.run import ForecastRun
 from queuecast.sources import InputTables, actuals, uploads
+from queuecast.sources.logs import EditLogs
 from queuecast.sources.tables import LOG_SCHEMAS
 from queuecast.sources.calendar import delete_events as remove_events
 from queuecast.sources.calendar import parse_event_calendar as parse_calendar
@@ -149,8 +150,11 @@ def delete_events(spark: SparkSession, path: str, names: tuple[str, ...] = DELET
     return report
 
 
-def import_upload(spark: SparkSession, path: str) -> DataFrame:
-    """Classify the input tables, uploaded as files, and append each one's rows to its log."""
+def import_upload(spark: SparkSession, path: str, logs: EditLogs | None = None) -> DataFrame:
+    """Classify the input tables, uploaded as files, and append each one's rows to the matching log.
+
+    Without ``logs`` the rows go to new logs in the run's own folder.
+    """
     run = _run(spark, path)
     tables = {
         name: uploads.as_upload(run.inputs.table(name), renames) for name, renames in uploads.UPLOAD_HEADERS.items()
@@ -158,10 +162,10 @@ def import_upload(spark: SparkSession, path: str) -> DataFrame:
     known = _known_codes(run, [c for df in tables.values() for c in df.columns])
     report, imported = uploads.import_upload(tables, known)
     report = run.store.write(report, "upload_report")
+    logs = logs or EditLogs(spark, run.store.path("logs"))
     for row in report.collect():
         if row["kind"]:
-            rows = imported[row["upload"]].withColumn("upload", F.lit(row["upload"]))
-            rows.write.mode("append").parquet(run.store.path(f"log_{row['kind']}"))
+            logs.append_upload(row["kind"], imported[row["upload"]])
     return report
 
 

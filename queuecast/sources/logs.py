@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from queuecast.sources import uploads
 from queuecast.sources.actuals import append_orders
 from queuecast.sources.calendar import delete_events
 from queuecast.sources.tables import LOG_SCHEMAS
@@ -55,6 +56,22 @@ class EditLogs:
             (place + F.lit(last)).alias("entry_id"), F.col("date").alias("entry_date"), "segment", "contacts")
         self.replace("actual_entries", log.unionByName(entries, allowMissingColumns=True))
 
+    def append_upload(self, kind: str, rows: DataFrame) -> None:
+        """Append the rows that an uploaded table of ``kind`` brings to the matching log."""
+        if kind == uploads.ACTUALS:
+            self.upload_actuals(rows.withColumn("date", F.col("date").try_cast("date")))
+            return
+        name, columns = {
+            uploads.ORDERS: ("order_log", {"date": "order_date"}),
+            uploads.EVENTS: ("event_calendar", {"start": "start_day", "end": "end_day"}),
+        }[kind]
+        rows = rows.withColumnsRenamed(columns)
+        if kind == uploads.ORDERS:
+            rows = rows.withColumn("order_date", F.col("order_date").try_cast("date")).where("order_date IS NOT NULL")
+        else:
+            rows = rows.withColumn("impact_pct", F.col("impact_pct").cast("string"))
+        self.replace(name, self.tables()[name].unionByName(rows, allowMissingColumns=True))
+
     def delete_events(self, names: Sequence[str]) -> DataFrame:
         """Remove the events with exactly these names; returns the number of rows removed for each."""
         before = self.tables()["event_calendar"]

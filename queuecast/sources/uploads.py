@@ -16,6 +16,9 @@ EVENTS = "events"
 WIDE_ACTUALS = "wide_actuals"
 ORDERS = "orders"
 LONG_ACTUALS = "long_actuals"
+#: Both shapes of actuals go to the same log, and users know them by one name.
+ACTUALS = "actuals"
+LABELS = {WIDE_ACTUALS: ACTUALS, LONG_ACTUALS: ACTUALS}
 
 # Uploads in the shape a user exports them: the logs' own column names are renamed
 # to the headers an upload carries.
@@ -117,7 +120,7 @@ def import_upload(uploads: dict[str, DataFrame], known_segments: set[str]) -> tu
         imported[name] = rows
         counts.append(
             rows.agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(name).alias("upload"), F.lit(kind).cast("string").alias("kind"),
+                F.lit(name).alias("upload"), F.lit(LABELS.get(kind, kind)).cast("string").alias("kind"),
                 (F.col("rows") if kind else F.lit(0)).cast("long").alias("rows"),
             )
         )

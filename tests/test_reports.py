@@ -15,6 +15,7 @@ from queuecast.operators import panel as panel_ops
 from queuecast.plans import queries as q
 from queuecast.plans.run import ForecastRun
 from queuecast.sources import actuals
+from queuecast.sources.logs import EditLogs
 
 from .conftest import data_dir
 from .helpers import assert_same_rows
@@ -89,10 +90,16 @@ def test_missing_logs_mean_no_data(spark, folder):
     assert status["actuals_rows"] == 0 and status["orders_rows"] == 0
 
 
-def test_import_upload_routes_by_headers(spark, folder):
-    report = {r["upload"]: r for r in q.import_upload(spark, folder).collect()}
+def test_import_upload_routes_by_headers(spark, folder, tmp_path):
+    logs = EditLogs(spark, str(tmp_path / "logs"))
+    report = {r["upload"]: r for r in q.import_upload(spark, folder, logs).collect()}
+    stored = {name: log.count() for name, log in logs.tables().items()}
+    assert stored == {
+        "event_calendar": report["event_calendar"]["rows"], "actual_entries": report["wide_actuals"]["rows"],
+        "order_log": report["order_log"]["rows"] + report["actual_entries"]["rows"],
+    }
     assert report["event_calendar"]["kind"] == "events"
-    assert report["wide_actuals"]["kind"] == "wide_actuals"
+    assert report["wide_actuals"]["kind"] == "actuals"
     assert report["order_log"]["kind"] == "orders"
     assert report["actual_entries"]["kind"] == "orders"  # it carries an orders column
     ev = pd.read_parquet(os.path.join(folder, "event_calendar.parquet"))
