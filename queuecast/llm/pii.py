@@ -6,6 +6,8 @@ identifiers they precede are known, and good patterns add the unknown identifier
 Scores live on a table of (pattern, identifier) pairs and are computed by aggregation.
 """
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,6 @@ _HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][ -]?[0-9][ -]?[0-
 #: A word with a digit or an @ may be an identifier.
 _IDENTIFIER = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
 FOUND = "id"  # kind of the identifiers that patterns find
-ROUNDS = 3
 SUPPORT = 3  # different known identifiers that a pattern must precede
 TRUST = 0.8  # share of known identifiers among all that a pattern precedes, and least score of a new one
 
@@ -63,37 +64,36 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def format_spans(text: Column, kind: str) -> Column:
-    """Valid matches of one format; a match that fails its check is dropped without another try."""
+    """Valid matches of one format with their values; a match that fails its check is dropped without another try."""
     found = F.when(text.rlike(_HINTS[kind]), matches(text, FORMATS[kind]))
     spans = F.transform(F.filter(found, lambda m: _valid(kind, m["value"])), lambda m: F.struct(
-        F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end")))
-    return F.coalesce(spans, F.array().cast("array<struct<kind:string,start:int,end:int>>"))
+        F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end"), m["value"].alias("value")))
+    return F.coalesce(spans, F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>"))
 
 
 def find_contextual(mentions: DataFrame, store: TableStore) -> DataFrame:
-    """The identifiers that trusted patterns add: ``mentions`` (value, known, patterns) to (value)."""
+    """The identifiers that trusted patterns add: ``mentions`` (value, known, patterns) to (value).
+
+    Identifiers found in one round are known in the next; the search ends when a round finds none.
+    """
     pairs = store.write(
         mentions.select("value", "known", F.explode("patterns").alias("pattern"))
         .groupBy("pattern", "value").agg(F.max("known").alias("known")), "pattern_pairs",
     )
-    known = pairs.where("known").select("value").distinct()
-    new = None
-    for step in range(ROUNDS):
-        marked = pairs.drop("known").join(known.withColumn("known", F.lit(1)), "value", "left")
-        patterns = marked.groupBy("pattern").agg(F.count("known").alias("hits"), F.count("*").alias("n"))
+    known = store.write(pairs.where("known").select("value", F.lit(0).alias("step")).distinct(), "known_0")
+    for step in count(1):
+        marked = pairs.drop("known").join(known, "value", "left")
+        patterns = marked.groupBy("pattern").agg(F.count("step").alias("hits"), F.count("*").alias("n"))
         trusted = patterns.where((F.col("hits") >= SUPPORT) & (F.col("hits") >= TRUST * F.col("n")))
         # An identifier is wrong only if all patterns before it are; add-one keeps a pattern below certainty.
         doubt = F.exp(F.sum(F.log1p(-F.col("hits") / (F.col("n") + 1))))
         added = (
-            marked.where("known IS NULL").join(trusted, "pattern").groupBy("value").agg(doubt.alias("doubt"))
-            .where(F.col("doubt") <= 1 - TRUST + 1e-9).select("value")
+            marked.where("step IS NULL").join(trusted, "pattern").groupBy("value").agg(doubt.alias("doubt"))
+            .where(F.col("doubt") <= 1 - TRUST + 1e-9).select("value", F.lit(step).alias("step"))
         )
-        added = store.write(added, f"found_{step}")
-        if added.isEmpty():
-            break
-        new = added if new is None else new.union(added)
-        known = known.union(added)
-    return new if new is not None else known.limit(0)
+        known = store.write(known.union(added), f"known_{step}")
+        if known.where(F.col("step") == step).isEmpty():
+            return known.where("step > 0").select("value")
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -107,15 +107,18 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     text = F.coalesce(F.col(text_col), F.lit(""))
     scanned = docs.select(
         F.col(id_col).alias("id"), F.xxhash64(text).alias("version"),
-        F.concat(*[format_spans(text, kind) for kind in FORMATS]).alias("base"),
+        F.concat(*[format_spans(text, kind) for kind in FORMATS]).alias("found"),
         F.when(text.rlike("[0-9@]"), matches(text, _IDENTIFIER)).alias("mentions"),
     )
     scanned = store.write(scanned, "scanned")
-    mentions = scanned.select("id", "version", "base", F.explode("mentions").alias("m")).select("id", "version", "base", "m.*")
-    overlap = F.filter("base", lambda b: (b["start"] < F.col("end")) & (b["end"] > F.col("start")))
+    mentions = scanned.select("id", "version", "found", F.explode("mentions").alias("m")).select("id", "version", "found", "m.*")
+    overlap = F.filter("found", lambda b: (b["start"] < F.col("end")) & (b["end"] > F.col("start")))
     words = F.split(F.lower(F.trim("before")), r"\s+")
+    # A word that begins a span stands for the whole span, which may go on over several words.
+    whole = F.when(F.size(overlap) > 0, F.transform(overlap, lambda b: b["value"])).otherwise(
+        F.array(F.regexp_replace("value", r"[.,;:!?)\]]+$", "")))
     mentions = mentions.select(
-        "id", "version", "start", "end", F.regexp_replace("value", r"[.,;:!?)\]]+$", "").alias("value"),
+        "id", "version", "start", "end", F.explode(whole).alias("value"),
         (F.size(overlap) > 0).alias("known"), F.exists(overlap, lambda b: b["start"] < F.col("start")).alias("inner"),
         F.array_distinct(F.array(F.element_at(words, -1), F.array_join(F.slice(words, -F.least(F.size(words), F.lit(2)), 2), " "))).alias("patterns"),
     ).where("NOT inner").withColumn("patterns", F.filter("patterns", lambda p: p != ""))
@@ -125,7 +128,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         F.array_sort(F.collect_set(F.struct(F.lit(FOUND).alias("kind"), "start", (F.col("start") + F.length("value")).alias("end")))).alias("extra"))
     extra = store.write(extra, "extra").withColumnsRenamed({"id": "_id", "version": "_version"})
     same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version"))
-    return scanned.join(extra, same, "left").select(
+    base = F.transform("found", lambda b: F.struct(b["kind"].alias("kind"), b["start"].alias("start"), b["end"].alias("end")))
+    return scanned.withColumn("base", base).join(extra, same, "left").select(
         F.col("id").alias(id_col), "base",
         F.when(F.col("extra").isNull(), F.col("base")).otherwise(F.concat("base", "extra")).alias("spans"))
 

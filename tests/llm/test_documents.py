@@ -174,6 +174,24 @@ def test_contexts_of_known_identifiers_find_new_ones(spark):
     assert got[7] == "" and got[8] == "ip:23:31"
 
 
+def test_contexts_of_spaced_numbers_find_new_identifiers(spark):
+    """Made-up phone numbers of one country, and an account name in the same place."""
+    rows = [(i, f"please ring +1 (017) 555-77{i}3 today") for i in range(6)] + [(6, "please ring desk-7 today")]
+    got = {r.doc_id: r.spans for r in pii.personal_data_digest(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got[0] == "phone:12:29"
+    assert got[6] == "id:12:18"
+
+
+def test_contexts_are_followed_until_nothing_is_new(spark):
+    """Made-up addresses and account names; the place of each name is only trusted once the name before it is known."""
+    places = "mail ask call see ping".split()
+    texts = [f"{place} user{i}@mail.example" for k, place in enumerate(places) for i in range(7 if k else 8)]
+    texts += [f"{place} agent-{k}" for k, place in enumerate(places)]
+    texts += [f"{place} agent-{k}" for k, place in enumerate(places[1:])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert all(r.spans for r in pii.personal_data_digest(docs).collect())
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id bigint, text string")
     for job in (sharding.shard_by_size, simhash.simhash_groups, linededup.drop_repeated_lines, pii.personal_data_digest):
