@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from queuecast.storage import TableStore
 
 LEADERS = 16  # nodes of a bucket that all its others are compared with
+COMPARED = 64  # nodes of a bucket whose pairs are all compared even if there is another way to find links
 
 
 def _with_least(edges: DataFrame) -> DataFrame:
@@ -86,8 +87,9 @@ def components_in_buckets(
     components are compared too: no link between two components is lost, and a bucket that is
     one component already costs nothing more.
 
-    ``across`` may find that last kind of link in another way: it gets (node, component) of all
-    nodes whose buckets hold several components, and returns the links (a, b) between those.
+    ``across`` may find that last kind of link in another way where buckets are large: it gets (node,
+    component) of all nodes in buckets of over COMPARED nodes and several components, and returns the
+    links (a, b) between those.
     """
     spread = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
     shared = members.join(spread.where("low < high").select("bucket"), "bucket").join(traits, "node")
@@ -100,12 +102,14 @@ def components_in_buckets(
     first = connected_components(links, store, f"{name}_first")
 
     labelled = shared.join(first, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    rest = labelled.join(mixed.where("low < high").select("bucket"), "bucket")
+    mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"))
+    rest = store.write(labelled.join(mixed.where("low < high").select("bucket", "size"), "bucket"), f"{name}_rest")
     if across:
-        found = across(store.write(rest.select("node", "component").distinct(), f"{name}_rest"))
+        large = rest.where(F.col("size") > COMPARED).select("node", "component").distinct()
+        found = verify(_pairs_across(rest.where(F.col("size") <= COMPARED), alike)).union(
+            across(store.write(large, f"{name}_large")))
     else:
-        found = verify(_pairs_across(store.write(rest, f"{name}_rest"), alike))
+        found = verify(_pairs_across(rest, alike))
     more = store.write(found, f"{name}_more")
     if more.isEmpty():
         return first

@@ -1,15 +1,14 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
-A line is the set of its character shingles: SHINGLE characters from each word start. Its
-MinHash signature is the SKETCH smallest shingle hashes, and every pair of the first BANDED is
-a band, so lines with a Jaccard similarity of 0.8 share a band 97 times in 100. Lines that share
-a band and most of their signatures are compared exactly. Lines that share a long passage but
-are not similar fill large buckets too; there only lines that share one of their rarest shingles,
-as similar lines must, are compared. Components of similar lines keep their first line.
+A line is the set of its character shingles: SHINGLE characters from every position. Its
+signature is the SKETCH smallest shingle hashes. Each of BANDS keys is made of the BAND hashes of
+the signature that come first in an order of its own, so lines with a Jaccard similarity of 0.8
+share a key about 97 times in 100 and unrelated lines hardly ever do. Lines that share a key and
+most of their signatures are compared exactly. Lines that share a long passage but are not similar
+fill large buckets too; there only lines that share one of their rarest shingles, as similar lines
+must, are compared. Components of similar lines keep their first line.
 """
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +16,14 @@ from queuecast.llm.components import components_in_buckets
 from queuecast.storage import TableStore
 
 SIMILARITY = 0.8
-SHINGLE = 12
-SKETCH = 16
-BANDED = 4
+SHINGLE = 5
+SKETCH = 32
+BANDS = 12
+BAND = 4
 ALIKE = 0.56  # share of the signature that lines must have in common; at similarity 0.8 99 in 100 pairs do
 SMALL = 300_000  # rows of two longs that may be broadcast once they have been counted
-#: Shingles start at the line's start and after any character but a-z; word starts, and most characters of other scripts.
-_SHINGLES = rf"(?<![a-z])(?=(\S.{{0,{SHINGLE - 1}}}))"
+#: SHINGLE characters from every position; a shorter line is one shingle.
+_SHINGLES = rf"(?s)(?=(.{{{SHINGLE}}}|\A.+\z))."
 
 
 def normal_line(line: Column) -> Column:
@@ -37,15 +37,19 @@ def shingle_hashes(line: Column) -> Column:
 
 
 def signature(line: Column) -> Column:
-    """The smallest 32-bit hashes of a normalised line's shingles."""
+    """The smallest 32-bit hashes of a normalised line's shingles, hashed again to spread them over all values."""
     shingles = F.regexp_extract_all(line, F.lit(_SHINGLES), F.lit(1))
-    return F.slice(F.sort_array(F.array_distinct(F.transform(shingles, lambda s: F.hash(s)))), 1, SKETCH)
+    least = F.slice(F.sort_array(F.array_distinct(F.transform(shingles, lambda s: F.hash(s)))), 1, SKETCH)
+    return F.transform(least, lambda h: F.hash(h))
 
 
 def _bands(sketch: Column) -> Column:
-    """A key for each pair of the smallest hashes; a line with one shingle has one key."""
-    pairs = [F.when(F.size(sketch) > j, F.xxhash64(sketch[i], sketch[j])) for i, j in combinations(range(BANDED), 2)]
-    return F.array_compact(F.array(F.when(F.size(sketch) == 1, F.xxhash64(sketch[0])), *pairs))
+    """BANDS keys, each of the BAND hashes nearest to one of evenly spread points, by exclusive or."""
+
+    def nearest(point: int) -> Column:
+        return F.slice(F.sort_array(F.transform(sketch, lambda h: h.bitwiseXOR(F.lit(point)))), 1, BAND)
+
+    return F.array(*[F.xxhash64(F.lit(k), nearest((k << 32) // BANDS - (1 << 31))) for k in range(BANDS)])
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:

@@ -6,7 +6,7 @@ import re
 import pytest
 import xxhash
 
-from queuecast.llm import chat, decontaminate, jobs, linededup, pieces, pii, sharding, simhash, toxicity
+from queuecast.llm import chat, components, decontaminate, jobs, linededup, pieces, pii, sharding, simhash, toxicity
 
 SCHEMA = "doc_id bigint, text string, node string, component string"
 
@@ -117,8 +117,20 @@ def test_first_of_similar_lines_stays(spark):
     assert got == {1: rows[0][1], 2: "another thing here", 3: None, 4: "", 5: ""}
 
 
-def test_similar_lines_in_a_large_bucket_against_all_pairs(spark):
+def test_short_lines_with_one_changed_letter_are_similar(spark):
+    rng = random.Random(8)
+    lines = [words(rng, 14) for _ in range(40)]
+    near = [f"{line[:30]}#{line[31:]}" for line in lines]
+    got = linededup.drop_repeated_lines(spark.createDataFrame(list(enumerate(lines + near)), "doc_id bigint, text string"))
+    sets = [({a[i : i + 5] for i in range(len(a) - 4)}, {b[i : i + 5] for i in range(len(b) - 4)}) for a, b in zip(lines, near)]
+    similar = {40 + k for k, (a, b) in enumerate(sets) if len(a & b) >= linededup.SIMILARITY * len(a | b)}
+    gone = {r.doc_id for r in got.collect() if not r.text}
+    assert len(similar) >= 35 and gone <= similar and len(gone) >= 0.9 * len(similar)
+
+
+def test_similar_lines_in_a_large_bucket_against_all_pairs(spark, monkeypatch):
     """Lines that share a passage, some of them near copies of another; far more than a bucket has leaders."""
+    monkeypatch.setattr(components, "COMPARED", 8)
     rng = random.Random(5)
     passage, lines = words(rng, 40), []
     for _ in range(60):
@@ -126,7 +138,7 @@ def test_similar_lines_in_a_large_bucket_against_all_pairs(spark):
         lines.append(" ".join([passage, *own]))
         if rng.random() < 0.4:
             lines.append(" ".join([passage, *own[:-2], "changed"]))
-    sets = [{line[m.start() : m.start() + 12] for m in re.finditer(r"\b[a-z]", line)} for line in lines]
+    sets = [{line[i : i + 5] for i in range(len(line) - 4)} for line in lines]
     first = list(range(len(lines)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
