@@ -128,6 +128,13 @@ def test_short_lines_with_one_changed_letter_are_similar(spark):
     assert len(similar) >= 35 and gone <= similar and len(gone) >= 0.9 * len(similar)
 
 
+def test_lines_that_differ_late_in_a_word_stay(spark):
+    rows = [(1, "bundesverfassungsgericht"), (2, "bundesverfassungsbeschwerde"), (3, "acgtacgtacgtaaaaaaaaccc"), (4, "acgtacgtacgtggggtttt"),
+            (5, "abc"), (6, "abd"), (7, "ABC")]
+    got = dict(linededup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect())
+    assert got == dict(rows) | {7: ""}
+
+
 def test_similar_lines_in_a_large_bucket_against_all_pairs(spark, monkeypatch):
     """Lines that share a passage, some of them near copies of another; far more than a bucket has leaders."""
     monkeypatch.setattr(components, "COMPARED", 8)
