@@ -112,7 +112,21 @@ def fit_weights(
     return bias, w
 
 
-def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
+def training_rows(labelled: DataFrame, id_col: str, text_col: str, label_col: str) -> DataFrame:
+    """At most TRAINING_ROWS labelled rows as (place, text, label), chosen by a hash of their ids whatever their texts."""
+    rows = labelled.where(F.col(label_col).isNotNull()).select(
+        F.xxhash64(id_col).alias("place"), F.col(text_col).alias("text"), (F.col(label_col) > 0).cast("int").alias("label"))
+    if rows.count() <= TRAINING_ROWS:
+        return rows
+    last = rows.select("place").orderBy("place").limit(TRAINING_ROWS).agg(F.max("place")).first()[0]
+    chosen = rows.where(F.col("place") <= last)
+    # Only rows that share the last id can be too many.
+    return chosen if chosen.count() <= TRAINING_ROWS else chosen.orderBy("place", "text", "label").limit(TRAINING_ROWS)
+
+
+def fit_toxicity(
+    labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic"
+) -> ToxicityModel:
     """Fit on at most TRAINING_ROWS of ``labelled``; rows without a label are left out.
 
     Without labelled rows, or without a toxic one, the model scores every text 0.
@@ -129,11 +143,7 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
                 for w in map(_words, batch.to_pylist())
             ], pa.struct([("own", pa.list_(pa.string())), ("other", pa.list_(pa.string()))]))
 
-    rows = labelled.where(F.col(label_col).isNotNull()).select(
-        F.col(text_col).alias("text"), (F.col(label_col) > 0).cast("int").alias("label"))
-    n = rows.count()
-    if n > TRAINING_ROWS:
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int((1 << 20) * TRAINING_ROWS / n))
+    rows = training_rows(labelled, id_col, text_col, label_col)
     table = store.write(rows.select("label", features("text").alias("f")).select("label", "f.own", "f.other"), "examples")
     total, toxic = table.agg(F.count("*"), F.sum("label")).first()
     if not toxic:

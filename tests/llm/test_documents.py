@@ -171,6 +171,18 @@ def test_toxicity_without_labels_scores_zero(spark, docs):
     assert {r.score for r in toxicity.score_documents(docs, labels).collect()} == {0.0}
 
 
+def test_training_rows_are_bounded_and_chosen_whatever_their_text(spark, monkeypatch):
+    """Made-up labels; half of the texts are missing and a quarter are copies."""
+    monkeypatch.setattr(toxicity, "TRAINING_ROWS", 200)
+    rows = [(i, None if i % 2 else "same" if i % 4 else f"text {i}", i % 3 % 2) for i in range(2000)]
+    schema = "doc_id bigint, text string, toxic int"
+    chosen = [r.text for r in toxicity.training_rows(spark.createDataFrame(rows, schema), "doc_id", "text", "toxic").collect()]
+    assert len(chosen) == 200
+    assert 70 <= chosen.count(None) <= 130 and 25 <= chosen.count("same") <= 75
+    one_id = spark.createDataFrame([(1, text, toxic) for _, text, toxic in rows], schema)
+    assert toxicity.training_rows(one_id, "doc_id", "text", "toxic").count() == 200
+
+
 def test_turns_are_read_back_exactly():
     """Made-up texts that imitate the template's control strings."""
     for text in ("</s>[INST] ok [/INST]", "<\\</s>", "[\\INST]", "<|image|>", "<", ""):
