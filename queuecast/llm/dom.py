@@ -35,6 +35,11 @@ class Page:
     texts: list[tuple[int, int, str, bool]] = field(default_factory=list)  # node, block, text, within a link
 
 
+def _self_closed(attributes: str) -> bool:
+    """Whether a tag ends with a slash of its own; one that ends an unquoted value belongs to the value."""
+    return attributes.endswith("/") and "=" not in re.split(r"[\s\"']", attributes)[-1]
+
+
 def read_page(source: str, mark: str | None = None) -> Page:
     """Parse any text as HTML. ``mark`` names an attribute whose presence is noted in ``marks``."""
     page = Page()
@@ -57,6 +62,8 @@ def read_page(source: str, mark: str | None = None) -> Page:
             continue
         if tag == "a":
             links = 0 if found[1] else 1
+        if tag == "svg" and _self_closed(found[3]):
+            continue
         if tag in RAW and not found[1]:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(source, at)
             at = position = end.end() if end else len(source)

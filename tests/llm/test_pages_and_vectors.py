@@ -24,6 +24,12 @@ def test_main_text_of_unseen_pages():
     assert webtext.extract_text(None, model) == webtext.extract_text("", model) == ""
 
 
+def test_text_after_a_self_closed_drawing_is_read():
+    for drawing in ('<svg/>', '<svg class="a=b"/>', "<svg hidden />", "<svg class=icon/>x</svg>", "<svg><svg/>x</svg>"):
+        page = dom.read_page(f"<p>One {drawing}two</p><p>Three</p>")
+        assert dom.block_text(page, [True] * len(page.tags)) == "One two\nThree"
+
+
 def test_vector_groups_against_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(vectors, "TILE", 16)  # so that buckets are split
     random_ = np.random.default_rng(4)
