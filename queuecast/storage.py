@@ -38,6 +38,7 @@ class TableStore:
         self.base = f"{root}/queuecast-run-{uuid.uuid4().hex[:12]}" if base is None else root
         # Only a folder this store made itself may be removed by it.
         self.owned = base is None
+        self.written: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.base}/{name}"
@@ -51,8 +52,15 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
+        self.written.add(name)
         return self.spark.read.parquet(self.path(name))
 
+    def drop(self, *names: str) -> None:
+        """Delete tables that this store wrote and that nothing reads any more."""
+        for name in self.written.intersection(names):
+            self._delete(self.path(name))
+            self.written.remove(name)
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
@@ -62,10 +70,11 @@ class TableStore:
         Call it once nothing reads the run's tables any more: DataFrames returned by
         the run read these files lazily.
         """
-        if not self.owned:
-            return
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.base)
+        if self.owned:
+            self._delete(self.base)
+
+    def _delete(self, folder: str) -> None:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
         fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         if fs.exists(path):
             fs.delete(path, True)
