@@ -5,7 +5,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuecast.llm import decontaminate, linededup, pieces, pii, sharding, simhash, toxicity, vectors, webtext
+from queuecast.llm import (
+    alignment, decontaminate, linededup, pieces, pii, sharding, simhash, toxicity, vectors, warc, webtext)
 from queuecast.runtime import ship_package
 
 
@@ -72,3 +73,15 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def find_private_data(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and places of personal data in every document."""
     return pii.personal_data_digest(_table(spark, folder, "documents"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page as a record of a compressed web archive, read back and checked."""
+    return warc.archive_pages(_table(spark, folder, "pages"))
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document: byte-level BPE, and SentencePiece."""
+    names = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in names]
+    return alignment.alignment_scores(_table(spark, folder, "documents"), *files)
