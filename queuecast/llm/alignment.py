@@ -20,7 +20,7 @@ from queuecast.llm.tokenizers import Tokenizer, load_tokenizer
 from queuecast.runtime import ship_package
 from queuecast.storage import TableStore
 
-SLICE = 1 << 20  # characters of text aligned at a time; a longer text is a slice of its own
+SLICE = 1 << 18  # characters of text aligned, or links looked up, at a time; a longer text is a slice of its own
 FREQUENT = 200_000  # token pairs whose counts are sent to every task; the others meet theirs in a join
 _PAIR = 1 << 32  # a pair (a, b) as one number: a * _PAIR + b
 
@@ -79,11 +79,11 @@ def align_texts(texts: pa.Array, a: Tokenizer, b: Tokenizer) -> pa.Table:
     })
 
 
-def _slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """(first row, number of rows) of parts with about SLICE characters each."""
-    sizes = pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64).cumsum()
-    cuts = np.flatnonzero(np.diff(sizes // SLICE, prepend=0)).tolist()
-    for lo, hi in zip([0, *cuts], [*cuts, len(texts)]):
+def _slices(sizes: pa.Array) -> Iterator[tuple[int, int]]:
+    """(first row, number of rows) of parts with a total size of about SLICE each."""
+    total = pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False).astype(np.int64).cumsum()
+    cuts = np.flatnonzero(np.diff(total // SLICE, prepend=0)).tolist()
+    for lo, hi in zip([0, *cuts], [*cuts, len(sizes)]):
         if hi > lo:
             yield lo, hi - lo
 
@@ -102,7 +102,7 @@ def align_tokens(docs: DataFrame, file_a: str, file_b: str, id_col: str = "doc_i
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = map(load_tokenizer, sources)
         for batch in batches:
-            for start, rows in _slices(batch.column(1)):
+            for start, rows in _slices(pc.utf8_length(batch.column(1))):
                 part = batch.slice(start, rows)
                 found = align_texts(part.column(1), a, b)
                 pairs = pa.table({"pair": found["links"].combine_chunks().flatten()})
@@ -130,17 +130,18 @@ def _look_up(pairs: np.ndarray, n: np.ndarray, best: np.ndarray):
     order = np.argsort(pairs)
     pairs, n, best = pairs[order], n[order], best[order]
 
+    def of(links: pa.ListArray) -> pa.StructArray:
+        flat, bounds = links.flatten().to_numpy(), np.append(0, np.cumsum(pc.list_value_length(links).to_numpy()))
+        at = np.minimum(np.searchsorted(pairs, flat), len(pairs) - 1)
+        known = pairs[at] == flat
+        sums = [np.append(0, np.cumsum(np.where(known, values[at], 0))) for values in (best, n)]
+        rest = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(~known))[bounds].astype(np.int32)), pa.array(flat[~known]))
+        return pa.StructArray.from_arrays([*(pa.array(np.diff(s[bounds])) for s in sums), rest], ["n_best", "count_sum", "rest"])
+
     @F.arrow_udf("struct<n_best:bigint,count_sum:bigint,rest:array<bigint>>")
     def looked_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            flat, bounds = batch.flatten().to_numpy(), np.append(0, np.cumsum(pc.list_value_length(batch).to_numpy()))
-            at = np.minimum(np.searchsorted(pairs, flat), len(pairs) - 1)
-            known = pairs[at] == flat
-            sums = [np.append(0, np.cumsum(np.where(known, values[at], 0))) for values in (best, n)]
-            left = np.append(0, np.cumsum(~known))[bounds].astype(np.int32)
-            yield pa.StructArray.from_arrays(
-                [*(pa.array(np.diff(s[bounds])) for s in sums), pa.ListArray.from_arrays(pa.array(left), pa.array(flat[~known]))],
-                ["n_best", "count_sum", "rest"])
+            yield pa.concat_arrays([of(batch.slice(*part)) for part in _slices(pc.list_value_length(batch))] or [of(batch)])
 
     return looked_up
 
