@@ -24,7 +24,7 @@ from queuecast.runtime import ship_package
 from queuecast.storage import TableStore
 
 DICTIONARY_BYTES = 64 << 10
-SAMPLES = 500  # pages that the dictionary is trained on
+SAMPLES = 500  # pages that the dictionary is trained on, about; never more than twice as many
 SAMPLE_CHARS = 16 << 10  # of each of them
 CHUNK = 64 << 10  # bytes given to the decoder at a time
 BATCH_BYTES = 8 << 20  # bytes of records handed back to Spark at a time
@@ -133,8 +133,9 @@ def read_archive(content: bytes) -> Iterator[dict]:
 
 def _train(pages: DataFrame) -> bytes:
     """A dictionary from a sample of pages; a few pages serve as one themselves."""
-    sample = pages.where("html <> ''").orderBy(F.xxhash64("page_id", "url")).limit(SAMPLES)
-    texts = [r[0].encode() for r in sample.select(F.substring("html", 1, SAMPLE_CHARS)).collect()]
+    one_in = pages.count() // SAMPLES + 1
+    sample = pages.where(F.pmod(F.xxhash64("page_id", "url"), F.lit(one_in)) == 0).where("html <> ''")
+    texts = [r[0].encode() for r in sample.select(F.substring("html", 1, SAMPLE_CHARS)).limit(2 * SAMPLES).collect()]
     records = [format_record("urn:page:0", None, t, "2000-01-01T00:00:00Z") for t in texts or [b""]]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, records).as_bytes()
