@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from queuecast.storage import TableStore
 
 LEADERS = 16  # nodes of a bucket that all its others are compared with
-COMPARED = 64  # nodes of a bucket whose pairs are all compared even if there is another way to find links
 
 
 def _with_least(edges: DataFrame) -> DataFrame:
@@ -75,21 +74,15 @@ def components_in_buckets(
     alike: Callable[[Column, Column], Column],
     store: TableStore,
     name: str,
-    verify: Callable[[DataFrame], DataFrame] = lambda pairs: pairs,
-    across: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Components of nodes that share a bucket and are similar: (node, component), linked nodes only.
 
     ``members`` has (bucket, node) and ``traits`` has (node, trait). Nodes link if ``alike``
-    holds for their traits and ``verify`` keeps the pair (a, b), a < b, which may repeat.
+    holds for their traits.
     Comparing all pairs of a bucket would cost the square of a large group, so each node is
     first compared with up to LEADERS others of its bucket. Only pairs that then still lie in different
     components are compared too: no link between two components is lost, and a bucket that is
     one component already costs nothing more.
-
-    ``across`` may find that last kind of link in another way where buckets are large: it gets (node,
-    component) of all nodes in buckets of over COMPARED nodes and several components, and returns the
-    links (a, b) between those.
     """
     spread = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
     shared = members.join(spread.where("low < high").select("bucket"), "bucket").join(traits, "node")
@@ -98,19 +91,13 @@ def components_in_buckets(
     led = shared.join(leaders.select("bucket", "leader"), "bucket").where(
         (F.col("node") != F.col("leader.node")) & alike(F.col("trait"), F.col("leader.trait")))
     led = led.select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b"))
-    links = store.write(verify(led), f"{name}_links")
+    links = store.write(led, f"{name}_links")
     first = connected_components(links, store, f"{name}_first")
 
     labelled = shared.join(first, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"))
-    rest = store.write(labelled.join(mixed.where("low < high").select("bucket", "size"), "bucket"), f"{name}_rest")
-    if across:
-        large = rest.where(F.col("size") > COMPARED).select("node", "component").distinct()
-        found = verify(_pairs_across(rest.where(F.col("size") <= COMPARED), alike)).union(
-            across(store.write(large, f"{name}_large")))
-    else:
-        found = verify(_pairs_across(rest, alike))
-    more = store.write(found, f"{name}_more")
+    mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    rest = store.write(labelled.join(mixed.where("low < high").select("bucket"), "bucket"), f"{name}_rest")
+    more = store.write(_pairs_across(rest, alike), f"{name}_more")
     if more.isEmpty():
         return first
     return connected_components(links.union(more), store, f"{name}_last")

@@ -1,161 +1,171 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
-A line is the set of its character shingles: SHINGLE characters from every position. Its
-signature is the SKETCH smallest shingle hashes. Each of BANDS keys is made of the BAND hashes of
-the signature that come first in an order of its own, so lines with a Jaccard similarity of 0.8
-share a key about 97 times in 100 and unrelated lines hardly ever do. Lines that share a key and
-most of their signatures are compared exactly. Lines that share a long passage but are not similar
-fill large buckets too; there only lines that share one of their rarest shingles, as similar lines
-must, are compared. Components of similar lines keep their first line.
+Lines that are equal are one line first. Lines are similar if the sets of their character shingles, SHINGLE
+characters from every position, have a Jaccard similarity of SIMILARITY. Reading all shingles of all lines
+would cost most of the time, so signatures only take the characters that follow a vowel, a digit or a letter
+beyond ASCII: an edit changes those near it and no others. Each of BANDS keys is made of the BAND signature
+hashes that come next from a starting point of its own. Lines that share a key are compared exactly, and
+components of similar lines keep their first line.
 """
 
-from pyspark.sql import Column, DataFrame
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from queuecast.llm.components import components_in_buckets
+from queuecast.llm.components import connected_components
+from queuecast.llm.lookup import look_up
 from queuecast.storage import TableStore
 
 SIMILARITY = 0.8
 SHINGLE = 5
-SKETCH = 32
-BANDS = 12
+BANDS = 8
 BAND = 4
-ALIKE = 0.56  # share of the signature that lines must have in common; at similarity 0.8 99 in 100 pairs do
-SMALL = 300_000  # rows of two longs that may be broadcast once they have been counted
-#: SHINGLE characters from every position; a shorter line is one shingle.
+ALIKE = 0.5  # similarity of the signatures from which on all shingles are compared
+PAIRED = 64  # lines of a bucket up to which all its pairs are compared; in larger ones rare shingles lead to them
 _SHINGLES = rf"(?s)(?=(.{{{SHINGLE}}}|\A.+\z))."
+_MARKED = r"(?s)[aeiou0-9\x{80}-\x{10ffff}](?=(.{6}))"
 
 
 def normal_line(line: Column) -> Column:
     return F.lower(F.trim(line))
 
 
-def shingle_hashes(line: Column) -> Column:
-    """Distinct hashes of a normalised line's shingles."""
-    shingles = F.regexp_extract_all(line, F.lit(_SHINGLES), F.lit(1))
-    return F.array_distinct(F.transform(shingles, lambda s: F.xxhash64(s)))
-
-
-def signature(line: Column) -> Column:
-    """The smallest 32-bit hashes of a normalised line's shingles, hashed again to spread them over all values."""
-    shingles = F.regexp_extract_all(line, F.lit(_SHINGLES), F.lit(1))
-    least = F.slice(F.sort_array(F.array_distinct(F.transform(shingles, lambda s: F.hash(s)))), 1, SKETCH)
-    return F.transform(least, lambda h: F.hash(h))
-
-
-def _bands(sketch: Column) -> Column:
-    """BANDS keys, each of the BAND hashes nearest to one of evenly spread points, by exclusive or."""
-
-    def nearest(point: int) -> Column:
-        return F.slice(F.sort_array(F.transform(sketch, lambda h: h.bitwiseXOR(F.lit(point)))), 1, BAND)
+def _hashes(line: Column, pattern: str) -> Column:
+    return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(pattern), F.lit(1)), lambda s: F.hash(s)))
 
-    return F.array(*[F.xxhash64(F.lit(k), nearest((k << 32) // BANDS - (1 << 31))) for k in range(BANDS)])
-
-
-def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Lines that are not blank: document key, position and the hash of the normalised line."""
-    text = F.col(text_col)
-    lines = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("version"), F.posexplode(F.split(text, "\n")).alias("pos", "line"))
-    lines = lines.withColumn("line", normal_line("line")).where("line <> ''")
-    return lines.withColumn("node", F.xxhash64("line"))
 
+def shingle_hashes(line: Column) -> Column:
+    """Distinct hashes of a normalised line's shingles; a shorter line is one shingle."""
+    return _hashes(line, _SHINGLES)
 
-def _checked_broadcast(df: DataFrame) -> DataFrame:
-    """``df``, a stored table of narrow rows, marked for broadcast only if it has at most SMALL rows."""
-    return F.broadcast(df) if df.count() <= SMALL else df
 
+def signature(line: Column) -> Column:
+    """Distinct hashes of the marked places of a normalised line; a line without any has none."""
+    return _hashes(line, _MARKED)
 
-def similar_lines(docs: DataFrame, store: TableStore, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
-    """Every different line with its first place and count, and (node, component) of the similar ones."""
-    lines = _lines(docs, id_col, text_col)
-    sketched = lines.withColumn("sketch", signature(F.col("line")))
-    distinct = store.write(
-        sketched.groupBy("node").agg(
-            F.min(F.struct("id", "version", "pos")).alias("first"), F.count("*").alias("n"),
-            F.any_value("sketch").alias("sketch")),
-        "lines",
-    )
-    members = distinct.select(F.explode(_bands(F.col("sketch"))).alias("bucket"), "node")
 
-    def sets_of(nodes: DataFrame, name: str) -> DataFrame:
-        texts = lines.select("node", "line").join(_checked_broadcast(nodes), "node")
-        one = texts.groupBy("node").agg(F.min("line").alias("line"))
-        return store.write(one.select("node", shingle_hashes(F.col("line")).alias("set")), name)
+def _similarity(x: Column, y: Column) -> Column:
+    shared = F.size(F.array_intersect(x, y))
+    return shared / (F.size(x) + F.size(y) - shared)
 
-    def similar(pairs: DataFrame) -> DataFrame:
-        pairs = store.write(pairs.distinct(), "pairs")
-        nodes = store.write(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "paired")
-        return _similar_pairs(pairs, sets_of(nodes, "paired_sets"))
 
-    def across(rest: DataFrame) -> DataFrame:
-        sets = sets_of(rest.select("node"), "rest_sets")
-        return _similar_pairs(store.write(_rare_pairs(sets, rest, store), "rare_pairs"), sets)
+def _bands(line: str, ordered: str) -> Column:
+    """BANDS keys, each of the BAND hashes from one of evenly spread points on, in a circle."""
 
-    traits = distinct.select("node", F.col("sketch").alias("trait"))
-    return distinct, components_in_buckets(members, traits, _alike, store, "lines", similar, across)
+    def after(point: int) -> Column:
+        return F.slice(F.concat(F.filter(ordered, lambda h: h >= point), F.slice(ordered, 1, BAND)), 1, BAND)
 
+    keys = F.array(*[F.xxhash64(F.lit(k), after((k << 32) // BANDS - (1 << 31))) for k in range(BANDS)])
+    return F.when(F.size(ordered) > 0, keys).otherwise(F.array(F.xxhash64(F.substring(line, 1, SHINGLE))))
 
-def _similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose shingle sets have a Jaccard similarity of SIMILARITY or more."""
-    both = pairs.join(sets.select(F.col("node").alias("a"), F.col("set").alias("x")), "a").join(
-        sets.select(F.col("node").alias("b"), F.col("set").alias("y")), "b")
-    shared = F.size(F.array_intersect("x", "y"))
-    return both.where(shared >= SIMILARITY * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
+def _lines(rows: DataFrame) -> DataFrame:
+    """Lines of (id, version, text) that are not blank: their place and the hash of the normalised line."""
+    lines = rows.select("id", "version", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
+    lines = lines.withColumn("line", normal_line(F.col("line"))).where("line <> ''")
+    return lines.withColumn("node", F.xxhash64("line"))
 
-def _rare_pairs(sets: DataFrame, components: DataFrame, store: TableStore) -> DataFrame:
-    """Pairs (a, b) of different components that can be similar, judged by their rarest shingles.
 
-    Similar sets share SIMILARITY of either's shingles, so in any common order they share one of
-    the first 1 - SIMILARITY of each, plus one. Ordered from rare to frequent, a passage that
-    many lines hold comes last and brings no pairs.
+def _compared(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The pairs (a, b) of similar lines."""
+    texts = lines.select("node", "line")
+    both = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
+    x, y = F.col("x"), F.col("y")
+    bare = (F.size(signature(x)) == 0) | (F.size(signature(y)) == 0)
+    alike = both.where(bare | (_similarity(signature(x), signature(y)) >= ALIKE))
+    return alike.where(_similarity(shingle_hashes(x), shingle_hashes(y)) >= SIMILARITY - 1e-9).select("a", "b")
+
+
+def similar_lines(lines: DataFrame, store: TableStore) -> DataFrame:
+    """(node, component) of the lines that are similar to another; ``lines`` is stored and has (node, line)."""
+    ordered = lines.select("node", "line", F.sort_array(signature(F.col("line"))).alias("hashes"))
+    keyed = ordered.select("node", F.length("line").alias("length"), F.explode(_bands("line", "hashes")).alias("bucket"))
+    by_length = Window.partitionBy("bucket").orderBy("length", "node")
+    keyed = keyed.select("bucket", "node", F.lag("node").over(by_length).alias("before"), F.lead("node").over(by_length).alias("after"),
+                         F.row_number().over(by_length).alias("place"))
+    shared = store.write(keyed.where("before IS NOT NULL OR after IS NOT NULL").drop("after"), "shared")
+    held = store.write(lines.select("node", "line").join(shared.select("node").distinct(), "node"), "held")
+
+    # Neighbours by length first; they connect most groups.
+    pair = lambda a, b: [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+    links = store.write(_compared(shared.where("before IS NOT NULL").select(*pair("before", "node")).distinct(), held), "links")
+    first = connected_components(links, store, "first")
+
+    labelled = shared.join(first, "node", "left").select("bucket", "node", "place", F.coalesce("component", "node").alias("component"))
+    mixed = labelled.groupBy("bucket").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size")).where("low < high AND size > 2")
+    rest = store.write(labelled.join(mixed.select("bucket", "size"), "bucket"), "rest")
+    small, large = rest.where(F.col("size") <= PAIRED), rest.where(F.col("size") > PAIRED)
+    l, r = small.alias("l"), small.alias("r")
+    apart = l.join(r, (F.col("l.bucket") == F.col("r.bucket")) & (F.col("l.place") + 1 < F.col("r.place"))
+                   & (F.col("l.component") != F.col("r.component"))).select(*pair("l.node", "r.node"))
+    pairs = store.write(apart.union(_rare_pairs(large, held, store)).distinct(), "apart")
+    more = store.write(_compared(pairs, held), "more")
+    return first if more.isEmpty() else connected_components(links.union(more), store, "last")
+
+
+def _rare_pairs(rest: DataFrame, held: DataFrame, store: TableStore) -> DataFrame:
+    """Pairs (a, b) of different components that share a bucket and can be similar, judged by their rarest shingles.
+
+    Similar sets share SIMILARITY of either's shingles, so in any common order they share one of the first
+    1 - SIMILARITY of each, plus one. Ordered from rare to frequent, a passage that many lines hold comes last
+    and brings no pairs.
     """
+    nodes = store.write(rest.groupBy("node", "component").agg(F.collect_set("bucket").alias("buckets")), "crowded")
+    sets = nodes.join(held, "node").select("node", shingle_hashes(F.col("line")).alias("set"))
     size = F.size("set")
     first = size - F.ceil(SIMILARITY * size - 1e-9) + 1
     single = store.write(sets.select("node", size.alias("n"), first.alias("first"), F.explode("set").alias("shingle")), "shingles")
     common = single.groupBy("shingle").agg(F.count("*").alias("lines")).where("lines > 1")
-    held = single.join(common, "shingle").groupBy("node", "n", "first").agg(
-        F.sort_array(F.collect_list(F.struct("lines", "shingle"))).alias("held"))
+    ranked = single.join(common, "shingle").groupBy("node", "n", "first").agg(
+        F.sort_array(F.collect_list(F.struct("lines", "shingle"))).alias("ranked"))
     # Shingles of one line only come first in the order but match nothing.
-    places = F.greatest(F.col("first") - (F.col("n") - F.size("held")), F.lit(0)).cast("int")
-    keys = held.select("node", "n", F.size("held").alias("held"), F.posexplode(F.slice("held", F.lit(1), places)).alias("place", "key"))
-    keys = keys.select("node", "n", (F.col("held") - F.col("place")).alias("left"), "key.shingle")
-    keys = store.write(keys.join(components, "node"), "rare_shingles")
+    places = F.greatest(F.col("first") - (F.col("n") - F.size("ranked")), F.lit(0)).cast("int")
+    keys = ranked.select("node", "n", F.size("ranked").alias("ranked"), F.posexplode(F.slice("ranked", F.lit(1), places)).alias("place", "key"))
+    keys = keys.select("node", "n", (F.col("ranked") - F.col("place")).alias("left"), "key.shingle")
+    keys = store.write(keys.join(nodes, "node"), "rare_shingles")
     l, r = keys.alias("l"), keys.alias("r")
     # The first shingle that two sets share leaves them at most the rest of the shorter one in common.
     most = F.least("l.left", "r.left")
     near = most >= SIMILARITY * (F.col("l.n") + F.col("r.n") - most) - 1e-9
-    pairs = l.join(r, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.component") < F.col("r.component")) & near)
+    pairs = l.join(r, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.component") < F.col("r.component")) & near
+                   & F.arrays_overlap("l.buckets", "r.buckets"))
     return pairs.select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b")).distinct()
 
 
-def _alike(x: Column, y: Column) -> Column:
-    return F.size(F.array_intersect(x, y)) >= ALIKE * F.greatest(F.size(x), F.size(y))
-
-
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with only the first line, by id and position, of every component of similar lines.
 
     Lines are compared without case and outer spaces. Blank lines stay. A document whose lines
     all occur earlier keeps its row with an empty text; null texts stay null. Rows with the
     same id and text are one document and get the same result. Two different lines are taken
-    for one if their 64-bit hashes are equal, about once in 10^19 pairs.
+    for one if their 64-bit hashes are equal, about once in 10^19 pairs. Other columns may have any names.
     """
     store = TableStore(docs.sparkSession)
-    distinct, linked = similar_lines(docs, store, id_col, text_col)
-    named = distinct.select("node", "first", "n").join(linked, "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
+    # The document's own columns stay in a struct, so they cannot clash with those used here.
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), docs[id_col].alias("id"),
+                       F.xxhash64(docs[text_col]).alias("version"), docs[text_col].alias("text"))
+    found = _lines(rows)
+    lines = store.write(found.groupBy("node").agg(
+        F.min(F.struct("id", "version", "pos")).alias("first"), F.count("*").alias("n"), F.any_value("line").alias("line")), "lines")
+    linked = similar_lines(lines, store)
+    named = lines.select("node", "first", "n").join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     # Only lines with another occurrence can lose one.
-    kept = named.groupBy("component").agg(F.min("first").alias("kept"), F.sum("n").alias("n")).where("n > 1")
-    repeated = store.write(named.join(kept.select("component", "kept"), "component").select("node", "kept"), "repeated")
-    places = _lines(docs, id_col, text_col).select("id", "version", "pos", "node")
-    dropped = places.join(_checked_broadcast(repeated), "node").where(
-        ~F.struct("id", "version", "pos").eqNullSafe(F.col("kept")))
-    dropped = store.write(
-        dropped.groupBy("id", "version").agg(F.collect_set("pos").alias("dropped")), "dropped")
-    keyed = docs.withColumn("_version", F.xxhash64(text_col))
-    same = keyed[id_col].eqNullSafe(dropped["id"]) & (keyed["_version"] == dropped["version"])
-    left = F.filter(F.split(text_col, "\n"), lambda line, pos: ~F.array_contains("dropped", pos))
-    text = F.when(F.col("dropped").isNull(), F.col(text_col)).otherwise(F.array_join(left, "\n"))
-    joined = keyed.join(_checked_broadcast(dropped), same, "left").withColumn("_text", text)
-    return joined.select(*[F.col("_text").alias(c) if c == text_col else keyed[c] for c in docs.columns])
+    kept = named.groupBy("component").agg(F.min("first").alias("kept"), F.sum("n").alias("all")).where("`all` > 1")
+    repeated = store.write(named.join(kept, "component").select("node", "kept", "n"), "repeated")
+    store.drop("lines", "shared", "held", "apart", "shingles", "rare_shingles", "rest")
+
+    places = look_up(found.select("id", "version", "pos", "node"), repeated, "node", "n")
+    dropped = places.where(F.col("kept").isNotNull() & ~F.struct("id", "version", "pos").eqNullSafe(F.col("kept")))
+    dropped = store.write(dropped.groupBy(F.col("id").alias("_id"), F.col("version").alias("_version")).agg(
+        F.sort_array(F.collect_set("pos")).alias("gone")), "dropped")
+    same = rows["id"].eqNullSafe(dropped["_id"]) & (rows["version"] == dropped["_version"])
+    joined = rows.join(dropped, same, "left").select("doc", "text", "gone", F.split("text", "\n").alias("parts"))
+    # The stretches between dropped lines, so a long document costs no more than its length.
+    before = F.concat(F.array(F.lit(-1)), "gone")
+    after = F.concat("gone", F.array(F.size("parts")))
+    stretches = F.zip_with(before, after, lambda a, b: F.slice("parts", a + 2, b - a - 1))
+    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(F.flatten(stretches), "\n"))
+    return joined.select("doc", text.alias("text")).select(
+        *[F.col("text") if c == text_col else F.col("doc").getField(c).alias(c) for c in docs.columns]).toDF(*docs.columns)

@@ -6,7 +6,7 @@ import re
 import pytest
 import xxhash
 
-from queuecast.llm import chat, components, decontaminate, jobs, linededup, pieces, pii, sharding, simhash, toxicity
+from queuecast.llm import chat, decontaminate, jobs, linededup, pieces, pii, sharding, simhash, toxicity
 
 SCHEMA = "doc_id bigint, text string, node string, component string"
 
@@ -128,6 +128,15 @@ def test_short_lines_with_one_changed_letter_are_similar(spark):
     assert len(similar) >= 35 and gone <= similar and len(gone) >= 0.9 * len(similar)
 
 
+def test_extra_columns_and_many_repeated_lines(spark):
+    """A document of very many equal lines, and columns with names that could be used inside."""
+    names = "doc_id text dropped _version node id version doc parts gone kept first n line".split()
+    rows = [(1, "same\n" * 100_000 + "end", *"abcdefghijkl"), (2, "x\nSAME\ny", *"abcdefghijkl"), (None, None, *[None] * 12)]
+    got = linededup.drop_repeated_lines(spark.createDataFrame(rows, ", ".join(f"`{n}` {'long' if n == 'doc_id' else 'string'}" for n in names)))
+    assert got.columns == names
+    assert {r[0]: tuple(r)[1:] for r in got.collect()} == {1: ("same\nend", *rows[0][2:]), 2: ("x\ny", *rows[1][2:]), None: (None,) * 13}
+
+
 def test_lines_that_differ_late_in_a_word_stay(spark):
     rows = [(1, "bundesverfassungsgericht"), (2, "bundesverfassungsbeschwerde"), (3, "acgtacgtacgtaaaaaaaaccc"), (4, "acgtacgtacgtggggtttt"),
             (5, "abc"), (6, "abd"), (7, "ABC")]
@@ -137,7 +146,7 @@ def test_lines_that_differ_late_in_a_word_stay(spark):
 
 def test_similar_lines_in_a_large_bucket_against_all_pairs(spark, monkeypatch):
     """Lines that share a passage, some of them near copies of another; far more than a bucket has leaders."""
-    monkeypatch.setattr(components, "COMPARED", 8)
+    monkeypatch.setattr(linededup, "PAIRED", 8)
     rng = random.Random(5)
     passage, lines = words(rng, 40), []
     for _ in range(60):
