@@ -35,9 +35,11 @@ def encode_text(docs: DataFrame, model_file: str | None = None) -> DataFrame:
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every document, and whether they decode to exactly its text."""
-    coded = encode_text(_table(spark, folder, "documents").select("doc_id", "text"))
-    restored = pieces.decode_pieces(F.col("pieces"), pieces.load_pieces(piece_file()))
-    return coded.select("doc_id", "pieces", "n_pieces", restored.eqNullSafe(F.col("text")).alias("restored"))
+    ship_package(spark)
+    coded = pieces.encode_and_restore(F.col("text"), pieces.load_pieces(piece_file()))
+    coded = _table(spark, folder, "documents").select("doc_id", coded.alias("coded"))
+    count = F.coalesce(F.array_size("coded.pieces"), F.lit(0)).cast("long")
+    return coded.select("doc_id", "coded.pieces", count.alias("n_pieces"), "coded.restored")
 
 
 def find_leaked_benchmarks(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ piece covers become byte pieces. Pieces hold plain spaces in place of the whites
 so a literal marker character in a text is encoded as bytes and decoding is exact.
 """
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from math import log
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 MARKER = "▁"
 UNKNOWN_PENALTY = 10.0  # below the worst piece, as SentencePiece scores characters it does not know
-SLICE = 4 << 20  # bytes of text segmented at a time
+SLICE = 1 << 19  # bytes of text encoded at a time
 
 
 class PieceModel:
@@ -223,20 +224,57 @@ def load_pieces(path: str) -> PieceModel:
 
 def _slices(batch: pa.Array) -> Iterator[pa.Array]:
     """Parts of a batch of texts with about SLICE bytes each; a longer text is a part of its own."""
-    sizes = pc.fill_null(pc.binary_length(batch), 0).to_numpy(zero_copy_only=False).cumsum()
+    sizes = pc.fill_null(pc.binary_length(batch), 0).to_numpy(zero_copy_only=False).astype(np.int64).cumsum()
     cuts = np.flatnonzero(np.diff(sizes // SLICE, prepend=0))
     for lo, hi in zip(np.append(0, cuts), np.append(cuts, len(batch))):
         if hi > lo:
             yield batch.slice(lo, hi - lo)
 
 
+def _encode_long(text: str, model: PieceModel) -> pa.Array:
+    """Encode one text in stretches of about SLICE characters that end before the space of a new word."""
+    ends = bytes(b for b in range(97, 123) if not model.inside[b, 32]).decode()  # no piece goes on from these to a space
+    stops = re.compile(f"(?<=[{ends}]) (?=[a-zA-Z])") if ends else re.compile(r"(?!)")
+    start, ids = 0, []
+    while found := stops.search(text, start + SLICE):
+        # The space itself is the one that encoding adds to the next stretch.
+        ids.append(model.encode(pa.array([text[start : found.start()]])).flatten())
+        start = found.end()
+    ids = pa.concat_arrays([*ids, model.encode(pa.array([text[start:]])).flatten()])
+    return pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids)
+
+
+def _encoded(batch: pa.Array, model: PieceModel) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """(texts, piece ids) of a batch in parts."""
+    for part in _slices(batch):
+        long = len(part) == 1 and (pc.binary_length(part)[0].as_py() or 0) > 2 * SLICE
+        yield part, _encode_long(part[0].as_py(), model) if long else model.encode(part)
+
+
 def encode_pieces(text: Column, model: PieceModel) -> Column:
     """Piece ids (array<int>) of a text column."""
 
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.concat_arrays([model.encode(part) for part in _slices(batch)] or [pa.array([], pa.list_(pa.int32()))])
+            yield pa.concat_arrays([ids for _, ids in _encoded(batch, model)] or [pa.array([], pa.list_(pa.int32()))])
+
+    return encoded(text)
+
+
+def encode_and_restore(text: Column, model: PieceModel) -> Column:
+    """``pieces`` of a text column, and ``restored``: whether they decode to exactly the text, a null to null."""
+    kind = pa.struct([("pieces", pa.list_(pa.int32())), ("restored", pa.bool_())])
+
+    def checked(texts: pa.Array, ids: pa.Array) -> pa.Array:
+        back = model.decode(ids)
+        same = pc.or_kleene(pc.fill_null(pc.equal(back, texts), False), pc.and_(pc.is_null(back), pc.is_null(texts)))
+        return pa.StructArray.from_arrays([ids, same], fields=list(kind))
+
+    @F.arrow_udf("struct<pieces:array<int>,restored:boolean>")
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.concat_arrays([checked(*part) for part in _encoded(batch, model)] or [pa.array([], kind)])
 
     return encoded(text)
 

@@ -95,7 +95,9 @@ def allot_thresholds(groups: list[list[int]], agree: np.ndarray, n: int, max_bit
 
 def plan_search(sample: np.ndarray, n: int, max_bits: int) -> list[tuple[int, int]]:
     """(partition mask, ignored bits) for every bucket key of a fingerprint, from the cheapest plan."""
-    share = ((sample[:, None] >> np.arange(BITS)) & 1).mean(axis=0) if len(sample) else np.full(BITS, 0.5)
+    if not len(sample):
+        return []
+    share = ((sample[:, None] >> np.arange(BITS)) & 1).mean(axis=0)
     agree = share**2 + (1 - share) ** 2
     plans = []
     for parts in range(1, max_bits + 2):
@@ -131,8 +133,10 @@ def simhash_groups(
     nodes = store.write(prints.groupBy("node").agg(F.min("id").alias("least")), "nodes")
     n = nodes.count()
     sample = nodes.select("node").sample(min(1.0, SAMPLE / max(n, 1)), seed=1).limit(2 * SAMPLE)
-    keys = plan_search(np.array([r.node for r in sample.collect()], np.int64), n, max_bits)
-    buckets = F.array(*[
+    # A sample may miss all of a few fingerprints.
+    seen = [r.node for r in sample.collect()] or [r.node for r in nodes.select("node").limit(1).collect()]
+    keys = plan_search(np.array(seen, np.int64), n, max_bits)
+    buckets = F.array(F.lit(None).cast("long")) if not keys else F.array(*[
         F.xxhash64(F.lit(i), F.col("node").bitwiseAND(F.lit(_signed(mask & ~off)))) for i, (mask, off) in enumerate(keys)
     ])
     members = nodes.select(F.explode(buckets).alias("bucket"), "node")

@@ -3,6 +3,7 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -56,6 +57,15 @@ def test_pieces_restore_every_text(docs, texts):
     assert got[0].pieces is None and got[0].n_pieces == 0 and got[1].pieces == []
 
 
+def test_long_texts_are_encoded_in_stretches(spark, docs, texts, monkeypatch):
+    model = pieces.load_pieces(jobs.piece_file())
+    whole = model.encode(pa.array(texts)).to_pylist()
+    monkeypatch.setattr(pieces, "SLICE", 100)
+    assert [ids for _, part in pieces._encoded(pa.array(texts), model) for ids in part.to_pylist()] == whole
+    checked = docs.select("doc_id", pieces.encode_and_restore(docs["text"], model).alias("c")).collect()
+    assert {r.doc_id: r.c.pieces for r in checked} == dict(enumerate(whole)) and all(r.c.restored for r in checked)
+
+
 def test_segmentation_has_the_best_score():
     vocabulary = {" ": -3.0, "a": -2.0, "b": -2.5, "ab": -3.0, "ba": -3.1, " ab": -3.3, "aba": -4.0}
     names = [*vocabulary, *(None for _ in range(256))]
@@ -66,8 +76,6 @@ def test_segmentation_has_the_best_score():
             return 0.0
         return max(score + best(text[len(piece) :]) for piece, score in vocabulary.items() if text.startswith(piece))
 
-    import pyarrow as pa
-
     rng = random.Random(1)
     samples = ["".join(rng.choices("ab ", k=rng.randint(1, 12))) for _ in range(60)]
     for text, ids in zip(samples, model.encode(pa.array(samples)).to_pylist()):
@@ -234,5 +242,5 @@ def test_contexts_are_followed_until_nothing_is_new(spark):
 
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id bigint, text string")
-    for job in (sharding.shard_by_size, simhash.simhash_groups, linededup.drop_repeated_lines, pii.personal_data_digest):
+    for job in (jobs.encode_text, sharding.shard_by_size, simhash.simhash_groups, linededup.drop_repeated_lines, pii.personal_data_digest):
         assert job(none).collect() == []
