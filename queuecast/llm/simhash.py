@@ -115,21 +115,12 @@ def _signed(x: int) -> int:
     return x - (1 << BITS) if x >> (BITS - 1) else x
 
 
-def simhash_groups(
-    docs: DataFrame, shingle: int = 3, max_bits: int = 3, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """One row per document: its id, ``fingerprint`` (16 hex digits) and ``component_id``.
-
-    Documents link when their fingerprints differ in at most ``max_bits`` bits; a component
-    is named by its least id. Null and blank texts have fingerprint zero and link like any
-    other; a null id keeps its row and never names a component unless all ids are null.
-    Equal fingerprints are one node of the graph, so copies cost nothing.
-    """
+def _group(docs: DataFrame, shingle: int, max_bits: int, id_col: str, text_col: str, store: TableStore) -> tuple[DataFrame, DataFrame]:
+    """(id, version, node) of every document, and (node, component, component_id) of every fingerprint."""
     ship_package(docs.sparkSession)
-    store = TableStore(docs.sparkSession)
-    prints = store.write(
-        docs.select(F.col(id_col).alias("id"), fingerprint_of(F.col(text_col), shingle).alias("node")), "prints"
-    )
+    text = docs[text_col]
+    prints = store.write(docs.select(
+        docs[id_col].alias("id"), F.xxhash64(text).alias("version"), fingerprint_of(text, shingle).alias("node")), "prints")
     nodes = store.write(prints.groupBy("node").agg(F.min("id").alias("least")), "nodes")
     n = nodes.count()
     sample = nodes.select("node").sample(min(1.0, SAMPLE / max(n, 1)), seed=1).limit(2 * SAMPLE)
@@ -146,7 +137,38 @@ def simhash_groups(
     )
     named = nodes.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = store.write(named.join(names, "component").select("node", "component_id"), "named")
+    return prints, store.write(named.join(names, "component").select("node", "component", "component_id"), "named")
+
+
+def simhash_groups(
+    docs: DataFrame, shingle: int = 3, max_bits: int = 3, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """One row per document: its id, ``fingerprint`` (16 hex digits) and ``component_id``.
+
+    Documents link when their fingerprints differ in at most ``max_bits`` bits; a component
+    is named by its least id. Null and blank texts have fingerprint zero and link like any
+    other; a null id keeps its row and never names a component unless all ids are null.
+    Equal fingerprints are one node of the graph, so copies cost nothing.
+    """
+    prints, named = _group(docs, shingle, max_bits, id_col, text_col, TableStore(docs.sparkSession))
     return prints.join(named, "node").select(
         F.col("id").alias(id_col), F.lpad(F.lower(F.hex("node")), 16, "0").alias("fingerprint"), "component_id"
     )
+
+
+def first_of_groups(
+    docs: DataFrame, shingle: int = 3, max_bits: int = 3, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """``docs`` with one row of every group of ``simhash_groups``: that with the least id.
+
+    Rows without an id come last. Rows that share an id are told apart by their texts, so each group
+    keeps a row whatever its ids.
+    """
+    store = TableStore(docs.sparkSession)
+    prints, named = _group(docs, shingle, max_bits, id_col, text_col, store)
+    order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "version")
+    first = prints.join(named, "node").groupBy("component").agg(F.min(order).alias("first"))
+    first = store.write(first.select(F.col("first.id").alias("_id"), F.col("first.version").alias("_version")), "first")
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), docs[id_col].alias("id"), F.xxhash64(docs[text_col]).alias("version"))
+    kept = rows.join(first, F.col("id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version")), "left_semi")
+    return kept.dropDuplicates(["id", "version"]).select("doc.*")
