@@ -14,34 +14,41 @@ from queuecast.storage import TableStore
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the classifier does not call toxic; it learns from the folder's labels."""
+    """Documents that the classifier does not call toxic; it learns from the folder's labels.
+
+    Null and empty texts are scored like any other, repeated rows alike; without labels nothing is toxic.
+    """
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~toxicity.in_fold(F.col("doc_id")))
     model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id"))
     return docs.where(toxicity.toxicity_score(F.col("text"), model) < toxicity.THRESHOLD)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without lines that an earlier document or line holds, exactly or nearly."""
-    return linededup.drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Documents without lines that an earlier document or line holds, exactly or nearly.
+
+    No row goes: a text of which nothing is left is empty, a null text stays null.
+    """
+    left = linededup.drop_repeated_lines(docs)
+    return left.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else left
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, that with the least id, of every group of near copies."""
-    groups = simhash.simhash_groups(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    # Repeated rows share an id, so one of them is chosen as well.
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["doc_id"]), "left_semi").dropDuplicates(["doc_id"])
+    """One document, that with the least id, of every group of near copies.
+
+    Null and blank texts are copies of each other. Missing and shared ids cost no group its document.
+    """
+    return simhash.first_of_groups(docs)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no passage of a benchmark item."""
+    """Documents that hold no passage of a benchmark item; null and empty texts hold none."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    found = decontaminate.find_benchmark_text(docs, benchmark)
-    return found.where(F.size("overlap.spans") == 0).drop("overlap")
+    packed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), "text")
+    return decontaminate.find_benchmark_text(packed, benchmark).where(F.size("overlap.spans") == 0).select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Id and piece ids of every document that is left."""
+    """Id and piece ids of every document that is left; a null text has null pieces, an empty one none."""
     return jobs.encode_text(docs.select("doc_id", "text")).select("doc_id", "pieces", "n_pieces")
 
 
