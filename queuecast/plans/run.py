@@ -271,11 +271,8 @@ class ForecastRun:
     # ---- forward forecast ------------------------------------------------------------
     @cached_property
     def forward_train(self) -> DataFrame:
-        """All cleaned days as training rows, with the driver attached (written once)."""
-        train = self.clean.select("segment", "date", F.col("clean").alias("y"))
-        if not self.orders_provided:
-            return train
-        return self.store.write(train.join(self.aligned, ["segment", "date"], "left"), "forward_train")
+        """All cleaned days as training rows, with the driver attached."""
+        return self.holdout.select("segment", "date", "y", *(["orders"] if self.orders_provided else []))
 
     @cached_property
     def forward_days(self) -> DataFrame:
