@@ -130,30 +130,46 @@ def melt_wide_actuals(spark: SparkSession, path: str) -> DataFrame:
     return melt_known(run, run.inputs.wide_actuals)
 
 
-def append_inputs(spark: SparkSession, path: str) -> DataFrame:
-    """Append keyed entries to the actuals log and their orders to the orders log."""
+def _edited_logs(run: ForecastRun, logs: EditLogs | None, *given: str) -> EditLogs:
+    """``logs``, or new ones in the run's own folder that begin with the ``given`` input tables."""
+    if logs is None:
+        logs = EditLogs(run.spark, run.store.path("logs"))
+        with logs.edit() as draft:
+            for name in given:
+                draft.replace(name, run.inputs.table(name))
+    return logs
+
+
+def append_inputs(spark: SparkSession, path: str, logs: EditLogs | None = None, edit: str = "append_inputs") -> DataFrame:
+    """Append keyed entries to the actuals log and their orders to the orders log; returns the orders log.
+
+    Give stored ``logs`` to let the next run start from them. Entries that were appended under the id ``edit``
+    before are not appended again.
+    """
     run = _run(spark, path)
-    tables = run.inputs
-    run.store.write(actuals.actuals_log(tables.actual_entries).orderBy("seq"), "actuals_log")
-    return run.store.write(actuals.append_orders(tables.order_log, tables.actual_entries), "orders_log")
+    logs = _edited_logs(run, logs, "order_log")
+    with logs.edit(edit) as draft:
+        draft.key_actuals(run.inputs.actual_entries)
+    return logs.tables()["order_log"].select("order_date", "orders")
 
 
 # Names removed by the calendar-edit job.
 DELETED_EVENT_NAMES = ("Price Update Notice", "Summer Promo", "No Such Event")
 
 
-def delete_events(spark: SparkSession, path: str, names: tuple[str, ...] = DELETED_EVENT_NAMES) -> DataFrame:
-    """Remove calendar rows by exact name; report the rows removed per name."""
+def delete_events(
+    spark: SparkSession, path: str, names: tuple[str, ...] = DELETED_EVENT_NAMES, logs: EditLogs | None = None
+) -> DataFrame:
+    """Remove calendar rows by exact name from the stored ``logs``; report the rows removed per name."""
     run = _run(spark, path)
-    kept, report = remove_events(run.inputs.event_calendar, list(names))
-    run.store.write(kept, "event_calendar")
-    return report
+    with _edited_logs(run, logs, "event_calendar").edit() as draft:
+        return draft.delete_events(names)
 
 
-def import_upload(spark: SparkSession, path: str, logs: EditLogs | None = None) -> DataFrame:
+def import_upload(spark: SparkSession, path: str, logs: EditLogs | None = None, edit: str = "import_upload") -> DataFrame:
     """Classify the input tables, uploaded as files, and append each one's rows to the matching log.
 
-    Without ``logs`` the rows go to new logs in the run's own folder.
+    All uploads are stored as one edit, in ``logs`` if they are given: either every log has its rows or none.
     """
     run = _run(spark, path)
     tables = {
@@ -162,10 +178,9 @@ def import_upload(spark: SparkSession, path: str, logs: EditLogs | None = None)
     known = _known_codes(run, [c for df in tables.values() for c in df.columns])
     report, imported = uploads.import_upload(tables, known)
     report = run.store.write(report, "upload_report")
-    logs = logs or EditLogs(spark, run.store.path("logs"))
-    for row in report.collect():
-        if row["kind"]:
-            logs.append_upload(row["kind"], imported[row["upload"]])
+    with _edited_logs(run, logs, "actual_entries", "order_log", "event_calendar").edit(edit) as draft:
+        for row in report.where("kind IS NOT NULL").collect():
+            draft.append_upload(row["kind"], imported[row["upload"]])
     return report
 
 

@@ -58,9 +58,12 @@ class VersionedTable:
         """Version ``version`` (default: the newest); an empty table if there is none."""
         v = self.latest() if version is None else version
         if v is None:
-            return self.spark.createDataFrame([], self.schema)
+            return self.empty()
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={v}")
 
+    def empty(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.schema)
+
     def write(self, df: DataFrame, version: int) -> DataFrame:
         """Write ``df`` as version ``version`` (replacing a partial or earlier write of it)."""
         df.select(*[c.split(" ")[0] for c in self.schema.split(", ")]).write.mode("overwrite").parquet(

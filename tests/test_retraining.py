@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from queuecast.plans import queries, retraining
@@ -13,6 +15,7 @@ from queuecast.sources import InputTables
 from queuecast.sources.calendar import parse_event_calendar
 from queuecast.sources.logs import EditLogs
 from queuecast.sources.workbooks import read_workbook
+from queuecast.streaming.store import VersionedTable
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 
@@ -36,17 +39,69 @@ def test_each_edit_reaches_the_next_run(spark, small_dir):
     assert got.where("run = 3").count() > 0
 
 
+DAY = dt.date(2026, 1, 5)
+ENTRY = "entry_id long, entry_date date, segment string, contacts double, orders double"
+
+
 def test_logs_keep_edits(spark, tmp_path):
+    """Made-up entries: the upload comes last, and the larger of its two values counts."""
+    logs = EditLogs(spark, str(tmp_path / "logs"))
+    keyed = spark.createDataFrame([(8, DAY, "US-PH-EN", 6.0, None), (7, DAY, " US-PH-EN ", 5.0, 2.0)], ENTRY)
+    for _ in range(2):  # repeated under its id, an edit adds nothing
+        with logs.edit("keyed") as draft:
+            draft.key_actuals(keyed)
+    with logs.edit() as draft:
+        draft.upload_actuals(spark.createDataFrame(
+            [(DAY, "US-PH-EN", 9.0), (DAY, "US-PH-EN", 4.0)], "date date, segment string, contacts double"))
+    stored = EditLogs(spark, str(tmp_path / "logs"))
+    entries = stored.tables()["actual_entries"].orderBy("entry_id").collect()
+    assert [(r.segment, r.contacts) for r in entries] == [("US-PH-EN", v) for v in (5.0, 6.0, 4.0, 9.0)]
+    assert [r.orders for r in stored.tables()["order_log"].collect()] == [2.0]
+    assert [r.edit for r in stored.journal().collect()] == ["keyed"]
+
+
+@pytest.mark.parametrize("failing", ["actual_entries", "order_log", "manifest"])
+def test_an_edit_that_fails_midway_changes_no_log(spark, tmp_path, monkeypatch, failing):
     logs = EditLogs(spark, str(tmp_path / "logs"))
-    # Made-up entries: the upload comes last, and the larger of its two values counts.
-    entry = "entry_id long, entry_date date, segment string, contacts double, orders double"
-    day = spark.sql("SELECT DATE '2026-01-05' AS d").first().d
-    logs.key_actuals(spark.createDataFrame([(7, day, "US-PH-EN", 5.0, 2.0), (8, day, "US-PH-EN", 6.0, None)], entry))
-    logs.upload_actuals(spark.createDataFrame(
-        [(day, "US-PH-EN", 9.0), (day, "US-PH-EN", 4.0)], "date date, segment string, contacts double"))
-    stored = EditLogs(spark, str(tmp_path / "logs")).tables()
-    assert [r.contacts for r in stored["actual_entries"].orderBy("entry_id").collect()] == [5.0, 6.0, 4.0, 9.0]
-    assert [r.orders for r in stored["order_log"].collect()] == [2.0]
+    entry = lambda i: spark.createDataFrame([(i, DAY, "US-PH-EN", 5.0, float(i))], ENTRY)
+    with logs.edit("first") as draft:
+        draft.key_actuals(entry(1))
+    write = VersionedTable.write
+
+    def broken(table, df, version):
+        if table.path.endswith(failing):
+            raise OSError("no space")
+        return write(table, df, version)
+
+    monkeypatch.setattr(VersionedTable, "write", broken)
+    with pytest.raises(OSError), logs.edit("second") as draft:
+        draft.key_actuals(entry(2))
+    monkeypatch.undo()
+    state = lambda: [sorted(r[0] for r in logs.tables()[n].select(c).collect()) for n, c in (("actual_entries", "entry_id"), ("order_log", "orders"))]
+    assert state() == [[1], [1.0]]
+    with logs.edit("second") as draft:
+        draft.key_actuals(entry(2))
+    assert state() == [[1, 2], [1.0, 2.0]]
+
+
+def test_edit_jobs_reach_the_next_run(spark, small_dir, tmp_path):
+    """Every job edits the same stored logs; run again, the appending ones add nothing."""
+    given, logs = InputTables(spark, small_dir), EditLogs(spark, str(tmp_path / "logs"))
+    with logs.edit() as draft:
+        for name in ("order_log", "event_calendar"):
+            draft.replace(name, given.table(name))
+    sizes = lambda: {name: table.count() for name, table in logs.tables().items()}
+    queries.append_inputs(spark, small_dir, logs)
+    queries.import_upload(spark, small_dir, logs)
+    removed = sum(r.removed for r in queries.delete_events(spark, small_dir, logs=logs).collect())
+    once = sizes()
+    queries.append_inputs(spark, small_dir, logs)
+    queries.import_upload(spark, small_dir, logs)
+    assert sizes() == once and removed > 0
+    assert once["actual_entries"] > given.actual_entries.count() and once["order_log"] > given.order_log.count()
+    before = ForecastRun(spark, small_dir).forecast
+    after = ForecastRun(spark, small_dir, inputs=InputTables(spark, small_dir, logs.tables())).forecast
+    assert not after.exceptAll(before).isEmpty()
 
 
 def test_past_forecast_against_a_run_on_the_past(spark, small_dir):
