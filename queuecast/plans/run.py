@@ -56,6 +56,14 @@ class ForecastRun:
         self._entries = entries
         self._volume = volume
 
+    def only(self, segments: DataFrame) -> ForecastRun:
+        """This run for some of its series; the history's span, orders and events stay those of all."""
+        part = ForecastRun(
+            self.spark, self.inputs.path, self.config, self.models, self.cleaning_mode, inputs=self.inputs)
+        part.span = self.span
+        part.panel = self.panel.join(segments, "segment", "left_semi")
+        return part
+
     # ---- panel -------------------------------------------------------------
     @cached_property
     def entries(self) -> DataFrame:

@@ -105,13 +105,13 @@ def merge_actuals_into_panel(spark: SparkSession, path: str, max_files: int | No
 
 # ---- rolling refresh ------------------------------------------------------------------
 class RollingRefresh:
-    """Takes in new feed files and keyed entries, then rewrites the forecast.
+    """Takes in new feed files and keyed entries, and rewrites the forecast after every batch of entries.
 
     The log keeps one folder per micro-batch, written with overwrite, so a replayed batch
     replaces itself. New feed files are folded into the stored daily volume by
-    :func:`stream_daily_volume`, so the raw feeds are not scanned again. The forecast is made
-    once at the end of a run, from everything that has landed: a new day moves every series'
-    origin, so a forecast per micro-batch would only be thrown away.
+    :func:`stream_daily_volume`, so the raw feeds are not scanned again. Beside the forecast lies a hash of what
+    each series was forecast from. Only series whose hash is new are fitted again: a correction changes its own
+    segment and the total, while a new last day, or another order log or calendar, changes all.
     """
 
     def __init__(self, spark: SparkSession, path: str, job: str, run_options: dict):
@@ -120,7 +120,9 @@ class RollingRefresh:
         self.base = job_dir(spark, job, path)
         self.log = f"{self.base}/actuals_log"
         self.forecast = VersionedTable(spark, f"{self.base}/forecast", FORECAST_SCHEMA)
+        self.sources = VersionedTable(spark, f"{self.base}/sources", "segment string, source long")
         self.run_options = run_options
+        self.volume: DataFrame | None = None  # daily feed sums; the feeds are summed anew without them
 
     def append(self, batch: DataFrame, batch_id: int) -> None:
         columns = [c.split(" ")[0] for c in ENTRY_SCHEMA.split(", ")]
@@ -131,13 +133,46 @@ class RollingRefresh:
             return self.spark.createDataFrame([], ENTRY_SCHEMA)
         return self.spark.read.schema(ENTRY_SCHEMA + ", batch long").parquet(self.log).drop("batch")
 
+    def refresh(self) -> list[str]:
+        """Rewrite the forecast from everything in the log; returns the segments that were fitted again."""
+        run = ForecastRun(self.spark, self.path, entries=self.entries(), volume=self.volume, **self.run_options)
+        sources = run.store.write(series_sources(run), "sources")
+        stored = max(set(self.forecast.versions()) & set(self.sources.versions()), default=None)
+        known = self.sources.empty() if stored is None else self.sources.read(stored)
+        changed = run.store.write(sources.join(known, ["segment", "source"], "left_anti").select("segment"), "changed")
+        segments = [row.segment for row in changed.collect()]
+        if segments:
+            part = run.only(changed)
+            kept = self.forecast.empty() if stored is None else self.forecast.read(stored)
+            kept = kept.join(changed, "segment", "left_anti").join(sources, "segment", "left_semi")
+            version = max([-1, *self.forecast.versions(), *self.sources.versions()]) + 1
+            self.forecast.write(kept.unionByName(part.forecast), version)
+            self.sources.write(sources, version)
+            part.close()
+        run.close()
+        return segments
+
     def run(self, max_files: int | None = None) -> DataFrame:
-        volume = stream_daily_volume(self.spark, self.path, max_files)
-        _run_stream(read_stream(self.spark, self.path, "actual_entries", max_files), self.append, f"{self.base}/checkpoint")
-        run = ForecastRun(self.spark, self.path, entries=self.entries(), volume=volume, **self.run_options)
-        self.forecast.write(run.forecast, max([-1, *self.forecast.versions()]) + 1)
-        run.store.remove()
-        return self.forecast.read()
+        self.volume = stream_daily_volume(self.spark, self.path, max_files)
+        refreshed = []
+
+        def take_in(batch: DataFrame, batch_id: int) -> None:
+            self.append(batch, batch_id)
+            refreshed.append(self.refresh())
+
+        _run_stream(read_stream(self.spark, self.path, "actual_entries", max_files), take_in, f"{self.base}/checkpoint")
+        if not refreshed:  # no new entries, but the feeds or the other inputs may have changed
+            self.refresh()
+        return self.forecast.read(max(set(self.forecast.versions()) & set(self.sources.versions())))
+
+
+def series_sources(run: ForecastRun) -> DataFrame:
+    """(segment, source): a hash of a series' days and of the inputs that all series share."""
+    added = lambda *columns: F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))
+    shared = [table.agg(added(F.lit(k), *table.columns).alias("h")) for k, table in enumerate(
+        (run.inputs.order_log, run.inputs.event_calendar, run.inputs.cleaning_windows))]
+    shared = str(shared[0].union(shared[1]).union(shared[2]).agg(F.sum("h")).first()[0])
+    return run.panel.groupBy("segment").agg(F.xxhash64(F.lit(shared), F.count("*"), added("date", "value")).alias("source"))
 
 
 def rolling_refresh_native(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:

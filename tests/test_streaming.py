@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from queuecast.operators import panel as panel_ops
 from queuecast.plans import queries as q
+from queuecast.plans.run import ForecastRun
 from queuecast.sources import InputTables
 from queuecast.streaming import jobs
 from queuecast.streaming.merge import PanelStore
@@ -69,3 +70,22 @@ def test_rolling_refresh_is_idempotent_under_replayed_batches(spark, folder):
     refresh.append(entries.filter(~half), 1)
     kept = [r.entry_id for r in refresh.entries().collect()]
     assert sorted(kept) == sorted(r.entry_id for r in entries.collect())
+
+
+def test_a_correction_refits_only_its_segment_and_the_total(spark, folder):
+    refresh = jobs.RollingRefresh(spark, folder, f"refresh-correction-{tempfile.mkdtemp(prefix='r').split('/')[-1]}", {})
+    entries = InputTables(spark, folder).actual_entries
+    refresh.append(entries, 0)
+    assert len(refresh.refresh()) == q.rank_segments(spark, folder).count()
+    assert refresh.refresh() == []  # a replayed batch changes nothing
+    panel = q.build_daily_panel(spark, folder).where("segment <> 'total' AND value > 0")
+    row = panel.orderBy(F.desc("date"), "segment").first()
+    # A made-up correction of a day that has contacts already.
+    correction = entries.orderBy(F.desc("entry_id")).limit(1).select(
+        (F.col("entry_id") + 1).alias("entry_id"), F.lit(row.date).alias("entry_date"), F.lit(row.segment).alias("segment"),
+        F.lit(row.value * 3).alias("contacts"), F.lit(None).cast("double").alias("orders"), "keyed_at")
+    refresh.append(correction, 1)
+    assert sorted(refresh.refresh()) == sorted([row.segment, "total"])
+    want = ForecastRun(spark, folder, entries=entries.select(correction.columns).union(correction)).forecast
+    assert_same_rows(refresh.forecast.read().toPandas(), want.toPandas())
+    assert len(refresh.forecast.versions()) == 2
