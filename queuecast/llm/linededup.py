@@ -92,17 +92,30 @@ def similar_lines(lines: DataFrame, store: TableStore) -> DataFrame:
     links = store.write(_compared(shared.where("before IS NOT NULL").select(*pair("before", "node")).distinct(), held), "links")
     first = connected_components(links, store, "first")
 
-    labelled = shared.join(first, "node", "left").select("bucket", "node", "place", F.coalesce("component", "node").alias("component"))
-    mixed = labelled.groupBy("bucket").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size")).where("low < high AND size > 2")
-    rest = store.write(labelled.join(mixed.select("bucket", "size"), "bucket"), "rest")
+    # Variants of one line are often similar to it but not to each other, so each meets the line with the most links.
+    rest = _mixed(shared, first, store, "mixed")
+    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
+    hubs = rest.join(degree, "node").groupBy("bucket").agg(F.max(F.struct("degree", "node", "component")).alias("hub"))
+    met = rest.join(hubs, "bucket").where(F.col("component") != F.col("hub.component")).select(*pair("node", F.col("hub.node"))).distinct()
+    links = links.union(store.write(_compared(met, held), "hub_links"))
+    second = connected_components(links, store, "second")
+
+    rest = _mixed(shared, second, store, "rest")
     small, large = rest.where(F.col("size") <= PAIRED), rest.where(F.col("size") > PAIRED)
     l, r = small.alias("l"), small.alias("r")
     apart = l.join(r, (F.col("l.bucket") == F.col("r.bucket")) & (F.col("l.place") + 1 < F.col("r.place"))
                    & (F.col("l.component") != F.col("r.component"))).select(*pair("l.node", "r.node"))
     pairs = store.write(apart.union(_rare_pairs(large, held, store)).distinct(), "apart")
     more = store.write(_compared(pairs, held), "more")
-    return first if more.isEmpty() else connected_components(links.union(more), store, "last")
+    return second if more.isEmpty() else connected_components(links.union(more), store, "last")
+
+
+def _mixed(shared: DataFrame, components: DataFrame, store: TableStore, name: str) -> DataFrame:
+    """The rows of buckets whose lines, more than two, still lie in several components; with ``component`` and ``size``."""
+    labelled = shared.join(components, "node", "left").select("bucket", "node", "place", F.coalesce("component", "node").alias("component"))
+    mixed = labelled.groupBy("bucket").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size")).where("low < high AND size > 2")
+    return store.write(labelled.join(mixed.select("bucket", "size"), "bucket"), name)
 
 
 def _rare_pairs(rest: DataFrame, held: DataFrame, store: TableStore) -> DataFrame:
@@ -154,7 +167,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     # Only lines with another occurrence can lose one.
     kept = named.groupBy("component").agg(F.min("first").alias("kept"), F.sum("n").alias("all")).where("`all` > 1")
     repeated = store.write(named.join(kept, "component").select("node", "kept", "n"), "repeated")
-    store.drop("lines", "shared", "held", "apart", "shingles", "rare_shingles", "rest")
+    store.drop("lines", "mixed", "shared", "held", "apart", "shingles", "rare_shingles", "rest")
 
     places = look_up(found.select("id", "version", "pos", "node"), repeated, "node", "n")
     dropped = places.where(F.col("kept").isNotNull() & ~F.struct("id", "version", "pos").eqNullSafe(F.col("kept")))
