@@ -17,7 +17,6 @@ from queuecast.plans.run import ForecastRun
 from queuecast.sources import InputTables, actuals, uploads
 from queuecast.sources.logs import EditLogs
 from queuecast.sources.tables import LOG_SCHEMAS
-from queuecast.sources.calendar import delete_events as remove_events
 from queuecast.sources.calendar import parse_event_calendar as parse_calendar
 
 
