@@ -17,7 +17,7 @@ from queuecast.runtime import ship_package
 from queuecast.storage import TableStore
 
 WINDOW = 10
-BLOCK_BYTES = 64 << 20  # benchmark text searched for in one pass; a larger benchmark takes more passes
+BLOCK_BYTES = 4 << 20  # benchmark text searched for in one pass, as its tables need a hundred times as much memory
 SLICE = 8 << 20  # bytes of document text searched at a time
 LANE = 8192  # start positions that one cursor covers
 _MIX = np.uint64(0x9E3779B97F4A7C15)  # odd multiplier that spreads a block over the shift table

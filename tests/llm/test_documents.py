@@ -102,6 +102,18 @@ def test_benchmark_windows_against_brute_force():
         assert {w for s in got["spans"] for w in range(s["start"], s["end"])} == hit
 
 
+def test_benchmark_in_several_passes_equals_one(spark, monkeypatch):
+    rng = random.Random(7)
+    items = [(k, words(rng, 25)) for k in range(12)] + [(20, None)]
+    texts = [f"{words(rng, 20)} {rng.choice(items[:12])[1]} {words(rng, 3)} {rng.choice(items[:12])[1]}" for _ in range(15)] + [None, "", words(rng, 30)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    once = sorted(map(tuple, decontaminate.benchmark_overlap(docs, benchmark).collect()))
+    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", 700)
+    assert sorted(map(tuple, decontaminate.benchmark_overlap(docs, benchmark).collect())) == once
+    assert sum(r[5] for r in once) == 15
+
+
 def test_simhash_groups_against_all_pairs(spark, docs, texts):
     rows = {r.doc_id: r for r in simhash.simhash_groups(docs).collect()}
     prints = {}

@@ -45,3 +45,9 @@ def test_vector_groups_against_all_pairs(spark, monkeypatch):
         group = {i: min([g, *(group[j] for j in links.get(i, ()))]) for i, g in group.items()}
     assert {i: r.n_links for i, r in got.items()} == {i: len(links.get(i, ())) for i in got}
     assert {i: r.component_id for i, r in got.items()} == group
+
+
+def test_apostrophes_outside_quoted_values_hide_no_text():
+    source = """<p title=don't>One</p><p>Two isn't lost</p><p title = 'a > b' class="x">Three</p><p it's>Four</p>"""
+    page = dom.read_page(source)
+    assert dom.block_text(page, [True] * len(page.tags)) == "One\nTwo isn't lost\nThree\nFour"
