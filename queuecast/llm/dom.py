@@ -45,9 +45,12 @@ def read_page(source: str, mark: str | None = None) -> Page:
     """Parse any text as HTML. ``mark`` names an attribute whose presence is noted in ``marks``."""
     page = Page()
     stack, open_tags = [0], ["html"]
+    depths: dict[str, list[int]] = {}  # where each tag is open, the page's own node left out
     links = block = at = 0
 
     def close(depth: int) -> None:
+        for tag in reversed(open_tags[depth:]):
+            depths[tag].pop()
         del stack[depth:], open_tags[depth:]
 
     def add(upto: int) -> None:
@@ -73,15 +76,15 @@ def read_page(source: str, mark: str | None = None) -> Page:
             continue
         block += 1
         if found[1]:
-            if tag in open_tags[1:]:
-                close(len(open_tags) - 1 - open_tags[::-1].index(tag))
+            if depths.get(tag):
+                close(depths[tag][-1])
                 links = 0
             continue
         if tag in VOID:
             continue
         while len(stack) > 1 and tag in ENDED_BY.get(open_tags[-1], ()):
             close(-1)
-        if tag in ("html", "body") and tag in open_tags[1:] or tag == "html":
+        if tag == "html" or tag == "body" and depths.get(tag):
             continue
         attributes = found[3]
         names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)) if "=" in attributes else ""
@@ -90,6 +93,7 @@ def read_page(source: str, mark: str | None = None) -> Page:
         page.names.append(frozenset(t.lower() for t in _TOKENS.findall(names)))
         page.marks.append(mark is not None and mark in attributes)
         stack.append(len(page.tags) - 1)
+        depths.setdefault(tag, []).append(len(open_tags))
         open_tags.append(tag)
     add(len(source))
     return page

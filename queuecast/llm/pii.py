@@ -6,6 +6,7 @@ identifiers they precede are known, and good patterns add the unknown identifier
 Scores live on a table of (pattern, identifier) pairs and are computed by aggregation.
 """
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -25,11 +26,32 @@ FORMATS = {
 _HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][ -]?[0-9][ -]?[0-9]", "phone": r"\+[0-9]"}
 #: A word with a digit or an @ may be an identifier.
 _IDENTIFIER = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
+BLOCK = 256  # matches that are handled together, so that a text with very many costs little more than its length
 FOUND = "id"  # kind of the identifiers that patterns find
 SUPPORT = 3  # different known identifiers that a pattern must precede
 TRUST = 0.8  # share of known identifiers among all that a pattern precedes, and least score of a new one
 
 
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often inner functions read it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(items: Column) -> Column:
+    """An array cut into arrays of BLOCK items; an empty one gives one empty block."""
+    last = F.greatest(F.floor((F.size(items) - 1) / BLOCK), F.lit(0)).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda b: F.slice(items, b * BLOCK + 1, BLOCK))
+
+
+def _running_sum(numbers: Column) -> Column:
+    """Sum of every number and those before it, block by block, so that no long array is copied for each number."""
+    add = lambda sums, n: F.concat(sums, F.array(F.element_at(sums, -1) + n))
+    # Every block begins with the last sum of the block before it.
+    step = lambda done, block: F.concat(done, F.array(F.aggregate(block, F.slice(F.element_at(done, -1), -1, 1), add)))
+    sums = F.aggregate(_blocks(numbers), F.array(F.array(F.lit(0))), step)
+    return F.flatten(F.transform(sums, lambda block: F.slice(block, F.lit(2), F.size(block))))
+
+
 def matches(text: Column, pattern: str) -> Column:
     """Leftmost non-overlapping matches as structs of start, end (code points), value and the text before.
 
@@ -37,15 +59,14 @@ def matches(text: Column, pattern: str) -> Column:
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.arrays_zip(found.alias("value"), F.slice(F.split(text, pattern, -1), 1, F.size(found)).alias("before"))
-    none = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
 
-    def add(done: Column, pair: Column) -> Column:
-        start = F.coalesce(F.try_element_at(done, F.lit(-1)).end, F.lit(0)) + F.length(pair["before"])
-        return F.concat(done, F.array(F.struct(
-            start.alias("start"), (start + F.length(pair["value"])).alias("end"), pair["value"].alias("value"),
-            F.substring_index(pair["before"], " ", -3).alias("before"))))
+    def place(pairs: Column) -> Column:
+        lengths = F.transform(pairs, lambda p: F.length(p["before"]) + F.length(p["value"]))
+        return F.zip_with(pairs, _bind(lengths, _running_sum), lambda p, end: F.struct(
+            (end - F.length(p["value"])).alias("start"), end.alias("end"), p["value"].alias("value"),
+            F.substring_index(p["before"], " ", -3).alias("before")))
 
-    return F.aggregate(pairs, none, add)
+    return _bind(pairs, place)
 
 
 def _luhn(digits: Column) -> Column:
@@ -111,7 +132,12 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         F.when(text.rlike("[0-9@]"), matches(text, _IDENTIFIER)).alias("mentions"),
     )
     scanned = store.write(scanned, "scanned")
-    mentions = scanned.select("id", "version", "found", F.explode("mentions").alias("m")).select("id", "version", "found", "m.*")
+    # Every block of mentions takes along only the spans that lie in its part of the text.
+    near = lambda block: F.filter("found", lambda b: (
+        (b["start"] < F.element_at(block, -1)["end"]) & (b["end"] > F.element_at(block, 1)["start"])))
+    blocks = F.transform(_blocks(F.col("mentions")), lambda block: F.struct(block.alias("mentions"), near(block).alias("found")))
+    mentions = scanned.where(F.size("mentions") > 0).select("id", "version", F.explode(blocks).alias("b"))
+    mentions = mentions.select("id", "version", "b.found", F.explode("b.mentions").alias("m")).select("id", "version", "found", "m.*")
     overlap = F.filter("found", lambda b: (b["start"] < F.col("end")) & (b["end"] > F.col("start")))
     words = F.split(F.lower(F.trim("before")), r"\s+")
     # A word that begins a span stands for the whole span, which may go on over several words.

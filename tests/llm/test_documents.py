@@ -252,6 +252,14 @@ def test_contexts_are_followed_until_nothing_is_new(spark):
     assert all(r.spans for r in pii.personal_data_digest(docs).collect())
 
 
+def test_places_in_a_text_with_very_many_matches(spark):
+    """Made-up addresses, more than two blocks of them in one line."""
+    text = " é ".join(f"user{i}@mail.example" for i in range(3 * pii.BLOCK + 1))
+    row = pii.find_personal_data(spark.createDataFrame([(1, text), (2, "none")], "doc_id bigint, text string")).where("doc_id = 1").first()
+    want = [(m.start(), m.end()) for m in re.finditer(r"user\d+@mail\.example", text)]
+    assert [(s.start, s.end) for s in row.base] == want and row.spans == row.base
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id bigint, text string")
     for job in (jobs.encode_text, sharding.shard_by_size, simhash.simhash_groups, linededup.drop_repeated_lines, pii.personal_data_digest):

@@ -51,3 +51,9 @@ def test_apostrophes_outside_quoted_values_hide_no_text():
     source = """<p title=don't>One</p><p>Two isn't lost</p><p title = 'a > b' class="x">Three</p><p it's>Four</p>"""
     page = dom.read_page(source)
     assert dom.block_text(page, [True] * len(page.tags)) == "One\nTwo isn't lost\nThree\nFour"
+
+
+def test_very_deep_nesting_keeps_its_text():
+    page = dom.read_page("<div>" * 50_000 + "<p>in" + "</i></div>" * 50_000 + "<p>out")
+    assert dom.block_text(page, [True] * len(page.tags)) == "in\nout"
+    assert page.parents[-1] == 0 and page.parents[50_001] == 50_000
