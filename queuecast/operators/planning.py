@@ -1,4 +1,4 @@
-"""Figures for planners: what past events did to each series, and forecasts that add up over markets."""
+"""Figures for planners: what past events did to each series, forecasts that add up, and hourly workload."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from queuecast.config import TOTAL, ForecastConfig
 from queuecast.operators.calendar import interval_days
 from queuecast.operators.prepare import fill_missing_days
+from queuecast.storage import TableStore
 
 
 def market(segment: Column) -> Column:
@@ -61,3 +62,36 @@ def reconcile(own: DataFrame) -> DataFrame:
     segments = _share_out(segments, markets.withColumnRenamed("name", "market"), ["market", "date"])
     columns = ["level", "name", "date", "own", "forecast"]
     return total.select(columns).union(markets.select(columns)).union(segments.select(columns))
+
+
+def hourly_workload(forecast: DataFrame, contacts: DataFrame) -> DataFrame:
+    """``queue, date, hour, contacts, handle_hours``: each forecast day spread over its 24 hours.
+
+    ``contacts`` has ``segment, date, hour, contacts, handle_sec`` for every past export row; the hour is NULL where
+    only the day is known. A day follows the hours of its weekday in that queue, else those of all the queue's days,
+    else it is spread evenly. The total follows all queues, and so do queues whose handling time is unknown.
+    """
+    timed = F.col("handle_sec").isNotNull() & (F.col("contacts") > 0)
+    sums = contacts.groupBy("segment", F.dayofweek("date").alias("weekday"), "hour").agg(
+        F.sum("contacts").alias("contacts"), F.sum(F.when(timed, F.col("handle_sec"))).alias("seconds"),
+        F.sum(F.when(timed, F.col("contacts"))).alias("handled"))
+    sums = TableStore(contacts.sparkSession).write(sums, "hourly_sums")  # the export rows are read once
+    total = sums.groupBy(F.lit(TOTAL).alias("segment"), "weekday", "hour").agg(
+        *[F.sum(c).alias(c) for c in ("contacts", "seconds", "handled")])
+    sums = sums.unionByName(total)
+    by_hour = F.array(*[F.coalesce(F.sum(F.when(F.col("hour") == h, F.col("contacts"))), F.lit(0.0)) for h in range(24)])
+    known = F.coalesce(F.sum(F.when(F.col("hour").isNotNull(), F.col("contacts"))), F.lit(0.0))
+    days = sums.groupBy("segment", "weekday").agg(by_hour.alias("day"), known.alias("day_sum"))
+    pace = F.sum("seconds") / F.sum("handled")
+    queues = sums.groupBy("segment").agg(by_hour.alias("week"), known.alias("week_sum"), pace.alias("pace"))
+    overall = total.agg(pace).first()[0]
+    shares = (
+        F.when(F.col("day_sum") != 0, F.transform("day", lambda n: n / F.col("day_sum")))
+        .when(F.col("week_sum") != 0, F.transform("week", lambda n: n / F.col("week_sum")))
+        .otherwise(F.array_repeat(F.lit(1 / 24), 24))
+    )
+    spread = forecast.withColumn("weekday", F.dayofweek("date")).join(days, ["segment", "weekday"], "left").join(queues, "segment", "left")
+    hours = spread.select("segment", "date", "forecast", "pace", F.posexplode(shares).alias("hour", "share"))
+    expected = F.col("forecast") * F.col("share")
+    return hours.select(F.col("segment").alias("queue"), "date", "hour", expected.alias("contacts"),
+                        (expected * F.coalesce("pace", F.lit(overall).cast("double")) / 3600).alias("handle_hours"))

@@ -1,4 +1,4 @@
-"""Jobs for planners: measured event effects, forecasts that add up, and volumes from overlapping exports."""
+"""Jobs for planners: event effects, forecasts that add up, hourly workload, volumes from overlapping exports."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuecast.config import TOTAL
+from queuecast.functions import day_from_text, parse_decimal, strip_ws
 from queuecast.operators import planning
+from queuecast.plans.queries import queue_forecast
 from queuecast.plans.run import ForecastRun
 from queuecast.sources import InputTables
 from queuecast.sources.records import RecordStore
@@ -51,3 +53,17 @@ def merge_overlapping_exports(spark: SparkSession, path: str) -> DataFrame:
     for feed in FEED_TABLES:
         records.merge(feed, inputs.table(feed))
     return records.daily_volume()
+
+
+def queue_hourly_workload(spark: SparkSession, path: str) -> DataFrame:
+    """The forecast of every queue by hour of the day, in contacts and in hours of handling time."""
+    inputs = InputTables(spark, path)
+    columns = ("queue", "call_date", "contacts", "handle_sec")
+    voice, digital = (inputs.table(feed).select(*columns) for feed in FEED_TABLES)
+    day = F.col("call_date").cast("string")
+    contacts = voice.unionByName(digital).select(
+        strip_ws("queue").alias("segment"), day_from_text("call_date").alias("date"),
+        F.when(F.length(day) > 10, F.substring(day, 12, 2).try_cast("int")).alias("hour"),
+        F.coalesce(parse_decimal(F.col("contacts").cast("string")), F.lit(0.0)).alias("contacts"), "handle_sec",
+    ).where("segment != ''")
+    return planning.hourly_workload(queue_forecast(spark, path), contacts)

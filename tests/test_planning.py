@@ -46,6 +46,22 @@ def test_levels_add_up(spark):
     assert got == pytest.approx(want)
 
 
+def test_days_are_spread_over_their_hours(spark):
+    """Made-up queues: A knows Mondays, B only days without a time, C is new."""
+    past = [("A", day(0), 9, 3.0, 600.0), ("A", day(0), 10, 1.0, None), ("A", day(0), None, 50.0, None), ("A", day(2), 20, 4.0, 100.0),
+            ("B", day(0), None, 5.0, None), ("B", day(1), 7, 0.0, 900.0)]
+    contacts = spark.createDataFrame(past, "segment string, date date, hour int, contacts double, handle_sec double")
+    ahead = [(queue, day(k), 24.0) for queue in ("A", "B", "C", "total") for k in (7, 8)]
+    forecast = spark.createDataFrame(ahead, "segment string, date date, forecast double")
+    rows = planning.hourly_workload(forecast, contacts).collect()
+    got = {(r.queue, (r.date - FIRST).days, r.hour): (r.contacts, r.handle_hours) for r in rows}
+    assert len(rows) == len(got) == 24 * len(ahead)
+    assert got["A", 7, 9] == pytest.approx((18, 18 * 100 / 3600)) and got["A", 7, 10][0] == pytest.approx(6)
+    assert [got["A", 8, h][0] for h in (9, 10, 20)] == pytest.approx([9, 3, 12])
+    assert got["B", 7, 3] == got["C", 8, 23] == pytest.approx((1, 100 / 3600))
+    assert got["total", 7, 9][0] == pytest.approx(18)
+
+
 def test_records_count_once_whatever_the_exports(spark, tmp_path):
     """Made-up copies: record 1 has a readable count in one copy only, record 2 two days, record 3 no segment at first."""
     rows = [(1, "2026-01-05", "VOICE", "US", "n/a"), (1, "2026-01-05 10:00:00", " voice", "us ", "4"), (1, "2026-01-06", "VOICE", "US", "-"),
