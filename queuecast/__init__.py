@@ -9,4 +9,4 @@ Every step is a DataFrame -> DataFrame operator over any number of series.
 from queuecast.config import ForecastConfig
 
 __all__ = ["ForecastConfig"]
-__version__ = "0.2.0"
+__version__ = "0.2.1"

@@ -39,13 +39,10 @@ def day_from_text(c: Column | str, what: str = "call_date") -> Column:
     """The day in the first 10 characters (``YYYY-MM-DD``); the job fails on anything else."""
     text = _col(c)
     head = F.substring(text, 1, 10)
-    # Shape YYYY-MM-DD checked cheaply; the cast then validates digits and ranges.
-    shaped = (F.length(head) == 10) & (F.substring(head, 5, 1) == "-") & (F.substring(head, 8, 1) == "-")
-    day = F.when(shaped & head.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), head.try_cast("date"))
-    return F.when(
-        day.isNull(),
-        F.raise_error(F.concat(F.lit(f"{what} does not start with a valid date: "), F.coalesce(text, F.lit("NULL")))),
-    ).otherwise(day)
+    day = F.when(head.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), head.try_cast("date"))
+    error = F.concat(F.lit(f"{what} does not start with a valid date: "), F.coalesce(text, F.lit("NULL")))
+    # coalesce reads the day once; a test for NULL in front would read it twice.
+    return F.coalesce(day, F.raise_error(error).cast("date"))
 
 
 def event_day(c: Column | str) -> Column:
@@ -67,16 +64,13 @@ def segment_code(
     The country is split at its first hyphen; the language defaults to EN. A NULL,
     blank or ``ALL`` country, or a channel outside ``channel_codes``, gives NULL.
     """
-    ch = F.upper(strip_ws(channel))
-    code = None
-    for name, short in channel_codes.items():
-        code = F.when(ch == name, F.lit(short)) if code is None else code.when(ch == name, F.lit(short))
-    ctry = strip_ws(country)
-    has_lang = F.instr(ctry, "-") > 0
-    market = F.upper(F.substring_index(ctry, "-", 1))
-    lang = F.when(has_lang, F.upper(F.substring(ctry, F.instr(ctry, "-") + 1, F.length(ctry)))).otherwise(F.lit("EN"))
-    dropped = ctry.isNull() | (ctry == "") | (F.upper(ctry) == "ALL") | code.isNull()
-    return F.when(~dropped, F.concat(market, F.lit("-"), code, F.lit("-"), lang))
+    codes = F.create_map(*[F.lit(part) for pair in channel_codes.items() for part in pair])
+    place = F.upper(strip_ws(country))
+    hyphen = F.instr(place, "-")
+    lang = F.when(hyphen > 0, F.substring(place, hyphen + 1, F.length(place))).otherwise("EN")
+    # A channel without a code makes the whole text NULL.
+    code = F.concat(F.substring_index(place, "-", 1), F.lit("-"), codes[F.upper(strip_ws(channel))], F.lit("-"), lang)
+    return F.when((place != "") & (place != "ALL"), code)
 
 
 def header_segment_code(header: str) -> str:

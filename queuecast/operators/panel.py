@@ -20,27 +20,30 @@ from queuecast.sources.actuals import latest_entries
 
 
 def feed_rows(raw: DataFrame, channel_codes: Mapping[str, str] = DEFAULT_CHANNEL_CODES) -> DataFrame:
-    """``segment, date, count`` per mapped feed row; unmapped rows are dropped.
+    """``segment, date, count`` per feed row; the segment is NULL where the row does not map to one.
 
     A call_date that does not start with a valid day fails the job, whether or not
     its row maps to a segment.
     """
-    seg = segment_code("channel", "country", channel_codes)
-    day = day_from_text("call_date")
-    rows = raw.select(
-        seg.alias("segment"),
-        day.alias("date"),
+    return raw.select(
+        segment_code("channel", "country", channel_codes).alias("segment"),
+        day_from_text("call_date").alias("date"),
         F.coalesce(parse_decimal("contacts"), F.lit(0.0)).alias("count"),
     )
-    # The date test comes first so that it sees every row, mapped or not.
-    return rows.filter(F.col("date").isNotNull()).filter(F.col("segment").isNotNull())
+
+
+def daily_sums(rows: DataFrame) -> DataFrame:
+    """``segment, date, volume, rows``: sum and number of the feed rows of each segment and day; NULL is no segment."""
+    sums = rows.groupBy("segment", "date").agg(
+        F.sum("count").alias("volume"), F.count(F.lit(1)).alias("rows"), F.count("segment").alias("mapped")
+    )
+    # Rows without a segment go after the sums: a filter on the raw rows would parse each of them twice.
+    return sums.filter("mapped > 0").drop("mapped")
 
 
 def daily_volume(raw: DataFrame, channel_codes: Mapping[str, str] = DEFAULT_CHANNEL_CODES) -> DataFrame:
     """``segment, date, volume, rows``: sum and number of mapped feed rows per segment and day."""
-    return feed_rows(raw, channel_codes).groupBy("segment", "date").agg(
-        F.sum("count").alias("volume"), F.count(F.lit(1)).alias("rows")
-    )
+    return daily_sums(feed_rows(raw, channel_codes))
 
 
 def queue_volume(raw: DataFrame) -> DataFrame:
@@ -48,13 +51,11 @@ def queue_volume(raw: DataFrame) -> DataFrame:
 
     Every row with a queue counts, whatever its channel or market; the day must be valid.
     """
-    rows = raw.select(
-        strip_ws("queue").alias("segment"),
+    return daily_sums(raw.select(
+        F.nullif(strip_ws("queue"), F.lit("")).alias("segment"),
         day_from_text("call_date").alias("date"),
         F.coalesce(parse_decimal("contacts"), F.lit(0.0)).alias("count"),
-    )
-    rows = rows.filter(F.col("date").isNotNull()).filter(F.col("segment").isNotNull() & (F.col("segment") != ""))
-    return rows.groupBy("segment", "date").agg(F.sum("count").alias("volume"), F.count(F.lit(1)).alias("rows"))
+    ))
 
 
 def segment_codes(raw: DataFrame, channel_codes: Mapping[str, str] = DEFAULT_CHANNEL_CODES) -> DataFrame:

@@ -80,9 +80,7 @@ def stream_daily_volume(spark: SparkSession, path: str, max_files: int | None =
     for name in FEED_TABLES:
         s = read_stream(spark, path, name, max_files).select(*[F.col(c).cast("string").alias(c) for c in FEED_COLUMNS])
         feeds = s if feeds is None else feeds.unionByName(s)
-    totals = panel_ops.feed_rows(feeds).groupBy("segment", "date").agg(
-        F.sum("count").alias("volume"), F.count(F.lit(1)).alias("rows")
-    )
+    totals = panel_ops.daily_volume(feeds)
     _run_stream(totals, lambda df, bid: upsert_volume(table, df, bid), f"{base}/checkpoint", "update")
     return table.read()
 

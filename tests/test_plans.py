@@ -23,6 +23,12 @@ def test_feed_scan_reads_only_four_columns_and_combines_map_side(spark):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_each_feed_row_is_parsed_once(spark):
+    queues = q.panel.queue_volume(q.InputTables(spark, data_dir("sf0.001")).queue_feeds)
+    for sums in (q.daily_volume(spark, data_dir("sf0.001")), queues):
+        assert _plan(sums).count("^[0-9]{4}-[0-9]{2}-[0-9]{2}$") == 2  # once for each of two feeds
+
+
 def test_no_cartesian_or_nested_loop_joins_in_the_run(spark):
     from queuecast.operators import evaluate, forecast, panel
     from queuecast.plans.run import ForecastRun
