@@ -7,6 +7,7 @@ import tracemalloc
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from queuecast.llm import chat, decontaminate, jobs, linededup, pieces, pii, sharding, simhash, toxicity
 
@@ -149,6 +150,22 @@ def test_short_lines_with_one_changed_letter_are_similar(spark):
     assert len(similar) >= 35 and gone <= similar and len(gone) >= 0.9 * len(similar)
 
 
+def test_keys_of_a_line_are_the_next_hashes_from_every_starting_point(spark):
+    """Lines with none, few and many marked places, one of them beyond ASCII."""
+    texts = ["xyz", "a short one", "one more line of some length, with 12 digits and ümlauts in it", "ab" * 40]
+    lines = spark.createDataFrame(list(enumerate(texts)), "node long, line string")
+    got = {(r.node, r.bucket) for r in linededup._bands(lines).collect()}
+    wanted = []
+    for r in lines.select("node", linededup.signature(F.col("line")).alias("hashes")).collect():
+        hashes = sorted(r.hashes)
+        for k in range(linededup.BANDS if hashes else 0):
+            after = [h for h in hashes if h >= (k << 32) // linededup.BANDS - (1 << 31)]
+            wanted.append((r.node, k, (after + hashes[:linededup.BAND])[:linededup.BAND]))
+    keys = spark.createDataFrame(wanted, "node long, k int, hashes array<int>").select("node", F.xxhash64("k", "hashes")).collect()
+    bare = spark.range(1).select(F.xxhash64(F.lit("xyz"))).first()[0]
+    assert got == {tuple(r) for r in keys} | {(0, bare)}
+
+
 def test_extra_columns_and_many_repeated_lines(spark):
     """A document of very many equal lines, and columns with names that could be used inside."""
     names = "doc_id text dropped _version node id version doc parts gone kept first n line".split()
