@@ -14,6 +14,7 @@ from queuecast.plans.run import ForecastRun
 from queuecast.sources import InputTables
 from queuecast.sources.calendar import parse_event_calendar
 from queuecast.sources.logs import EditLogs
+from queuecast.sources import workbooks
 from queuecast.sources.workbooks import read_workbook
 from queuecast.streaming.store import VersionedTable
 
@@ -139,3 +140,47 @@ def test_date_cells_and_cells_without_reference():
         zf.writestr("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{MAIN}"><sheetData><row>{header}</row>{rows}</sheetData></worksheet>')
     got = [values for _, values in read_workbook(book.getvalue(), [], ["day", "n"])]
     assert got == [("2026-01-05", "3"), ("2026-01-05 12:00:00", None), (None, "4")]
+
+
+def _made_up_book(rows: str) -> bytes:
+    """A made-up workbook of one sheet, whose first row says "a" and "b"."""
+    book = io.BytesIO()
+    with zipfile.ZipFile(book, "w") as zf:
+        relation = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+        zf.writestr("xl/workbook.xml", f'<workbook xmlns="{MAIN}" xmlns:r="{relation}"><sheets><sheet name="A" r:id="x"/></sheets></workbook>')
+        zf.writestr("xl/_rels/workbook.xml.rels", '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                    '<Relationship Id="x" Target="worksheets/sheet1.xml"/></Relationships>')
+        head = '<row r="1"><c r="A1" t="inlineStr"><is><t>a</t></is></c><c r="B1" t="inlineStr"><is><t>b</t></is></c></row>'
+        zf.writestr("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{MAIN}"><sheetData>{head}{rows}</sheetData></worksheet>')
+    return book.getvalue()
+
+
+PLAIN = '<row r="2" spans="1:2"><c r="A2" t="inlineStr"><is><t xml:space="preserve"> x &amp;lt; &quot;ü&quot; </t></is></c><c r="B2"><v>7</v></c></row>\n'
+
+
+def test_plain_rows_need_no_xml_parser(monkeypatch):
+    def parse(*_):
+        raise AssertionError("parsed")
+
+    monkeypatch.setattr(workbooks, "PIECE", 150)
+    monkeypatch.setattr(workbooks.ElementTree, "iterparse", parse)
+    got = [values for _, values in read_workbook(_made_up_book(PLAIN * 3 + '<row r="5"><c r="B5" s="1"/></row>'), [], ["b", "a"])]
+    assert got == [("7", ' x &lt; "ü" ')] * 3 + [(None, None)]
+
+
+@pytest.mark.parametrize("odd, want", [
+    ('<row r="3"/>', [(None, None)]),
+    ('<!-- <row r="3"><c r="A3"><v>1</v></c></row> -->', []),
+    ('<!-- </sheetData> -->', []),
+    ('<row r="3"><c r="A3" t="inlineStr"><is><r><t>x</t></r><r><t>y</t></r></is></c></row>', [("xy", None)]),
+    ('<row r="3"><c r="A3" t="inlineStr"><is><t>x&#10;y</t></is></c></row>', [("x\ny", None)]),
+    ('<row r="3"><c r="A3" t="inlineStr"><is><t>x\r\ny</t></is></c></row>', [("x\ny", None)]),
+    ('<row r="3"><c r="A3" t="inlineStr"><is><t><![CDATA[</row>]]></t></is></c></row>', [("</row>", None)]),
+    ('<row r="3"><c r="B3"><f>1+1</f><v>2</v></c></row>', [(None, "2")]),
+])
+def test_rows_after_an_odd_one_come_once(monkeypatch, odd, want):
+    plain = (' x &lt; "ü" ', "7")
+    for piece in (150, 1 << 20):
+        monkeypatch.setattr(workbooks, "PIECE", piece)
+        got = [values for _, values in read_workbook(_made_up_book(PLAIN * 2 + odd + PLAIN), [], ["a", "b"])]
+        assert got == [plain, plain, *want, plain]
