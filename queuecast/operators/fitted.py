@@ -154,6 +154,16 @@ def _fit_group(models: Sequence[str], use_driver: bool, min_days: int):
     return run
 
 
+def _spread(rows: DataFrame, config: ForecastConfig) -> DataFrame:
+    """``rows`` by segment over the configured number of tasks, by default one more than a shuffle has.
+
+    With a shuffle's own number Spark would reuse an earlier shuffle by segment, whose small partitions
+    adaptive execution has packed into a few tasks.
+    """
+    parts = config.fit_partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) + 1
+    return rows.repartition(parts, "segment")
+
+
 def grouped_fit(
     train: DataFrame,
     future: DataFrame,
@@ -172,13 +182,11 @@ def grouped_fit(
                       F.lit(None).cast("int").alias("step"), F.lit(False).alias("is_future"))
     fu = future.select("segment", "date", F.lit(None).cast("double").alias("y"), orders.alias("orders"),
                        F.col("step").cast("int"), F.lit(True).alias("is_future"))
-    spark = train.sparkSession
-    ship_package(spark)
-    parts = config.fit_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ship_package(train.sparkSession)
     rows = tr.unionByName(fu)
     if wants is not None:
         rows = rows.join(wants.select("segment", F.col("models").alias("want")), "segment")
-    grouped = rows.repartition(parts, "segment").groupBy("segment")
+    grouped = _spread(rows, config).groupBy("segment")
     return grouped.applyInPandas(_fit_group(tuple(models), use_driver, config.min_train_days), FIT_SCHEMA)
 
 
@@ -197,12 +205,6 @@ def _stl_group(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def stl_baseline(masked: DataFrame, config: ForecastConfig = ForecastConfig()) -> DataFrame:
     """``segment, date, baseline_log``: trend + season of a robust weekly STL of each masked log series."""
-    spark = masked.sparkSession
-    ship_package(spark)
-    parts = config.fit_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        masked.select("segment", "date", "masked")
-        .repartition(parts, "segment")
-        .groupBy("segment")
-        .applyInPandas(_stl_group, BASELINE_SCHEMA)
-    )
+    ship_package(masked.sparkSession)
+    rows = _spread(masked.select("segment", "date", "masked"), config)
+    return rows.groupBy("segment").applyInPandas(_stl_group, BASELINE_SCHEMA)

@@ -15,6 +15,8 @@ and a piecewise-linear trend with weekly Fourier terms (Taylor and Letham 2018).
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 
 SEASON = 7
@@ -47,15 +49,14 @@ def least_squares(y: np.ndarray, x_train: np.ndarray, x_future: np.ndarray) -> n
 
 
 # ---- LOESS and STL --------------------------------------------------------------------
-def loess(y: np.ndarray, x_eval: np.ndarray, span: int, rho: np.ndarray | None = None) -> np.ndarray:
-    """Local linear fit with tricube weights over the ``span`` nearest of equally spaced points.
+@lru_cache(maxsize=64)
+def _windows(n: int, first: int, stop: int, span: int) -> tuple[np.ndarray, ...]:
+    """The ``span`` nearest of n points for each position in ``first..stop-1``: indices, positions, tricube weights.
 
-    ``y`` sits at positions 0..n-1; ``x_eval`` may lie outside (extrapolation at the
-    ends of cycle sub-series). ``rho`` are robustness weights.
+    They depend on lengths alone, so all passes over a series, and all series of one length, share them.
     """
-    n = len(y)
     x = np.arange(n, dtype=float)
-    rho = np.ones(n) if rho is None else rho
+    x_eval = np.arange(first, stop, dtype=float)
     q = min(span, n)
     centre = np.clip(np.rint(x_eval).astype(int) - (q - 1) // 2, 0, n - q)
     idx = centre[:, None] + np.arange(q)[None, :]
@@ -66,16 +67,28 @@ def loess(y: np.ndarray, x_eval: np.ndarray, span: int, rho: np.ndarray | None =
         h = h + (span - n) // 2
     h = np.maximum(h, 1e-12)
     r = d / h[:, None]
-    w = np.where(r < 1.0, (1.0 - r**3) ** 3, 0.0) * rho[idx]
+    return idx, xs, x_eval, np.where(r < 1.0, (1.0 - r**3) ** 3, 0.0)
+
+
+def loess(y: np.ndarray, first: int, stop: int, span: int, rho: np.ndarray | None = None) -> np.ndarray:
+    """Local linear fit with tricube weights over the ``span`` nearest of equally spaced points.
+
+    ``y`` sits at positions 0..n-1; the fit is read at ``first..stop-1``, which may lie outside
+    (extrapolation at the ends of cycle sub-series). ``rho`` are robustness weights.
+    """
+    n = len(y)
+    idx, xs, x_eval, tricube = _windows(n, first, stop, span)
+    w = tricube if rho is None else tricube * rho[idx]
     sw = w.sum(axis=1)
     ok = sw > 0
-    w = np.where(ok[:, None], w / np.where(ok, sw, 1.0)[:, None], 1.0 / q)
+    w = np.where(ok[:, None], w / np.where(ok, sw, 1.0)[:, None], 1.0 / idx.shape[1])
     a = (w * xs).sum(axis=1)
-    c = (w * (xs - a[:, None]) ** 2).sum(axis=1)
+    off = xs - a[:, None]
+    c = (w * off**2).sum(axis=1)
     rng = n - 1.0
     slope_ok = np.sqrt(c) > 0.001 * rng
     b = np.where(slope_ok, (x_eval - a) / np.where(slope_ok, c, 1.0), 0.0)
-    w = w * (b[:, None] * (xs - a[:, None]) + 1.0)
+    w = w * (b[:, None] * off + 1.0)
     return (w * y[idx]).sum(axis=1)
 
 
@@ -118,13 +131,12 @@ def stl(
             for j in range(period):
                 sub = detr[j::period]
                 m = len(sub)
-                ev = np.arange(-1, m + 1, dtype=float)
-                fit = loess(sub, ev, seasonal, rho[j::period])
+                fit = loess(sub, -1, m + 1, seasonal, rho[j::period])
                 cycle[j::period][: m + 2] = fit
             low = _moving_average(_moving_average(_moving_average(cycle, period), period), 3)
-            low = loess(low, np.arange(n, dtype=float), low_pass)
+            low = loess(low, 0, n, low_pass)
             s = cycle[period:period + n] - low
-            t = loess(y - s, np.arange(n, dtype=float), trend, rho)
+            t = loess(y - s, 0, n, trend, rho)
         if it == outer or not robust:
             break
         resid = np.abs(y - t - s)
@@ -143,21 +155,36 @@ def stl_expectation(y: np.ndarray) -> np.ndarray:
 # ---- Holt-Winters ---------------------------------------------------------------------
 def _hw_sse(y: np.ndarray, params: np.ndarray, m: int) -> tuple[np.ndarray, tuple]:
     """SSE of one-step errors for each row of ``params`` (alpha, beta, gamma, phi), vectorized."""
-    a, b, g, phi = (params[:, i] for i in range(4))
+    a, b, g, phi = np.ascontiguousarray(params.T)
     k = len(params)
     lvl = np.full(k, y[:m].mean())
     tr = np.full(k, (y[m:2 * m].mean() - y[:m].mean()) / m)
-    seas = np.tile(y[:m] - y[:m].mean(), (k, 1))
+    seas = np.repeat((y[:m] - y[:m].mean())[:, None], k, axis=1)  # a row per weekday
     sse = np.zeros(k)
-    for i in range(len(y)):
-        si = seas[:, i % m]
-        pred = lvl + phi * tr + si
-        e = y[i] - pred
-        sse += e * e
-        new_l = a * (y[i] - si) + (1 - a) * (lvl + phi * tr)
-        new_t = b * (new_l - lvl) + (1 - b) * phi * tr
-        seas[:, i % m] = g * (y[i] - new_l) + (1 - g) * si
-        lvl, tr = new_l, new_t
+    keep_l, keep_t, keep_s = 1 - a, (1 - b) * phi, 1 - g
+    base, e, new_l = np.empty(k), np.empty(k), np.empty(k)
+    # All arrays are reused: at this size creating them costs more than the sums.
+    for i, value in enumerate(y.tolist()):
+        si = seas[i % m]
+        np.multiply(phi, tr, out=base)
+        base += lvl
+        np.add(base, si, out=e)
+        np.subtract(value, e, out=e)
+        e *= e
+        sse += e
+        np.subtract(value, si, out=new_l)
+        new_l *= a
+        base *= keep_l
+        new_l += base
+        np.subtract(new_l, lvl, out=e)
+        e *= b
+        tr *= keep_t
+        tr += e
+        np.subtract(value, new_l, out=e)
+        e *= g
+        si *= keep_s
+        si += e
+        lvl, new_l = new_l, lvl
     return sse, (lvl, tr, seas)
 
 
@@ -174,8 +201,9 @@ def holt_winters(y: np.ndarray, steps: int, m: int = SEASON, refine: bool = True
         [0.8, 0.9, 0.95, 0.98], indexing="ij",
     )).reshape(4, -1).T
     grid = grid[grid[:, 1] <= grid[:, 0]]
-    sse, _ = _hw_sse(y, grid, m)
-    best = grid[np.argmin(sse)]
+    sse, (lvl, tr, seas) = _hw_sse(y, grid, m)
+    j = np.argmin(sse)
+    best = grid[j]
     # Local refinement around the best grid point.
     steps_ = np.array([0.05, 0.02, 0.05, 0.02])
     offsets = np.array(np.meshgrid(*[[-1, 0, 1]] * 4, indexing="ij")).reshape(4, -1).T
@@ -183,16 +211,16 @@ def holt_winters(y: np.ndarray, steps: int, m: int = SEASON, refine: bool = True
     for _ in range(3 if refine else 0):
         cand = np.clip(best + offsets * steps_, lo, hi)
         cand[:, 1] = np.minimum(cand[:, 1], cand[:, 0])
-        sse, _ = _hw_sse(y, cand, m)
-        best = cand[np.argmin(sse)]
+        sse, (lvl, tr, seas) = _hw_sse(y, cand, m)
+        j = np.argmin(sse)
+        best = cand[j]
         steps_ = steps_ / 2
-    _, (lvl, tr, seas) = _hw_sse(y, best[None, :], m)
     phi = best[3]
     h = np.arange(1, steps + 1)
     damp = np.cumsum(phi ** h)
     n = len(y)
-    season = seas[0][(n + h - 1) % m]
-    return lvl[0] + damp * tr[0] + season
+    season = seas[(n + h - 1) % m, j]
+    return lvl[j] + damp * tr[j] + season
 
 
 # ---- seasonal ARIMA (0,1,1)(0,1,1)_m ---------------------------------------------------

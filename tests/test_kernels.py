@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from queuecast.operators import fitted, kernels
 
@@ -73,3 +75,39 @@ def test_auto_log_prefers_log_only_when_strictly_better():
     y = np.full(60, 5.0)
     got = kernels.auto_log(lambda v, h, sl: np.full(h, v[-1]), y, 14)
     assert np.allclose(got, 5.0)
+
+
+def test_smoothing_errors_follow_the_recursion():
+    y, *_ = synthetic(n=40)
+    params = np.array([[0.3, 0.1, 0.2, 0.9], [0.7, 0.05, 0.5, 0.98]])
+    sse, (level, trend, season) = kernels._hw_sse(y, params, 7)
+    for k, (a, b, g, phi) in enumerate(params):
+        lvl, tr = y[:7].mean(), (y[7:14].mean() - y[:7].mean()) / 7
+        seas = list(y[:7] - y[:7].mean())
+        total = 0.0
+        for i, v in enumerate(y):
+            s = seas[i % 7]
+            total += (v - lvl - phi * tr - s) ** 2
+            new = a * (v - s) + (1 - a) * (lvl + phi * tr)
+            tr = b * (new - lvl) + (1 - b) * phi * tr
+            seas[i % 7] = g * (v - new) + (1 - g) * s
+            lvl = new
+        assert np.allclose([sse[k], level[k], trend[k], *season[:, k]], [total, lvl, tr, *seas])
+
+
+def test_series_of_one_length_share_their_loess_windows():
+    y, *_ = synthetic(n=301)
+    kernels.stl(y)
+    before = kernels._windows.cache_info().misses
+    kernels.stl(y[::-1])
+    assert kernels._windows.cache_info().misses == before
+
+
+def test_baselines_spread_over_tasks_after_a_window_by_series(spark):
+    rows = spark.range(24 * 40).selectExpr(
+        "concat('S', id % 24) AS segment", "date_add(date'2024-01-01', int(id / 24)) AS date", "double(id % 7) AS masked")
+    last = F.last("masked", ignorenulls=True).over(Window.partitionBy("segment").orderBy("date"))
+    got = fitted.stl_baseline(rows.withColumn("masked", last)).withColumn("task", F.spark_partition_id())
+    counts = got.agg(F.count("*").alias("rows"), F.countDistinct("task").alias("tasks")).first()
+    assert counts["rows"] == 24 * 40
+    assert counts["tasks"] > 2
