@@ -233,17 +233,19 @@ def _ma_residuals(w: np.ndarray, th: np.ndarray, sth: np.ndarray, m: int) -> np.
     """Residuals of w = e + th e(-1) + sth e(-m) + th sth e(-m-1) for each candidate (rows)."""
     k = len(th)
     size = w.shape[-1]
-    e = np.zeros((k, size))
+    values = np.ascontiguousarray(w.T)
+    e = np.empty((size, k))  # a row per day, so each step reads and writes whole rows
+    both, part = th * sth, np.empty(k)
     for t in range(size):
-        v = w[t] if w.ndim == 1 else w[:, t]
+        v = e[t]
+        v[:] = values[t]
         if t >= 1:
-            v = v - th * e[:, t - 1]
+            v -= np.multiply(th, e[t - 1], out=part)
         if t >= m:
-            v = v - sth * e[:, t - m]
+            v -= np.multiply(sth, e[t - m], out=part)
         if t >= m + 1:
-            v = v - th * sth * e[:, t - m - 1]
-        e[:, t] = v
-    return e
+            v -= np.multiply(both, e[t - m - 1], out=part)
+    return np.ascontiguousarray(e.T)
 
 
 def sarima(y: np.ndarray, steps: int, x: np.ndarray | None = None, x_future: np.ndarray | None = None,
@@ -277,18 +279,17 @@ def sarima(y: np.ndarray, steps: int, x: np.ndarray | None = None, x_future: np.
 
     g = np.linspace(-0.95, 0.95, 20)
     th, sth = (a.ravel() for a in np.meshgrid(g, g, indexing="ij"))
-    sse, _, _ = score(th, sth)
-    i = np.argmin(sse)
-    bt, bs, step = th[i], sth[i], 0.1
+    sse, beta, e = score(th, sth)
+    j = np.argmin(sse)
+    bt, bs, step = th[j], sth[j], 0.1
     for _ in range(4 if refine else 0):
         off = np.array([-step, 0.0, step])
         ct, cs = (a.ravel() for a in np.meshgrid(bt + off, bs + off, indexing="ij"))
         ct, cs = np.clip(ct, -0.99, 0.99), np.clip(cs, -0.99, 0.99)
-        sse, _, _ = score(ct, cs)
+        sse, beta, e = score(ct, cs)
         j = np.argmin(sse)
         bt, bs, step = ct[j], cs[j], step / 2
-    _, beta, e = score(np.array([bt]), np.array([bs]))
-    beta, e = beta[0], list(e[0])
+    beta, e = beta[j], list(e[j])
     hist = list(y)
     if use_x:
         xall = np.concatenate([np.asarray(x, float), np.asarray(x_future, float)])
@@ -362,39 +363,45 @@ def theta(y: np.ndarray, steps: int, m: int = SEASON) -> np.ndarray:
 
 
 # ---- gradient-boosted trees -----------------------------------------------------------
-def _best_split(order: np.ndarray, xt: np.ndarray, rows: np.ndarray, r: np.ndarray):
-    """Best exact split of ``rows`` over all features at once, by squared-error reduction.
+def _best_split(o: np.ndarray, v: np.ndarray, r: np.ndarray):
+    """Best exact split of a node's rows over all features at once, by squared-error reduction.
 
-    ``order`` holds each feature's row order by value (features x rows); restricted to
-    the node's rows every feature keeps the same number of entries, so the search is
-    one pass over a features x rows matrix.
+    ``o`` holds the node's rows in each feature's order by value (features x rows) and ``v`` those
+    values. Only places where a value changes can split, few for a weekday indicator.
     """
-    sub = np.zeros(len(r), bool)
-    sub[rows] = True
-    k = len(rows)
-    o = order[sub[order]].reshape(order.shape[0], k)
-    v = np.take_along_axis(xt, o, axis=1)
-    cs = np.cumsum(r[o], axis=1)
-    tot = cs[:, -1:]
-    nl = np.arange(1, k)
-    gain = cs[:, :-1] ** 2 / nl + (tot - cs[:, :-1]) ** 2 / (k - nl) - tot**2 / k
-    gain = np.where(v[:, 1:] > v[:, :-1], gain, -np.inf)
-    flat = int(np.argmax(gain))
-    f, j = divmod(flat, k - 1)
-    if not np.isfinite(gain[f, j]) or gain[f, j] <= 1e-12:
-        return 0.0, None, None
-    return gain[f, j], f, (v[f, j] + v[f, j + 1]) / 2.0
-
-
-def _grow(x: np.ndarray, order: np.ndarray, xt: np.ndarray, r: np.ndarray, rows: np.ndarray, depth: int) -> tuple:
-    if depth == 0 or len(rows) < 2:
-        return ("leaf", r[rows].mean())
-    gain, f, thr = _best_split(order, xt, rows, r)
+    k = o.shape[1]
+    places = np.flatnonzero(v[:, 1:] > v[:, :-1])
+    if not len(places):
+        return None, None
+    f, j = np.divmod(places, k - 1)
+    cs = np.cumsum(r.take(o), axis=1)
+    left, tot, nl = cs.take(places + f), cs[:, -1].take(f), j + 1
+    gain = left**2 / nl + (tot - left) ** 2 / (k - nl) - tot**2 / k
+    best = int(np.argmax(gain))
+    if not np.isfinite(gain[best]) or gain[best] <= 1e-12:
+        return None, None
+    f, j = f[best], j[best]
+    return f, (v[f, j] + v[f, j + 1]) / 2.0
+
+
+def _grow(xt: np.ndarray, o: np.ndarray, v: np.ndarray, r: np.ndarray, rows: np.ndarray, depth: int,
+          fit: np.ndarray) -> tuple:
+    """The tree over ``rows``; writes the value of each row's leaf to ``fit``."""
+    f, thr = _best_split(o, v, r) if depth > 0 and len(rows) >= 2 else (None, None)
     if f is None:
-        return ("leaf", r[rows].mean())
-    left = rows[x[rows, f] <= thr]
-    right = rows[x[rows, f] > thr]
-    return ("node", f, thr, _grow(x, order, xt, r, left, depth - 1), _grow(x, order, xt, r, right, depth - 1))
+        fit[rows] = mean = r[rows].mean()
+        return ("leaf", mean)
+    below = xt[f] <= thr
+    placed = below.take(o) if depth > 1 else None
+    parts = []
+    for side in (True, False):
+        part = rows[below[rows] == side]
+        if depth > 1:  # leaves need no order
+            at = np.flatnonzero(placed == side).reshape(len(o), len(part))
+            parts.append(_grow(xt, o.take(at), v.take(at), r, part, depth - 1, fit))
+        else:
+            parts.append(_grow(xt, o, v, r, part, 0, fit))
+    return ("node", f, thr, *parts)
 
 
 def _predict_tree(tree: tuple, x: np.ndarray) -> np.ndarray:
@@ -419,10 +426,12 @@ def gradient_boosting(y: np.ndarray, x: np.ndarray, x_future: np.ndarray, trees:
     f0 = y.mean()
     pred = np.full(len(y), f0)
     fut = np.full(len(x_future), f0)
+    values = np.take_along_axis(xt, order, axis=1)
     rows = np.arange(len(y))
+    fit = np.empty(len(y))
     for _ in range(trees):
-        tree = _grow(x, order, xt, y - pred, rows, depth)
-        pred += rate * _predict_tree(tree, x)
+        tree = _grow(xt, order, values, y - pred, rows, depth, fit)
+        pred += rate * fit
         fut += rate * _predict_tree(tree, x_future)
     return fut
 

@@ -111,3 +111,25 @@ def test_baselines_spread_over_tasks_after_a_window_by_series(spark):
     counts = got.agg(F.count("*").alias("rows"), F.countDistinct("task").alias("tasks")).first()
     assert counts["rows"] == 24 * 40
     assert counts["tasks"] > 2
+
+
+def test_moving_average_residuals_follow_the_recursion():
+    w = np.random.default_rng(1).normal(size=30)
+    th, sth = np.array([0.4, -0.7]), np.array([-0.3, 0.6])
+    got = kernels._ma_residuals(w, th, sth, 7)
+    for k in range(2):
+        e = []
+        for t, v in enumerate(w):
+            back = lambda lag: e[t - lag] if t >= lag else 0.0
+            e.append(v - th[k] * back(1) - sth[k] * back(7) - th[k] * sth[k] * back(8))
+        assert np.allclose(got[k], e)
+
+
+def test_boosting_orders_values_once(monkeypatch):
+    x = np.column_stack([np.arange(40) % 2, np.arange(40)]).astype(float)
+    y = 3.0 * x[:, 0] + (x[:, 1] >= 20)
+    calls = []
+    gather = np.take_along_axis
+    monkeypatch.setattr(np, "take_along_axis", lambda *a, **k: calls.append(1) or gather(*a, **k))
+    assert np.allclose(kernels.gradient_boosting(y, x, x), y, atol=0.01)
+    assert len(calls) == 1
