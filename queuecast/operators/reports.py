@@ -205,8 +205,8 @@ def pivot_wide(series: DataFrame, ranks: DataFrame, value: str = "value", with_t
     order = [r["segment"] for r in ranks.orderBy("rank").select("segment").collect()]
     if not with_total:
         order = [s for s in order if s != TOTAL]
-    grid = series.groupBy("date").pivot("segment", order).agg(F.first(value))
-    return grid.select("date", *[F.col(f"`{s}`") for s in order]).orderBy("date")
+    # The pivot gives its columns in this order; choosing each by name again takes longer than the pivot itself.
+    return series.groupBy("date").pivot("segment", order).agg(F.first(value)).orderBy("date")
 
 
 def actuals_template(forecast: DataFrame, ranks: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -218,5 +218,6 @@ def actuals_template(forecast: DataFrame, ranks: DataFrame) -> tuple[DataFrame,
     """
     twin = pivot_wide(forecast, ranks, "forecast", with_total=False)
     twin = twin.withColumn("date", F.date_format("date", "yyyy-MM-dd"))
-    blank = twin.select("date", *[F.lit(None).cast("string").alias(c) for c in twin.columns[1:]])
-    return blank, twin
+    # As text: a Column object for each of thousands of series takes far longer to make than to parse.
+    names = [c.replace("`", "``") for c in twin.columns[1:]]
+    return twin.selectExpr("date", *[f"CAST(NULL AS STRING) AS `{c}`" for c in names]), twin

@@ -77,6 +77,22 @@ def test_template_round_trips_through_melt(run):
     assert_same_rows(melted, want)
 
 
+def test_wide_sheets_make_no_column_object_per_series(spark, monkeypatch):
+    made = []
+    for name in ("col", "lit"):
+        make = getattr(F, name)
+        monkeypatch.setattr(F, name, lambda value, make=make: made.append(value) or make(value))
+    order = [f"S.{k}-PH-EN" for k in range(40)]
+    rows = [(s, day, float(k)) for k, s in enumerate(order) for day in ("2026-07-02", "2026-07-01")]
+    forecast = spark.createDataFrame(rows, "segment string, date string, forecast double")
+    ranks = spark.createDataFrame([(s, 40 - k) for k, s in enumerate(order)], "segment string, rank int")
+    blank, twin = reports.actuals_template(forecast.selectExpr("segment", "CAST(date AS DATE) AS date", "forecast"), ranks)
+    assert len(made) < len(order)
+    assert blank.columns == twin.columns == ["date", *reversed(order)]
+    assert [tuple(r) for r in twin.collect()] == [(d, *map(float, reversed(range(40)))) for d in ("2026-07-01", "2026-07-02")]
+    assert [tuple(r) for r in blank.collect()] == [(d, *[None] * 40) for d in ("2026-07-01", "2026-07-02")]
+
+
 def test_missing_logs_mean_no_data(spark, folder):
     tmp = tempfile.mkdtemp(prefix="inputs-")
     for name in ("voice_feed", "digital_feed", "event_calendar", "cleaning_windows"):
